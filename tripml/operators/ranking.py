@@ -23,6 +23,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripml.operators.joins import join_null_safe
+
 DEFAULT_RANGES = 256
 
 
@@ -94,7 +96,7 @@ def cumulative_label_counts(scored: DataFrame, by, score: str = "score", label:
         F.lag("pos").over(w_in).alias("_lag_pos"),
         F.lag("neg").over(w_in).alias("_lag_neg"),
     )
-    return within.join(offsets, [*by, "_range"]).select(
+    return join_null_safe(within, offsets, [*by, "_range"]).select(
         *by,
         score,
         "pos",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripml.functions.trips import hash_bucket, key_digest
+from tripml.operators.joins import join_null_safe
 from tripml.schema import LABEL, TRIP_KEY
 
 
@@ -97,7 +98,7 @@ def stratified_split(df: DataFrame, label=LABEL, train: float = 0.8, seed: int =
         "_k", F.greatest(F.lit(0), F.least(F.col("_m"), F.col("_cut") - F.col("_before")))
     ).select(*group_cols, "_m", "_k")
 
-    rows = base.join(ranked, group_cols)  # equi-join on the full row; AQE splits skewed keys
+    rows = join_null_safe(base, ranked, group_cols)  # AQE splits skewed join keys
     settled = rows.where((F.col("_k") == 0) | (F.col("_k") == F.col("_m"))).withColumn(
         "split", F.when(F.col("_k") == F.col("_m"), "train").otherwise("test")
     )
@@ -122,6 +123,6 @@ def _number_copies(rows: DataFrame, group_cols) -> DataFrame:
     ).drop("_t_rows")
     w_in_task = Window.partitionBy(*group_cols, "_task").orderBy(F.lit(0))
     numbered = tagged.withColumn("_in_task", F.row_number().over(w_in_task) - 1)
-    return numbered.join(per_task, [*group_cols, "_task"]).withColumn(
+    return join_null_safe(numbered, per_task, [*group_cols, "_task"]).withColumn(
         "_copy", F.col("_t_off") + F.col("_in_task")
     )
