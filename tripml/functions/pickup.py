@@ -47,3 +47,45 @@ def pickup_dayofweek(ts) -> Column:
 def pickup_date(ts) -> Column:
     """Calendar date of a zone-less timestamp."""
     return F.to_date(_col(ts))
+
+
+_US_PER_DAY = 86_400_000_000
+_US_PER_HOUR = 3_600_000_000
+_US_PER_MINUTE = 60_000_000
+
+
+def wall_clock_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp.
+
+    Built from the calendar date and the time-of-day fields, none of which
+    consults the session time zone, so daylight-saving rules never apply."""
+    ts = _col(ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * _US_PER_DAY
+        + F.hour(ts).cast("long") * _US_PER_HOUR
+        + F.minute(ts).cast("long") * _US_PER_MINUTE
+        + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    )
+
+
+def as_instant(ts) -> Column:
+    """A zone-less timestamp as the instant with the same UTC wall-clock reading.
+
+    Event-time watermarks need instants; this mapping is monotone and does not
+    depend on the session time zone, so daylight-saving changes cannot reorder
+    events or shift windows."""
+    return F.timestamp_micros(wall_clock_micros(ts))
+
+
+def as_wall_clock(instant) -> Column:
+    """Inverse of :func:`as_instant`: the UTC wall-clock reading of an instant."""
+    us = F.unix_micros(_col(instant))
+    days = F.floor(us / F.lit(_US_PER_DAY)).cast("long")
+    rest = us - days * _US_PER_DAY
+    d = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.floor(rest / F.lit(_US_PER_HOUR)).cast("int"),
+        F.floor((rest % _US_PER_HOUR) / F.lit(_US_PER_MINUTE)).cast("int"),
+        ((rest % _US_PER_MINUTE).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(16,6)"),
+    )

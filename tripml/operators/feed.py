@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripml.functions.csvline import line_kind, typed_columns, unquoted_fields
-from tripml.functions.pickup import wall_clock_time
+from tripml.functions.pickup import wall_clock_micros, wall_clock_time
 from tripml.schema import TRIPS
 
 FEED_KEEP = ["msg_id", "source", "received_at"]
@@ -66,8 +66,8 @@ def feed_redelivery_dedup(lines: DataFrame, line_col: str = "line") -> DataFrame
 
 
 def micros_between(later, earlier):
-    """Microseconds from ``earlier`` to ``later``; zone-less, so no daylight-saving shifts."""
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+    """Microseconds from ``earlier`` to ``later`` (zone-less timestamps, no daylight-saving shifts)."""
+    return wall_clock_micros(later) - wall_clock_micros(earlier)
 
 
 def feed_late_arrivals(lines: DataFrame, max_delay_seconds: int = 86400) -> DataFrame:
