@@ -6,7 +6,8 @@ shuffles, not ten. Nothing is collected: label and score pairs stay in the
 cluster and only per-group results come out.
 
 Conventions: label 1 is the positive class and other labels are ignored;
-scores rank ascending, NaN above every number; ties count one half in AUC.
+scores rank ascending, NaN above every number; ties count one half in AUC,
+and -0.0 ties with 0.0 (SQL grouping semantics).
 """
 
 from pyspark.sql import DataFrame

@@ -50,6 +50,8 @@ def score_cuts(scored: DataFrame, score: str = "score", n_ranges: int = DEFAULT_
 
 def with_score_range(df: DataFrame, cuts, score: str = "score", out: str = "_range") -> DataFrame:
     """Add the index of the score range; NaN gets the last index."""
+    if not cuts:
+        return df.withColumn(out, F.when(F.isnan(score), 1.0).otherwise(0.0))
     splits = [float("-inf"), *cuts, float("inf")]
     return Bucketizer(splits=splits, inputCol=score, outputCol=out, handleInvalid="keep").transform(df)
 

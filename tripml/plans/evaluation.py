@@ -5,15 +5,19 @@ read from the stored arrays: the margin is ``raw_prediction[1]`` and the curve
 score is ``probability[1]`` where the run has probabilities.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripml.functions.pickup import pickup_date, pickup_hour, wall_clock_time
+from tripml.functions.pickup import pickup_hour, wall_clock_time
 from tripml.functions.scores import curve_score, margin, probability
 from tripml.operators import compare, metrics
 from tripml.operators.joins import join_null_safe
 from tripml.plans.sqlparts import CURVE_SCORE, MARGIN, PICKUP_TIME, PROB, exact_auc
+from tripml.sources.sinks import write_csv
 from tripml.sources.tables import read_table
+from tripml.storage import new_run_dir
 
 RUN = ["run_id"]
 
@@ -250,6 +254,35 @@ FROM l WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
 
-def stored_predictions_date(preds: DataFrame) -> DataFrame:
-    """Prediction rows with their pickup date (NULL when unreadable)."""
-    return preds.withColumn("pickup_date", pickup_date(wall_clock_time("pickup_datetime")))
+RESULTS_CSV_DDL = "model string, auc double, accuracy double, training_time double, experiment string"
+
+
+def export_results(preds: DataFrame, run_table: DataFrame, out_dir: str) -> str:
+    """Write one CSV folder per experiment (header model,auc,accuracy,training_time,
+    rows in position order) and the ROC points of every run beside them.
+
+    The comparison has one row per run, so each experiment's rows are written by
+    one task in position order; ROC points are partitioned by experiment and run.
+    Reruns replace earlier output under ``out_dir``."""
+    results = compare.compare_models(margin_scored(preds), run_table)
+    results_path = os.path.join(out_dir, "results")
+    write_csv(
+        results.repartition("experiment").sortWithinPartitions("experiment", "position")
+        .select("model", "auc", "accuracy", "training_time", "experiment"),
+        results_path, partition_by=["experiment"],
+    )
+    roc = metrics.roc_curve(curve_scored(preds), RUN, drop_intermediate=True)
+    roc = roc.join(run_table.select("run_id", "experiment"), "run_id")
+    write_csv(roc, os.path.join(out_dir, "roc_points"), partition_by=["experiment", "run_id"])
+    return results_path
+
+
+def model_results_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export each experiment's comparison as CSV and return the rows as read back."""
+    path = export_results(predictions(spark, tables_dir), runs(spark, tables_dir),
+                          new_run_dir(spark, "model_results_export"))
+    back = spark.read.option("header", True).schema(RESULTS_CSV_DDL).csv(path)
+    return back.select("experiment", "model", "auc", "accuracy", "training_time")
+
+
+MODEL_RESULTS_EXPORT_SQL = f"WITH {_RUN_METRICS} SELECT experiment, model, auc, accuracy, training_time FROM m"

@@ -7,6 +7,8 @@ wrote. Run folders and checkpoints live under the session's checkpoint folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripml.plans.feed import PARSE_TRIP_FEED_LINES_SQL
+from tripml.plans.sqlparts import PICKUP_TIME, VALID
 from tripml.plans.training import fitted_logistic_regression
 from tripml.storage import new_run_dir
 from tripml.streaming import aggregates, scoring
@@ -35,6 +37,13 @@ def stream_cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.stream_cleaning_counts(spark, feed, base)
 
 
+STREAM_CLEANING_COUNTS_SQL = f"""
+WITH x AS ({PARSE_TRIP_FEED_LINES_SQL})
+SELECT count(*) AS n_input, count(*) FILTER (WHERE {VALID}) AS n_clean,
+       count(*) - count(*) FILTER (WHERE {VALID}) AS n_removed FROM x
+"""
+
+
 def stream_high_fare_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and high-fare trips per pickup hour from the ingested feed."""
     base = new_run_dir(spark, "stream_high_fare_windows")
@@ -49,6 +58,14 @@ def stream_accuracy_by_pickup_day(spark: SparkSession, tables_dir: str) -> DataF
     return aggregates.stream_accuracy_by_pickup_day(spark, preds, base)
 
 
+STREAM_ACCURACY_BY_PICKUP_DAY_SQL = f"""
+SELECT run_id, CAST({PICKUP_TIME} AS DATE) AS pickup_date, count(*) AS n,
+       count(*) FILTER (WHERE prediction = label) AS n_correct,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM model_predictions GROUP BY 1, 2
+"""
+
+
 def live_fare_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed trips scored live by the logistic regression fitted once on the trips table."""
     model = fitted_logistic_regression(spark, tables_dir)

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite",
+              partition_by=None) -> str:
     """Write a CSV folder with a header line; values are written unrounded.
 
     ``single_file`` coalesces to one part file and is meant for small,
-    bounded tables such as one row per model; ``mode='overwrite'`` makes a
-    rerun replace the earlier output at ``path``."""
+    bounded tables such as one row per model; ``partition_by`` writes one
+    sub-folder per value; ``mode='overwrite'`` makes a rerun replace the earlier
+    output at ``path``."""
     if single_file:
         df = df.coalesce(1)
-    df.write.mode(mode).option("header", True).csv(path)
+    writer = df.write.mode(mode).option("header", True)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return path
 
 

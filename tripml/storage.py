@@ -3,11 +3,13 @@
 Jobs that materialize a table (to cut lineage, to share one feature table
 between many fits, or to hold streaming state) write under the session's
 ``spark.checkpoint.dir``, which on a cluster names a shared, durable folder.
-The library never falls back to a machine-local temporary folder: callers set
-the checkpoint folder, and tests do so for local sessions.
+On a cluster the library never falls back to a machine-local folder: the
+caller must set the checkpoint folder. Only a ``local[...]`` session, where the
+one machine is the whole cluster, gets a fresh temporary folder when none is set.
 """
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="tripml-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
