@@ -28,10 +28,14 @@ N_FIELDS = len(TRIPS.fields)
 
 
 def raw_fields(line) -> Column:
-    """Split a line into its fields, quotes kept; an empty line gives one empty field."""
+    """Split a line into its fields, quotes kept; an empty line gives one empty field.
+
+    Lines without quotes, nearly all of them, take a plain one-character split;
+    only quoted lines pay for the quote-aware pattern."""
     line = F.col(line) if isinstance(line, str) else line
     parts = F.split(F.reverse(line), _SEPARATOR_IN_REVERSED, -1)
-    return F.reverse(F.transform(parts, lambda p: F.reverse(p)))
+    quoted = F.reverse(F.transform(parts, lambda p: F.reverse(p)))
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def unquoted_fields(line) -> Column:
@@ -65,19 +69,28 @@ def typed_columns(fields: Column, schema: T.StructType = TRIPS) -> list:
     return [_typed(_field(fields, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
 
 
+def _kind_code(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.IntegerType):
+        return "i"
+    if isinstance(dtype, T.DoubleType):
+        return "d"
+    return "s"
+
+
 def bad_value_count(fields: Column, schema: T.StructType = TRIPS) -> Column:
-    """Number of non-empty numeric fields whose text does not parse."""
-    checks = []
-    for i, f in enumerate(schema.fields):
-        if isinstance(f.dataType, (T.IntegerType, T.DoubleType)):
-            text = _field(fields, i)
-            present = F.coalesce(text != "", F.lit(False))
-            parsed = _typed(text, f.dataType)
-            checks.append(F.when(present & parsed.isNull(), 1).otherwise(0))
-    total = checks[0]
-    for c in checks[1:]:
-        total = total + c
-    return total
+    """Number of non-empty numeric fields whose text does not parse.
+
+    One pass over the field array with a per-position type code, so the array
+    expression appears once however many numeric columns there are."""
+    codes = F.array(*[F.lit(_kind_code(f.dataType)) for f in schema.fields])
+
+    def flag(text, i):
+        code = F.get(codes, i)
+        bad_int = (code == "i") & parse_int(text).isNull()
+        bad_double = (code == "d") & parse_double(text).isNull()
+        return F.when((text != "") & (bad_int | bad_double), 1).otherwise(0)
+
+    return F.aggregate(F.transform(fields, flag), F.lit(0), lambda acc, x: acc + x)
 
 
 LINE_KINDS = ["blank", "header", "short", "long", "bad_value", "ok"]

@@ -37,7 +37,6 @@ FEED_SCHEMA = T.StructType(
 )
 
 _FEED_DDL = "msg_id bigint, source string, received_at timestamp_ntz, line string"
-_STATE_DDL = "last_kept_us long"
 
 INGESTED_SCHEMA = T.StructType(FEED_SCHEMA.fields[:3] + TRIPS.fields)
 
@@ -54,42 +53,88 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+_STATE_DDL = "texts array<string>, last_kept_us array<long>"
+
+
 def _keep_first_per_window(window_us: int):
-    hour_ms = window_us // 1000
+    """The per-bucket state function. It is self-contained (numpy and pandas
+    only) so that Python workers can run it without this package installed."""
+    window_ms = window_us // 1000
+
+    def chain(times, last):
+        """Indexes kept from sorted delivery times: each kept copy is the first one
+        more than the window after the previous kept copy (or after ``last``)."""
+        kept = []
+        i = 0 if last is None else int(np.searchsorted(times, last + window_us, side="right"))
+        while i < len(times):
+            kept.append(i)
+            i = int(np.searchsorted(times, times[i] + window_us, side="right"))
+        return np.array(kept, dtype=np.int64)
 
     def keep(key, frames, state):
-        if state.hasTimedOut:
+        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+        if state.exists:
+            texts, lasts = state.get
+            prior = pd.Series(np.asarray(lasts, dtype=np.int64), index=pd.Index(texts, dtype=object))
+        else:
+            prior = pd.Series([], dtype=np.int64, index=pd.Index([], dtype=object))
+        frames = [] if state.hasTimedOut else [f for f in frames if len(f)]
+        out = None
+        if frames:
+            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            times = rows["received_at"].values.astype("datetime64[us]").astype(np.int64)
+            lines = rows["line"].values
+            order = np.lexsort((rows["msg_id"].values, times, lines))
+            rows, times, lines = rows.iloc[order], times[order], lines[order]
+            starts = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]])
+            ends = np.r_[starts[1:], len(lines)]
+            before = prior.reindex(lines[starts]).values
+            kept = np.zeros(len(rows), dtype=bool)
+            single = (ends - starts) == 1
+            # One delivery of a text in this batch: kept unless a copy was kept within the window.
+            lone = starts[single]
+            lone_before = before[single]
+            kept[lone] = np.isnan(lone_before) | (times[lone] - np.nan_to_num(lone_before) > window_us)
+            # Several deliveries: walk the chain of kept copies.
+            for s_, e_, b_ in zip(starts[~single], ends[~single], before[~single]):
+                idx = chain(times[s_:e_], None if np.isnan(b_) else int(b_))
+                kept[s_ + idx] = True
+            kept_rows = rows[kept]
+            if len(kept_rows):
+                latest = pd.Series(times[kept], index=pd.Index(lines[kept], dtype=object))
+                latest = latest.groupby(level=0).max()
+                prior = pd.concat([prior[~prior.index.isin(latest.index)], latest])
+                out = kept_rows[["msg_id", "source", "received_at", "line"]]
+        # Copies kept before the watermark minus the window can no longer matter.
+        prior = prior[prior.values + window_us >= watermark_us]
+        if len(prior):
+            state.update((list(prior.index), [int(v) for v in prior.values]))
+            state.setTimeoutTimestamp(max(int(prior.values.min()) // 1000 + window_ms,
+                                          state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
             state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values(["received_at", "msg_id"], kind="mergesort")
-        times = rows["received_at"].values.astype("datetime64[us]").astype(np.int64)
-        last = state.get[0] if state.exists else None
-        kept = np.zeros(len(rows), dtype=bool)
-        for i, t in enumerate(times):
-            if last is None or t - last > window_us:
-                kept[i] = True
-                last = int(t)
-        state.update((last,))
-        timeout_ms = last // 1000 + hour_ms
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(timeout_ms, watermark + 1))
-        out = rows[kept]
-        if len(out):
-            yield out[["msg_id", "source", "received_at", "line"]]
+        if out is not None:
+            yield out
 
     return keep
 
 
 def drop_redeliveries(well_formed: DataFrame, window: str = "1 hour", window_us: int = 3_600_000_000,
-                      max_disorder: str = "10 minutes") -> DataFrame:
-    """Drop lines whose text was kept at most ``window`` earlier (stateful, per text)."""
+                      max_disorder: str = "10 minutes", n_buckets: int = 256) -> DataFrame:
+    """Drop lines whose text was kept at most ``window`` earlier.
+
+    State is kept per hash bucket of the text: the texts kept within the last
+    window and when. Each call handles one bucket's rows of a micro-batch with
+    vectorized numpy, so the number of Python calls per batch is bounded by
+    ``n_buckets``, not by the number of distinct texts. The bucket count is part
+    of the state key: keep it fixed for the life of a checkpoint."""
     return (
-        well_formed.select("msg_id", "source", "received_at", "line", as_instant("received_at").alias("_event"))
+        well_formed.select(
+            "msg_id", "source", "received_at", "line", as_instant("received_at").alias("_event"),
+            F.pmod(F.xxhash64("line"), F.lit(n_buckets)).alias("_bucket"),
+        )
         .withWatermark("_event", max_disorder)
-        .groupBy("line")
+        .groupBy("_bucket")
         .applyInPandasWithState(
             _keep_first_per_window(window_us),
             outputStructType=_FEED_DDL,
