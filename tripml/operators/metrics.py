@@ -213,3 +213,48 @@ def majority_class_baseline(scored: DataFrame, by, prediction: str = "prediction
         *by, "n", "n_pos", base.alias("baseline_accuracy"), "accuracy",
         (F.col("accuracy") - base).alias("lift"),
     )
+
+
+def probability_calibration(scored: DataFrame, by, score: str = "score", label: str = "label",
+                            n_bins: int = 10) -> DataFrame:
+    """Reliability table: per probability bin [k/n, (k+1)/n), the rows, the mean
+    predicted probability and the observed positive rate (p = 1 joins the top bin)."""
+    b = F.least(F.floor(F.col(score) * n_bins), F.lit(n_bins - 1)).cast("int")
+    return (
+        scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
+        .groupBy(*by, b.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_predicted"),
+             F.avg(F.col(label).cast("double")).alias("observed_rate"))
+    )
+
+
+def probability_loss(scored: DataFrame, by, score: str = "score", label: str = "label",
+                     eps: float = 1e-15) -> DataFrame:
+    """Mean log loss (probabilities clipped to [eps, 1 - eps]) and Brier score."""
+    p = F.least(F.greatest(F.col(score), F.lit(eps)), F.lit(1 - eps))
+    y = F.col(label).cast("double")
+    ll = -(y * F.log(p) + (1 - y) * F.log(1 - p))
+    return (
+        scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
+        .groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(ll).alias("log_loss"),
+             F.avg((F.col(score) - y) * (F.col(score) - y)).alias("brier"))
+    )
+
+
+def cumulative_gains(scored: DataFrame, by, score: str = "score", label: str = "label",
+                     n_bins: int = 10, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """Gains table: rows ranked by descending score fall into n_bins depth bins
+    by the share of rows scoring at or above theirs (ties share a bin). Per bin:
+    rows, positives, and the cumulative share of all positives captured."""
+    cum = cumulative_label_counts(scored, by, score, label, n_ranges)
+    n = F.col("n_pos") + F.col("n_neg")
+    at_or_above = n - (F.col("pos_le") + F.col("neg_le")) + F.col("pos") + F.col("neg")
+    depth = F.ceil(F.lit(n_bins) * at_or_above / n).cast("int")
+    tp = F.col("n_pos") - F.col("pos_le") + F.col("pos")
+    binned = cum.select(*by, depth.alias("depth_bin"), (F.col("pos") + F.col("neg")).alias("rows"),
+                        F.col("pos"), tp.alias("tp"), F.col("n_pos"))
+    return binned.groupBy(*by, "depth_bin").agg(
+        F.sum("rows").alias("n"), F.sum("pos").alias("n_pos"),
+        F.max(F.when(F.col("n_pos") > 0, F.col("tp") / F.col("n_pos"))).alias("gain"),
+    )

@@ -38,6 +38,16 @@ def make_learner(learner: str, features_col: str = "features", label_col: str =
     raise ValueError(f"unknown learner {learner!r}; expected one of {sorted(MODEL_NAMES)}")
 
 
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """Iterative fits run one task per partition per pass; an input with fewer
+    partitions than the cluster has cores (a small file read as one split) is
+    spread round-robin first. Larger inputs keep their own partitioning."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def training_table(prepared: DataFrame, features=FEATURES) -> DataFrame:
     """Assembled rows ready for ``fit``: features vector plus every input column."""
     return assemble_features(prepared, features)
@@ -56,7 +66,11 @@ def check_two_classes(train: DataFrame, label: str = LABEL) -> None:
 
 def fit(learner: str, train: DataFrame, features=FEATURES, **params) -> Model:
     """Fit one learner on prepared training rows (features assembled here)."""
-    return make_learner(learner, **params).fit(training_table(train, features))
+    table = spread_for_fitting(training_table(train, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return make_learner(learner, **params).fit(table)
+    finally:
+        table.unpersist()
 
 
 def fit_logistic_regression(train: DataFrame, max_iter: int = 100, **params) -> Model:
@@ -136,7 +150,7 @@ def train_and_evaluate(name: str, estimator: Estimator, train: DataFrame, test:
     ``metrics`` is a one-row DataFrame (model, n_train, n_test, auc, accuracy,
     training_time); it stays lazy until the caller acts on it."""
     check_two_classes(train, label)
-    train_a = training_table(train, features).persist(StorageLevel.MEMORY_AND_DISK)
+    train_a = spread_for_fitting(training_table(train, features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, seconds = timed_fit(estimator, train_a)
     finally:

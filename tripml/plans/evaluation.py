@@ -254,6 +254,56 @@ FROM l WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
 
+def probability_scored(preds: DataFrame) -> DataFrame:
+    """run_id, label and class-1 probability of the rows that have probabilities."""
+    return preds.where(F.col("probability").isNotNull()).select("run_id", "label", probability(preds).alias("score"))
+
+
+def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted against observed high-fare rate in ten probability bins, per run."""
+    return metrics.probability_calibration(probability_scored(predictions(spark, tables_dir)), RUN)
+
+
+PROBABILITY_CALIBRATION_SQL = f"""
+SELECT run_id, CAST(least(floor(p * 10), 9) AS INTEGER) AS bin, count(*) AS n, avg(p) AS mean_predicted,
+       avg(CAST(label AS DOUBLE)) AS observed_rate
+FROM (SELECT run_id, label, {PROB} AS p FROM model_predictions WHERE probability IS NOT NULL)
+WHERE p IS NOT NULL AND label IN (0, 1) GROUP BY 1, 2
+"""
+
+
+def probability_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log loss and Brier score of every run that gives probabilities."""
+    return metrics.probability_loss(probability_scored(predictions(spark, tables_dir)), RUN)
+
+
+PROBABILITY_LOSS_SQL = f"""
+WITH s AS (SELECT run_id, CAST(label AS DOUBLE) AS y, {PROB} AS p FROM model_predictions
+           WHERE probability IS NOT NULL AND label IN (0, 1)),
+c AS (SELECT *, least(greatest(p, 1e-15), 1 - 1e-15) AS q FROM s WHERE p IS NOT NULL)
+SELECT run_id, count(*) AS n, avg(-(y * ln(q) + (1 - y) * ln(1 - q))) AS log_loss,
+       avg((p - y) * (p - y)) AS brier FROM c GROUP BY 1
+"""
+
+
+def cumulative_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of high-fare trips captured by the top 10%, 20%, ... of each run's margins."""
+    return metrics.cumulative_gains(margin_scored(predictions(spark, tables_dir)), RUN)
+
+
+CUMULATIVE_GAINS_SQL = f"""
+WITH s AS (SELECT run_id, label, {MARGIN} AS score FROM model_predictions WHERE label IN (0, 1)),
+g AS (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) AS rows
+      FROM s WHERE score IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, sum(rows) OVER (PARTITION BY run_id ORDER BY score DESC) AS at_or_above,
+             sum(pos) OVER (PARTITION BY run_id ORDER BY score DESC) AS tp,
+             sum(rows) OVER (PARTITION BY run_id) AS n_all, sum(pos) OVER (PARTITION BY run_id) AS p_all FROM g)
+SELECT run_id, CAST(ceil(10 * at_or_above / n_all) AS INTEGER) AS depth_bin, CAST(sum(rows) AS BIGINT) AS n,
+       CAST(sum(pos) AS BIGINT) AS n_pos, max(CASE WHEN p_all > 0 THEN tp / p_all END) AS gain
+FROM c GROUP BY 1, 2
+"""
+
+
 RESULTS_CSV_DDL = "model string, auc double, accuracy double, training_time double, experiment string"
 
 

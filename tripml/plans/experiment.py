@@ -27,7 +27,7 @@ from tripml.functions.scores import class_one
 from tripml.operators.cleaning import cleaning_report
 from tripml.operators.compare import best_models
 from tripml.operators.metrics import accuracy, auc_roc, roc_curve
-from tripml.operators.models import check_two_classes, make_learner, training_table
+from tripml.operators.models import check_two_classes, make_learner, spread_for_fitting, training_table
 from tripml.operators.prepare import prepare_trips
 from tripml.operators.profile import class_distribution
 from tripml.operators.split import hash_split
@@ -58,14 +58,12 @@ class Experiment:
         self.features.unpersist()
 
 
-def write_feature_table(prepared: DataFrame, path: str, min_partitions: int) -> DataFrame:
+def write_feature_table(prepared: DataFrame, path: str) -> DataFrame:
     """Write the feature table once and read it back persisted.
 
     Too few input partitions would make every fit single-threaded; a round-robin
     repartition is added only then, so a large input keeps its own layout."""
-    if prepared.rdd.getNumPartitions() < min_partitions:
-        prepared = prepared.repartition(min_partitions)
-    prepared.write.mode("overwrite").parquet(path)
+    spread_for_fitting(prepared).write.mode("overwrite").parquet(path)
     spark = prepared.sparkSession
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -76,7 +74,7 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
     estimators = estimators or default_estimators()
     feature_path = os.path.join(out_dir, "features")
     prepared = hash_split(prepare_trips(trips), train=train, seed=seed)
-    table = write_feature_table(prepared, feature_path, spark.sparkContext.defaultParallelism)
+    table = write_feature_table(prepared, feature_path)
 
     train_rows = table.where(F.col("split") == "train")
     test_rows = table.where(F.col("split") == "test")

@@ -7,6 +7,7 @@ split 'test'; features are the four trip features in model order.
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -97,7 +98,7 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, n_folds: int = 3,
     Spark jobs; all held-out folds are then evaluated in one grouped job."""
     train, _ = train_test(spark, tables_dir)
     folded = train.withColumn("fold", (F.col("bucket") % n_folds).cast("int"))
-    folded = models.training_table(folded)
+    folded = models.spread_for_fitting(models.training_table(folded)).persist(StorageLevel.MEMORY_AND_DISK)
     tasks = [(learner, f) for learner in learners for f in range(n_folds)]
 
     def fit_fold(task):
@@ -108,8 +109,11 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, n_folds: int = 3,
         return preds.select(F.lit(learner).alias("learner"), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),
                             margin.alias("score"))
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(fit_fold, tasks))
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            parts = list(pool.map(fit_fold, tasks))
+    finally:
+        folded.unpersist()
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
@@ -132,7 +136,9 @@ def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3,
     and for the selected candidate its exact test AUC."""
     grid = grid or DEFAULT_GRID
     spark = train.sparkSession
-    folded = models.training_table(train.withColumn("fold", (F.col("bucket") % n_folds).cast("int")))
+    folded = models.spread_for_fitting(
+        models.training_table(train.withColumn("fold", (F.col("bucket") % n_folds).cast("int")))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
     rows, fitted = [], {}
@@ -150,6 +156,7 @@ def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3,
             rows.append((learner, params, float(metric)))
         best_i = max(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])
         fitted[learner] = (cv_model.avgMetrics[best_i], maps[best_i], cv_model.bestModel)
+    folded.unpersist()
     best_learner = max(fitted, key=lambda k: fitted[k][0])
     best_metric, best_map, best_model = fitted[best_learner]
     best_params = json.dumps({p.name: v for p, v in best_map.items()}, sort_keys=True)
