@@ -89,3 +89,8 @@ def as_wall_clock(instant) -> Column:
         F.floor((rest % _US_PER_HOUR) / F.lit(_US_PER_MINUTE)).cast("int"),
         ((rest % _US_PER_MINUTE).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(16,6)"),
     )
+
+
+def pickup_timestamp(text="pickup_datetime") -> Column:
+    """The pickup time of a trip: its text read by :func:`wall_clock_time`."""
+    return wall_clock_time(text)

@@ -30,19 +30,21 @@ def valid_trip(
     fare_range=FARE_RANGE,
 ) -> Column:
     """The cleaning predicate: distance and fare strictly inside their ranges and
-    a pickup text present. NULL anywhere makes the predicate false, never NULL."""
-    return F.coalesce(
+    a pickup text present.
+
+    A NULL distance or fare makes it NULL, which filters and ``count_if`` treat
+    as false; it is left unwrapped so Catalyst can push it into the scan."""
+    return (
         in_open_range(distance, distance_range)
         & in_open_range(fare, fare_range)
-        & _col(pickup).isNotNull(),
-        F.lit(False),
+        & _col(pickup).isNotNull()
     )
 
 
 def duration_flag(secs="trip_time_in_secs") -> Column:
     """1 when the recorded duration is positive, else 0 (NULL gives 0).
 
-    The reference calls this column ``passenger_count``."""
+    It is kept under the historical column name ``passenger_count``."""
     return F.when(_col(secs) > 0, 1).otherwise(0)
 
 

@@ -35,6 +35,14 @@ def random_split(df: DataFrame, train: float = 0.8, seed: int = 42) -> DataFrame
     return df.withColumn("split", F.when(F.rand(seed) < train, "train").otherwise("test"))
 
 
+def train_test_split(df: DataFrame, train: float = 0.8, seed: int = 42, keys=None) -> DataFrame:
+    """Add ``split``: by seeded key hash when ``keys`` are given (reproducible under
+    any partitioning), else by a seeded per-row draw."""
+    if keys:
+        return hash_split(df, train=train, seed=seed, keys=keys)
+    return random_split(df, train=train, seed=seed)
+
+
 def split_sizes(split_df: DataFrame) -> DataFrame:
     """Rows per split and their share of all rows, in percent."""
     counts = split_df.groupBy("split").agg(F.count(F.lit(1)).alias("n"))

@@ -32,7 +32,7 @@ from tripml.operators.prepare import prepare_trips
 from tripml.operators.profile import class_distribution
 from tripml.operators.split import hash_split
 from tripml.schema import FEATURES, LABEL, LEARNERS, MODEL_NAMES
-from tripml.sources.sinks import write_csv
+from tripml.sources.sinks import write_csv, write_results_csv
 
 
 def default_estimators():
@@ -123,8 +123,7 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
     scored.unpersist()
 
     best = best_models(results, group=())
-    write_csv(results.orderBy("position").select("model", "auc", "accuracy", "training_time"),
-              os.path.join(out_dir, "results_csv"), single_file=True)
+    write_results_csv(results, os.path.join(out_dir, "results_csv"))
     write_csv(roc, os.path.join(out_dir, "roc_csv"))
 
     return Experiment(

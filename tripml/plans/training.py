@@ -22,7 +22,7 @@ from tripml.plans.experiment import run_experiment
 from tripml.plans.trips import prepared_trips
 from tripml.schema import LABEL, LEARNERS, MODEL_NAMES, TRIP_KEY
 from tripml.sources.tables import read_trips
-from tripml.storage import new_run_dir
+from tripml.storage import checkpoint_dir, new_run_dir
 
 
 def split_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,13 @@ def split_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test(spark: SparkSession, tables_dir: str):
-    rows = split_trips(spark, tables_dir)
+    """(training rows, test rows) of the split feature table.
+
+    The table is checkpointed once to the session's checkpoint folder, so the
+    fits, the class check and the evaluation read the narrow feature table
+    instead of re-parsing raw trips, and lost executors recompute nothing."""
+    checkpoint_dir(spark)
+    rows = models.spread_for_fitting(split_trips(spark, tables_dir)).checkpoint(eager=True)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 

@@ -31,7 +31,7 @@ TRIPS = T.StructType(
 
 TRIP_COLUMNS = [f.name for f in TRIPS.fields]
 
-# Columns that loosely identify a trip; the reference data has no key.
+# Columns that loosely identify a trip; raw trip records carry no key.
 TRIP_KEY = ["medallion", "hack_license", "pickup_datetime"]
 
 # Model features, in the order they are packed into the feature vector.

@@ -20,6 +20,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     return path
 
 
+RESULT_COLUMNS = ["model", "auc", "accuracy", "training_time"]
+
+
+def write_results_csv(results: DataFrame, path: str, order_by: str = "position") -> str:
+    """Write a model comparison (one row per model) as one CSV file with the header
+    model,auc,accuracy,training_time, in comparison order, replacing earlier output."""
+    if order_by in results.columns:
+        results = results.orderBy(order_by)
+    return write_csv(results.select(*RESULT_COLUMNS), path, single_file=True)
+
+
 def read_csv_with_header(spark, path: str, schema) -> DataFrame:
     """Read back a CSV folder written by :func:`write_csv`."""
     return spark.read.option("header", True).schema(schema).csv(path)
