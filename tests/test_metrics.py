@@ -160,3 +160,23 @@ def test_majority_baseline(spark):
 def test_signed_zeros_tie(spark):
     df = spark.createDataFrame([("g", 1, 0.0), ("g", 0, -0.0)], "g string, label int, score double")
     assert metrics.auc_roc(df, ["g"]).first().auc == 0.5
+
+
+def test_empty_input_gives_empty_results(spark):
+    df = spark.createDataFrame([], "g string, label int, score double")
+    assert metrics.auc_roc(df, ["g"]).count() == 0
+    assert metrics.roc_curve(df, ["g"], drop_intermediate=True).count() == 0
+    assert metrics.binned_auc(df, ["g"]).count() == 0
+
+
+def test_run_without_predictions_keeps_null_metrics(spark):
+    scored = spark.createDataFrame([(1, 1, 0.9, 1.0), (1, 0, 0.1, 0.0)],
+                                   "run_id long, label int, score double, prediction double")
+    runs = spark.createDataFrame(
+        [(1, "e", "A", 1, 2.0), (2, "e", "B", 2, 1.0)],
+        "run_id long, experiment string, model string, position int, training_time double")
+    rows = {r.run_id: r for r in compare.compare_models(scored, runs).collect()}
+    assert rows[1].auc == 1.0 and rows[1].accuracy == 1.0
+    assert rows[2].auc is None and rows[2].accuracy is None and rows[2].training_time == 1.0
+    best = {r.criterion: r.model for r in compare.best_models(compare.compare_models(scored, runs)).collect()}
+    assert best == {"auc": "A", "accuracy": "A", "training_time": "B"}

@@ -6,6 +6,7 @@ table so that iterative solvers do not rescan the raw source on every pass.
 Scoring is a lazy ``transform``; evaluation stays in DataFrames.
 """
 
+import math
 import time
 from dataclasses import dataclass, field
 
@@ -38,14 +39,19 @@ def make_learner(learner: str, features_col: str = "features", label_col: str =
     raise ValueError(f"unknown learner {learner!r}; expected one of {sorted(MODEL_NAMES)}")
 
 
-def spread_for_fitting(df: DataFrame) -> DataFrame:
-    """Iterative fits run one task per partition per pass; an input with fewer
-    partitions than the cluster has cores (a small file read as one split) is
-    spread round-robin first. Larger inputs keep their own partitioning."""
+def spread_for_fitting(df: DataFrame, rows_per_partition: int = 25_000) -> DataFrame:
+    """Iterative fits run one task per partition per pass. An input with fewer
+    partitions than the cluster has cores (say a small file read as one split)
+    is spread round-robin to about one partition per ``rows_per_partition``
+    rows, capped at the default parallelism: more splits would only add task
+    latency to every pass. Inputs with enough partitions keep their own layout
+    and are not counted."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    have = df.rdd.getNumPartitions()
+    if have >= target:
+        return df
+    want = min(target, max(1, math.ceil(df.count() / rows_per_partition)))
+    return df.repartition(want) if want > have else df
 
 
 def training_table(prepared: DataFrame, features=FEATURES) -> DataFrame:

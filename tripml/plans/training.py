@@ -100,8 +100,9 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, n_folds: int = 3,
                         parallelism: int = 3) -> DataFrame:
     """Exact AUC of each learner on each hash fold of the training rows.
 
-    Fold f is (hash bucket mod n_folds). Fits run concurrently as separate
-    Spark jobs; all held-out folds are then evaluated in one grouped job."""
+    Fold f is (hash bucket mod n_folds). Up to ``parallelism`` fits run
+    concurrently as separate Spark jobs; all held-out folds are then evaluated
+    in one grouped job."""
     train, _ = train_test(spark, tables_dir)
     folded = train.withColumn("fold", (F.col("bucket") % n_folds).cast("int"))
     folded = models.spread_for_fitting(models.training_table(folded)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -136,7 +137,9 @@ DEFAULT_GRID = {
 
 def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3, parallelism: int = 2):
     """Cross-validate every learner setting on hash folds of the training rows with
-    MLlib's CrossValidator, refit the best on all training rows and score the test rows.
+    MLlib's CrossValidator (learners searched concurrently, ``parallelism`` fits
+    at a time within each), refit the best on all training rows and score the
+    test rows.
 
     Returns (table, best_model): one row per candidate with its mean fold AUC,
     and for the selected candidate its exact test AUC."""
@@ -147,8 +150,9 @@ def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3,
     ).persist(StorageLevel.MEMORY_AND_DISK)
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
-    rows, fitted = [], {}
-    for learner, space in grid.items():
+
+    def search(item):
+        learner, space = item
         est = models.make_learner(learner)
         builder = ParamGridBuilder()
         for name, values in space.items():
@@ -156,7 +160,12 @@ def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3,
         maps = builder.build()
         cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator, numFolds=n_folds,
                             foldCol="fold", parallelism=parallelism, seed=42)
-        cv_model = cv.fit(folded)
+        return learner, maps, cv.fit(folded)
+
+    rows, fitted = [], {}
+    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+        searched = list(pool.map(search, grid.items()))
+    for learner, maps, cv_model in searched:
         for pm, metric in zip(maps, cv_model.avgMetrics):
             params = json.dumps({p.name: v for p, v in pm.items()}, sort_keys=True)
             rows.append((learner, params, float(metric)))
@@ -164,7 +173,7 @@ def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3,
         fitted[learner] = (cv_model.avgMetrics[best_i], maps[best_i], cv_model.bestModel)
     folded.unpersist()
     best_learner = max(fitted, key=lambda k: fitted[k][0])
-    best_metric, best_map, best_model = fitted[best_learner]
+    _, best_map, best_model = fitted[best_learner]
     best_params = json.dumps({p.name: v for p, v in best_map.items()}, sort_keys=True)
 
     preds = best_model.transform(models.training_table(test))
