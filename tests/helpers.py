@@ -11,7 +11,7 @@ def norm_value(v, digits=9):
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, digits)
+        return "nan" if math.isnan(v) else round(v, digits) + 0.0  # -0.0 and 0.0 are one value
     if isinstance(v, datetime.datetime):
         return v.isoformat(sep=" ")
     if isinstance(v, datetime.date):

@@ -218,10 +218,11 @@ def majority_class_baseline(scored: DataFrame, by, prediction: str = "prediction
 def probability_calibration(scored: DataFrame, by, score: str = "score", label: str = "label",
                             n_bins: int = 10) -> DataFrame:
     """Reliability table: per probability bin [k/n, (k+1)/n), the rows, the mean
-    predicted probability and the observed positive rate (p = 1 joins the top bin)."""
+    predicted probability and the observed positive rate (p = 1 joins the top
+    bin; NaN is not a probability and is skipped)."""
     b = F.least(F.floor(F.col(score) * n_bins), F.lit(n_bins - 1)).cast("int")
     return (
-        scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
+        scored.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isin(0, 1))
         .groupBy(*by, b.alias("bin"))
         .agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_predicted"),
              F.avg(F.col(label).cast("double")).alias("observed_rate"))
@@ -230,12 +231,13 @@ def probability_calibration(scored: DataFrame, by, score: str = "score", label:
 
 def probability_loss(scored: DataFrame, by, score: str = "score", label: str = "label",
                      eps: float = 1e-15) -> DataFrame:
-    """Mean log loss (probabilities clipped to [eps, 1 - eps]) and Brier score."""
+    """Mean log loss (probabilities clipped to [eps, 1 - eps]) and Brier score;
+    NaN probabilities are skipped."""
     p = F.least(F.greatest(F.col(score), F.lit(eps)), F.lit(1 - eps))
     y = F.col(label).cast("double")
     ll = -(y * F.log(p) + (1 - y) * F.log(1 - p))
     return (
-        scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
+        scored.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isin(0, 1))
         .groupBy(*by)
         .agg(F.count(F.lit(1)).alias("n"), F.avg(ll).alias("log_loss"),
              F.avg((F.col(score) - y) * (F.col(score) - y)).alias("brier"))

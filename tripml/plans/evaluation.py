@@ -268,7 +268,7 @@ PROBABILITY_CALIBRATION_SQL = f"""
 SELECT run_id, CAST(least(floor(p * 10), 9) AS INTEGER) AS bin, count(*) AS n, avg(p) AS mean_predicted,
        avg(CAST(label AS DOUBLE)) AS observed_rate
 FROM (SELECT run_id, label, {PROB} AS p FROM model_predictions WHERE probability IS NOT NULL)
-WHERE p IS NOT NULL AND label IN (0, 1) GROUP BY 1, 2
+WHERE p IS NOT NULL AND NOT isnan(p) AND label IN (0, 1) GROUP BY 1, 2
 """
 
 
@@ -280,7 +280,7 @@ def probability_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 PROBABILITY_LOSS_SQL = f"""
 WITH s AS (SELECT run_id, CAST(label AS DOUBLE) AS y, {PROB} AS p FROM model_predictions
            WHERE probability IS NOT NULL AND label IN (0, 1)),
-c AS (SELECT *, least(greatest(p, 1e-15), 1 - 1e-15) AS q FROM s WHERE p IS NOT NULL)
+c AS (SELECT *, least(greatest(p, 1e-15), 1 - 1e-15) AS q FROM s WHERE p IS NOT NULL AND NOT isnan(p))
 SELECT run_id, count(*) AS n, avg(-(y * ln(q) + (1 - y) * ln(1 - q))) AS log_loss,
        avg((p - y) * (p - y)) AS brier FROM c GROUP BY 1
 """

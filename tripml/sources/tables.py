@@ -5,7 +5,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripml.functions.csvline import typed_columns, unquoted_fields
 from tripml.schema import TRIPS
 
 
@@ -35,11 +34,7 @@ def read_trips_csv(spark: SparkSession, path: str, schema=TRIPS) -> DataFrame:
 
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV text files as one row per line (column ``line``), for the
-    structural checks and the field grammar of :mod:`tripml.functions.csvline`."""
+    structural checks and the field grammar of :mod:`tripml.functions.csvline`
+    (see :func:`tripml.operators.feed.parse_feed_lines`)."""
     return spark.read.text(path).withColumnRenamed("value", "line")
 
-
-def parse_lines(lines: DataFrame, line_col: str = "line", keep=(), schema=TRIPS) -> DataFrame:
-    """Parse every non-empty line into the typed trip columns, keeping ``keep`` columns."""
-    fields = unquoted_fields(line_col)
-    return lines.where(F.col(line_col) != "").select(*keep, *typed_columns(fields, schema))
