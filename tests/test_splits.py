@@ -63,3 +63,15 @@ def test_stratified_split_with_a_hot_straddling_group(spark):
         counts.setdefault(r[-2], [0, 0])[0 if r[-1] == "train" else 1] += 1
     for label, (tr, te) in counts.items():
         assert tr == math.floor(0.8 * (tr + te))
+
+
+def test_split_leakage(spark):
+    # Made-up rows: key A appears three times, key B once.
+    rows = [("A", "H", "t", "train"), ("A", "H", "t", "test"), ("A", "H", "t", "test"), ("B", "H", "t", "train")]
+    df = spark.createDataFrame(rows, "medallion string, hack_license string, pickup_datetime string, split string")
+    got = [(r.medallion, r.n_train, r.n_test) for r in split.split_leakage(df).collect()]
+    assert got == [("A", 1, 2)]
+
+
+def test_hash_split_never_leaks(spark, sf001):
+    assert split.split_leakage(split.hash_split(prepared_trips(spark, sf001))).count() == 0

@@ -94,3 +94,15 @@ def as_wall_clock(instant) -> Column:
 def pickup_timestamp(text="pickup_datetime") -> Column:
     """The pickup time of a trip: its text read by :func:`wall_clock_time`."""
     return wall_clock_time(text)
+
+
+def week_start(ts) -> Column:
+    """Monday of the week of a zone-less timestamp, as a date."""
+    d = F.to_date(_col(ts))
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def hour_start(ts) -> Column:
+    """A zone-less timestamp truncated to the start of its hour."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

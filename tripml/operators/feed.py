@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripml.functions.csvline import line_kind, typed_columns, unquoted_fields
-from tripml.functions.pickup import wall_clock_micros, wall_clock_time
+from tripml.functions.pickup import hour_start, wall_clock_micros, wall_clock_time
 from tripml.schema import TRIPS
 
 FEED_KEEP = ["msg_id", "source", "received_at"]
@@ -81,3 +81,36 @@ def feed_late_arrivals(lines: DataFrame, max_delay_seconds: int = 86400) -> Data
     return delayed.where(micros > F.lit(max_delay_seconds * 1_000_000)).withColumn(
         "delay_seconds", F.floor(micros / F.lit(1_000_000)).cast("bigint")
     )
+
+
+def feed_health(lines: DataFrame, max_delay_seconds: int = 86400, line_col: str = "line") -> DataFrame:
+    """Per channel and arrival hour: lines, blank lines, malformed lines,
+    redeliveries (a non-empty text already delivered at an earlier
+    (received_at, msg_id)) and late lines (well formed, received more than
+    ``max_delay_seconds`` after pickup).
+
+    The first delivery of each text comes from a combinable ``min`` and is
+    joined back on the text; a text delivered very often is a skewed join key
+    that adaptive execution splits."""
+    checked = with_fields(lines, line_col)
+    first = (
+        lines.where(F.col(line_col) != "")
+        .groupBy(line_col)
+        .agg(F.min(F.struct("received_at", "msg_id")).getField("msg_id").alias("_first_msg"))
+    )
+    pickup = wall_clock_time(F.get(F.col("_fields"), 2))
+    micros = micros_between(F.col("received_at"), pickup)
+    flagged = checked.join(first, line_col, "left").select(
+        "source",
+        hour_start("received_at").alias("arrival_hour"),
+        F.col("kind"),
+        (F.col("_first_msg").isNotNull() & (F.col("msg_id") != F.col("_first_msg"))).alias("redelivered"),
+        ((F.col("kind") == "ok") & pickup.isNotNull() & (micros > F.lit(max_delay_seconds * 1_000_000))).alias("late"),
+    )
+    return flagged.groupBy("source", "arrival_hour").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("kind") == "blank").alias("n_blank"),
+        F.count_if(~F.col("kind").isin("ok", "blank")).alias("n_malformed"),
+        F.count_if("redelivered").alias("n_redelivered"),
+        F.count_if("late").alias("n_late"),
+    )

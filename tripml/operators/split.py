@@ -134,3 +134,14 @@ def _number_copies(rows: DataFrame, group_cols) -> DataFrame:
     return join_null_safe(numbered, per_task, [*group_cols, "_task"]).withColumn(
         "_copy", F.col("_t_off") + F.col("_in_task")
     )
+
+
+def split_leakage(split_df: DataFrame, keys=TRIP_KEY) -> DataFrame:
+    """Trip keys whose rows fall in both the training and the test set, with the
+    rows on each side. A key-hash split never leaks; a per-row split can."""
+    return (
+        split_df.groupBy(*keys)
+        .agg(F.count_if(F.col("split") == "train").alias("n_train"),
+             F.count_if(F.col("split") == "test").alias("n_test"))
+        .where((F.col("n_train") > 0) & (F.col("n_test") > 0))
+    )

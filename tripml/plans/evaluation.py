@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripml.functions.pickup import pickup_hour, wall_clock_time
+from tripml.functions.pickup import pickup_hour, wall_clock_time, week_start
 from tripml.functions.scores import curve_score, margin, probability
 from tripml.operators import compare, metrics
 from tripml.operators.joins import join_null_safe
@@ -304,6 +304,33 @@ FROM c GROUP BY 1, 2
 """
 
 
+def auc_by_pickup_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact AUC and accuracy of every run per pickup week (Monday start; NULL for
+    unreadable pickups), to see whether model quality drifts over time."""
+    p = predictions(spark, tables_dir)
+    scored = p.select(
+        "run_id", week_start(wall_clock_time("pickup_datetime")).alias("week_start"),
+        "label", margin(p).alias("score"), "prediction",
+    )
+    by = ["run_id", "week_start"]
+    sizes = metrics.accuracy(scored, by)
+    aucs = metrics.auc_roc(scored, by)
+    return join_null_safe(sizes, aucs, by, "left").select(
+        *by, "n", F.coalesce("n_pos", F.lit(0)).alias("n_pos"), "auc", "accuracy"
+    )
+
+
+AUC_BY_PICKUP_WEEK_SQL = f"""
+WITH s AS (SELECT run_id, CAST(date_trunc('week', {PICKUP_TIME}) AS DATE) AS week_start, label,
+                  {MARGIN} AS score, prediction FROM model_predictions),
+a AS ({exact_auc("SELECT run_id, week_start, label, score FROM s", "run_id, week_start")}),
+n AS (SELECT run_id, week_start, count(*) AS n,
+             avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy FROM s GROUP BY 1, 2)
+SELECT n.run_id, n.week_start, n.n, coalesce(a.n_pos, 0) AS n_pos, a.auc, n.accuracy
+FROM n LEFT JOIN a ON n.run_id = a.run_id AND n.week_start IS NOT DISTINCT FROM a.week_start
+"""
+
+
 RESULTS_CSV_DDL = "model string, auc double, accuracy double, training_time double, experiment string"
 
 

@@ -6,7 +6,7 @@ Steps, each a distributed Spark job:
    hash split; write it once, narrow and partitioned for parallel fits, under
    the run folder, and read it back persisted. Every later step reads this
    table instead of rescanning the raw source;
-2. report cleaning counts and the class distribution;
+2. report cleaning counts and the class distribution (also written as CSV);
 3. fit each learner on the shared training rows, timing the fit alone;
 4. score the shared test rows with every model and evaluate all models in
    one grouped job: exact AUC, accuracy, thinned ROC points;
@@ -126,11 +126,16 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
     write_results_csv(results, os.path.join(out_dir, "results_csv"))
     write_csv(roc, os.path.join(out_dir, "roc_csv"))
 
+    cleaning = cleaning_report(trips)
+    classes = class_distribution(table, label_col=label)
+    write_csv(cleaning, os.path.join(out_dir, "cleaning_report_csv"), single_file=True)
+    write_csv(classes, os.path.join(out_dir, "class_distribution_csv"), single_file=True)
+
     return Experiment(
         out_dir=out_dir,
         features=table,
-        cleaning=cleaning_report(trips),
-        classes=class_distribution(table, label_col=label),
+        cleaning=cleaning,
+        classes=classes,
         results=results,
         roc=roc,
         best=best,

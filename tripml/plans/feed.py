@@ -165,3 +165,26 @@ SELECT msg_id, pickup_time, received_at,
        CAST(floor(date_diff('microsecond', pickup_time, received_at) / 1000000) AS BIGINT) AS delay_seconds
 FROM t WHERE pickup_time IS NOT NULL AND date_diff('microsecond', pickup_time, received_at) > 86400000000
 """
+
+
+def feed_source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed channel and arrival hour: lines, blank, malformed, redelivered and late lines."""
+    return feed.feed_health(feed_lines(spark, tables_dir))
+
+
+FEED_SOURCE_HEALTH_SQL = f"""
+WITH x AS ({_FIELDS_SQL}),
+first AS (SELECT line, arg_min(msg_id, (received_at, msg_id)) AS first_msg FROM trip_feed WHERE line <> ''
+          GROUP BY line),
+t AS (SELECT x.source, date_trunc('hour', x.received_at) AS arrival_hour, x.kind,
+             (first.first_msg IS NOT NULL AND x.msg_id <> first.first_msg) AS redelivered,
+             (x.kind = 'ok' AND pt IS NOT NULL AND date_diff('microsecond', pt, x.received_at) > 86400000000) AS late
+      FROM (SELECT *, CASE WHEN regexp_full_match(trim(f[3]),
+                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                   THEN try_strptime(trim(f[3]), '%Y-%m-%d %H:%M:%S') END AS pt FROM x) x
+      LEFT JOIN first ON x.line = first.line)
+SELECT source, arrival_hour, count(*) AS n_lines, count(*) FILTER (WHERE kind = 'blank') AS n_blank,
+       count(*) FILTER (WHERE kind NOT IN ('ok', 'blank')) AS n_malformed,
+       count(*) FILTER (WHERE redelivered) AS n_redelivered, count(*) FILTER (WHERE late) AS n_late
+FROM t GROUP BY 1, 2
+"""

@@ -23,6 +23,11 @@ def random_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.random_split(prepared_trips(spark, tables_dir))
 
 
+def split_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip keys split across training and test by the per-row random split."""
+    return split.split_leakage(split.random_split(prepared_trips(spark, tables_dir)))
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows where each class sends exactly its first 80% (digest order) to training."""
     return split.stratified_split(prepared_trips(spark, tables_dir))

@@ -87,6 +87,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, learner: str = "log
 def fare_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: three classifiers trained on one split and compared."""
     exp = run_experiment(read_trips(spark, tables_dir), new_run_dir(spark, "fare_classifier_comparison"))
+    exp.unpersist()  # the results are already written; release the cached feature table
     return exp.results
 
 
