@@ -58,3 +58,18 @@ def test_results_csv_round_trip(spark, scratch):
     assert lines[1].startswith("Logistic Regression,")
     back = read_csv_with_header(spark, path, "model string, auc double, accuracy double, training_time double")
     assert norm_rows(back.collect(), digits=17) == norm_rows(results.select(*RESULT_COLUMNS).collect(), digits=17)
+
+
+def test_existing_output_is_kept_unless_replacement_is_asked(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    first = spark.createDataFrame([("A", 1, 0.5, 0.5, 1.0)],
+                                  "model string, position int, auc double, accuracy double, training_time double")
+    second = spark.createDataFrame([("B", 1, 0.7, 0.6, 2.0)], first.schema)
+    path = write_results_csv(first, os.path.join(scratch, "again"))
+    with pytest.raises(AnalysisException):
+        write_results_csv(second, path)
+    write_results_csv(second, path, mode="overwrite")
+    back = read_csv_with_header(spark, path, "model string, auc double, accuracy double, training_time double")
+    assert [r.model for r in back.collect()] == ["B"]

@@ -334,23 +334,24 @@ FROM n LEFT JOIN a ON n.run_id = a.run_id AND n.week_start IS NOT DISTINCT FROM
 RESULTS_CSV_DDL = "model string, auc double, accuracy double, training_time double, experiment string"
 
 
-def export_results(preds: DataFrame, run_table: DataFrame, out_dir: str) -> str:
+def export_results(preds: DataFrame, run_table: DataFrame, out_dir: str, mode: str = "errorifexists") -> str:
     """Write one CSV folder per experiment (header model,auc,accuracy,training_time,
     rows in position order) and the ROC points of every run beside them.
 
     The comparison has one row per run, so each experiment's rows are written by
     one task in position order; ROC points are partitioned by experiment and run.
-    Reruns replace earlier output under ``out_dir``."""
+    Existing output under ``out_dir`` is an error unless ``mode='overwrite'``
+    asks a rerun to replace it."""
     results = compare.compare_models(margin_scored(preds), run_table)
     results_path = os.path.join(out_dir, "results")
     write_csv(
         results.repartition("experiment").sortWithinPartitions("experiment", "position")
         .select("model", "auc", "accuracy", "training_time", "experiment"),
-        results_path, partition_by=["experiment"],
+        results_path, partition_by=["experiment"], mode=mode,
     )
     roc = metrics.roc_curve(curve_scored(preds), RUN, drop_intermediate=True)
     roc = roc.join(run_table.select("run_id", "experiment"), "run_id")
-    write_csv(roc, os.path.join(out_dir, "roc_points"), partition_by=["experiment", "run_id"])
+    write_csv(roc, os.path.join(out_dir, "roc_points"), partition_by=["experiment", "run_id"], mode=mode)
     return results_path
 
 

@@ -58,23 +58,25 @@ class Experiment:
         self.features.unpersist()
 
 
-def write_feature_table(prepared: DataFrame, path: str) -> DataFrame:
+def write_feature_table(prepared: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the feature table once and read it back persisted.
 
     Too few input partitions would make every fit single-threaded; a round-robin
     repartition is added only then, so a large input keeps its own layout."""
-    spread_for_fitting(prepared).write.mode("overwrite").parquet(path)
+    spread_for_fitting(prepared).write.mode(mode).parquet(path)
     spark = prepared.sparkSession
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float = 0.8, seed: int = 42,
-                   features=FEATURES, label: str = LABEL) -> Experiment:
+                   features=FEATURES, label: str = LABEL, mode: str = "errorifexists") -> Experiment:
+    """Run the whole comparison, writing under ``out_dir``; existing output there
+    is an error unless ``mode='overwrite'`` asks to replace an earlier run."""
     spark = trips.sparkSession
     estimators = estimators or default_estimators()
     feature_path = os.path.join(out_dir, "features")
     prepared = hash_split(prepare_trips(trips), train=train, seed=seed)
-    table = write_feature_table(prepared, feature_path)
+    table = write_feature_table(prepared, feature_path, mode)
 
     train_rows = table.where(F.col("split") == "train")
     test_rows = table.where(F.col("split") == "test")
@@ -112,24 +114,24 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
     metrics = auc_roc(scored, ["model"]).join(accuracy(scored, ["model"]), "model")
     results = times.join(metrics, "model", "left").select("model", "position", "auc", "accuracy", "training_time")
     results_path = os.path.join(out_dir, "comparison")
-    results.write.mode("overwrite").parquet(results_path)
+    results.write.mode(mode).parquet(results_path)
     results = spark.read.parquet(results_path)
 
     roc = roc_curve(scored.select("model", "label", F.col("curve_score").alias("score")), ["model"],
                     drop_intermediate=True)
     roc_path = os.path.join(out_dir, "roc_points")
-    roc.write.mode("overwrite").parquet(roc_path)
+    roc.write.mode(mode).parquet(roc_path)
     roc = spark.read.parquet(roc_path)
     scored.unpersist()
 
     best = best_models(results, group=())
-    write_results_csv(results, os.path.join(out_dir, "results_csv"))
-    write_csv(roc, os.path.join(out_dir, "roc_csv"))
+    write_results_csv(results, os.path.join(out_dir, "results_csv"), mode=mode)
+    write_csv(roc, os.path.join(out_dir, "roc_csv"), mode=mode)
 
     cleaning = cleaning_report(trips)
     classes = class_distribution(table, label_col=label)
-    write_csv(cleaning, os.path.join(out_dir, "cleaning_report_csv"), single_file=True)
-    write_csv(classes, os.path.join(out_dir, "class_distribution_csv"), single_file=True)
+    write_csv(cleaning, os.path.join(out_dir, "cleaning_report_csv"), single_file=True, mode=mode)
+    write_csv(classes, os.path.join(out_dir, "class_distribution_csv"), single_file=True, mode=mode)
 
     return Experiment(
         out_dir=out_dir,

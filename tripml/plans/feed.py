@@ -37,13 +37,13 @@ class IngestResult:
     counts: DataFrame
 
 
-def ingest_trip_lines(lines: DataFrame, out_dir: str, mode: str = "overwrite") -> IngestResult:
+def ingest_trip_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> IngestResult:
     """Validate raw CSV lines, write well-formed ones as a typed trips table and
     the other non-empty lines to a quarantine table with their reason.
 
     The checked lines are persisted once so both outputs and the counts come
-    from one parse of the input. ``mode='overwrite'`` makes a rerun replace the
-    earlier output at ``out_dir``."""
+    from one parse of the input. Existing output at ``out_dir`` is an error
+    unless ``mode='overwrite'`` asks a rerun to replace it."""
     checked = feed.with_fields(lines.select("msg_id", "source", "received_at", "line")).persist(
         StorageLevel.MEMORY_AND_DISK
     )

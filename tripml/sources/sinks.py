@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
               partition_by=None) -> str:
     """Write a CSV folder with a header line; values are written unrounded.
 
     ``single_file`` coalesces to one part file and is meant for small,
     bounded tables such as one row per model; ``partition_by`` writes one
-    sub-folder per value; ``mode='overwrite'`` makes a rerun replace the earlier
-    output at ``path``."""
+    sub-folder per value. By default an existing ``path`` is an error; pass
+    ``mode='overwrite'`` to replace the output of an earlier run."""
     if single_file:
         df = df.coalesce(1)
     writer = df.write.mode(mode).option("header", True)
@@ -23,12 +23,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 RESULT_COLUMNS = ["model", "auc", "accuracy", "training_time"]
 
 
-def write_results_csv(results: DataFrame, path: str, order_by: str = "position") -> str:
+def write_results_csv(results: DataFrame, path: str, order_by: str = "position",
+                      mode: str = "errorifexists") -> str:
     """Write a model comparison (one row per model) as one CSV file with the header
-    model,auc,accuracy,training_time, in comparison order, replacing earlier output."""
+    model,auc,accuracy,training_time, in comparison order (``mode`` as in
+    :func:`write_csv`)."""
     if order_by in results.columns:
         results = results.orderBy(order_by)
-    return write_csv(results.select(*RESULT_COLUMNS), path, single_file=True)
+    return write_csv(results.select(*RESULT_COLUMNS), path, single_file=True, mode=mode)
 
 
 def read_csv_with_header(spark, path: str, schema) -> DataFrame:

@@ -29,7 +29,11 @@ def run_available(writer: DataStreamWriter, name: str = None) -> StreamingQuery:
 
 
 class BatchVersions:
-    """foreachBatch sink: each micro-batch's rows go to ``<path>/batch_id=<n>``."""
+    """foreachBatch sink: each micro-batch's rows go to ``<path>/batch_id=<n>``.
+
+    A batch replayed after a restart rewrites only the folder that the same
+    batch of the same checkpointed query wrote before, which is what makes the
+    output exactly-once."""
 
     def __init__(self, path: str):
         self.path = path
