@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tripml.operators import compare, metrics
 from tripml.operators.ranking import cumulative_label_counts
@@ -180,3 +181,37 @@ def test_run_without_predictions_keeps_null_metrics(spark):
     assert rows[2].auc is None and rows[2].accuracy is None and rows[2].training_time == 1.0
     best = {r.criterion: r.model for r in compare.best_models(compare.compare_models(scored, runs)).collect()}
     assert best == {"auc": "A", "accuracy": "A", "training_time": "B"}
+
+
+def _trapezoid_area(points):
+    pts = sorted(points)
+    return sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
+
+
+def test_curve_area_equals_exact_auc_with_and_without_thinning(spark, sf001):
+    from tripml.plans.evaluation import margin_scored, predictions
+
+    scored = margin_scored(predictions(spark, sf001))
+    aucs = {r.run_id: r.auc for r in metrics.auc_roc(scored, ["run_id"]).collect()}
+    for thin in (False, True):
+        curve = metrics.roc_curve(scored, ["run_id"], drop_intermediate=thin).collect()
+        for run, auc in aucs.items():
+            area = _trapezoid_area([(r.fpr, r.tpr) for r in curve if r.run_id == run])
+            assert area == pytest.approx(auc, abs=1e-9)
+
+
+def test_exact_metrics_agree_with_mllib_on_real_predictions(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+
+    from tripml.operators.models import fit_logistic_regression, predict
+    from tripml.plans.training import train_test
+
+    train, test = train_test(spark, sf001)
+    preds = predict(fit_logistic_regression(train), test).cache()
+    exact = BinaryClassificationEvaluator(numBins=0).evaluate(preds)
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(preds)
+    scored = preds.select(F.lit("lr").alias("g"), "label", vector_to_array("rawPrediction")[1].alias("score"),
+                          "prediction")
+    assert metrics.auc_roc(scored, ["g"]).first().auc == pytest.approx(exact, abs=1e-12)
+    assert metrics.accuracy(scored, ["g"]).first().accuracy == pytest.approx(acc, abs=1e-12)
+    preds.unpersist()

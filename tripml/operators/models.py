@@ -54,27 +54,64 @@ def spread_for_fitting(df: DataFrame, rows_per_partition: int = 25_000) -> DataF
     return df.repartition(want) if want > have else df
 
 
+# Training rows per partition for a fit on a small input. Linear solvers do
+# little work per row in each pass, so extra tasks only add latency to their
+# many passes; tree learners do more work per row and pass.
+LINEAR_ROWS_PER_PARTITION = 200_000
+TREE_ROWS_PER_PARTITION = 25_000
+
+
+def _rows_per_partition(estimator: Estimator) -> int:
+    if isinstance(estimator, (LogisticRegression, LinearSVC)):
+        return LINEAR_ROWS_PER_PARTITION
+    return TREE_ROWS_PER_PARTITION
+
+
+def layout_for_fit(df: DataFrame, estimator: Estimator, n_rows: int = None) -> DataFrame:
+    """The training rows laid out for one estimator's passes.
+
+    Inputs with more partitions than the cluster has cores keep their layout.
+    Smaller inputs get about one partition per 200k rows for linear solvers and
+    per 25k rows for trees, reached with a narrow coalesce when that means
+    fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    have = df.rdd.getNumPartitions()
+    if have > target:
+        return df
+    n_rows = df.count() if n_rows is None else n_rows
+    want = min(target, max(1, math.ceil(n_rows / _rows_per_partition(estimator))))
+    if want < have:
+        return df.coalesce(want)
+    if want > have:
+        return df.repartition(want)
+    return df
+
+
 def training_table(prepared: DataFrame, features=FEATURES) -> DataFrame:
     """Assembled rows ready for ``fit``: features vector plus every input column."""
     return assemble_features(prepared, features)
 
 
-def check_two_classes(train: DataFrame, label: str = LABEL) -> None:
-    """Fail clearly before fitting when the training rows hold fewer than two classes.
+def check_two_classes(train: DataFrame, label: str = LABEL) -> int:
+    """Fail clearly before fitting when the training rows hold fewer than two
+    classes; return the number of training rows.
 
-    The check is one aggregation returning two numbers."""
-    row = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
+    The check is one aggregation returning three numbers."""
+    row = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"),
+                    F.count(F.lit(1)).alias("rows")).first()
     if not row["p"] or not row["n"]:
         raise ValueError(
             f"training rows need both classes; found {row['p']} positive and {row['n']} negative"
         )
+    return row["rows"]
 
 
 def fit(learner: str, train: DataFrame, features=FEATURES, **params) -> Model:
     """Fit one learner on prepared training rows (features assembled here)."""
-    table = spread_for_fitting(training_table(train, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    estimator = make_learner(learner, **params)
+    table = layout_for_fit(training_table(train, features), estimator).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return make_learner(learner, **params).fit(table)
+        return estimator.fit(table)
     finally:
         table.unpersist()
 
@@ -155,8 +192,8 @@ def train_and_evaluate(name: str, estimator: Estimator, train: DataFrame, test:
 
     ``metrics`` is a one-row DataFrame (model, n_train, n_test, auc, accuracy,
     training_time); it stays lazy until the caller acts on it."""
-    check_two_classes(train, label)
-    train_a = spread_for_fitting(training_table(train, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = check_two_classes(train, label)
+    train_a = layout_for_fit(training_table(train, features), estimator, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, seconds = timed_fit(estimator, train_a)
     finally:

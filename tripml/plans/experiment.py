@@ -27,7 +27,13 @@ from tripml.functions.scores import class_one
 from tripml.operators.cleaning import cleaning_report
 from tripml.operators.compare import best_models
 from tripml.operators.metrics import accuracy, auc_roc, roc_curve
-from tripml.operators.models import check_two_classes, make_learner, spread_for_fitting, training_table
+from tripml.operators.models import (
+    check_two_classes,
+    layout_for_fit,
+    make_learner,
+    spread_for_fitting,
+    training_table,
+)
 from tripml.operators.prepare import prepare_trips
 from tripml.operators.profile import class_distribution
 from tripml.operators.split import hash_split
@@ -80,14 +86,14 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
 
     train_rows = table.where(F.col("split") == "train")
     test_rows = table.where(F.col("split") == "test")
-    check_two_classes(train_rows, label)
+    n_train = check_two_classes(train_rows, label)
     train_a = training_table(train_rows, features).persist(StorageLevel.MEMORY_AND_DISK)
     test_a = training_table(test_rows, features)
 
     models, timings, scored_parts = {}, {}, []
     try:
         for position, (name, estimator) in enumerate(estimators, start=1):
-            model, seconds = _timed_fit(estimator, train_a)
+            model, seconds = _timed_fit(estimator, layout_for_fit(train_a, estimator, n_train))
             models[name], timings[name] = model, seconds
             preds = model.transform(test_a)
             margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)

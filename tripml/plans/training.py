@@ -111,7 +111,8 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, n_folds: int = 3,
 
     def fit_fold(task):
         learner, f = task
-        model = models.make_learner(learner).fit(folded.where(F.col("fold") != f))
+        estimator = models.make_learner(learner)
+        model = estimator.fit(models.layout_for_fit(folded.where(F.col("fold") != f), estimator))
         preds = model.transform(folded.where(F.col("fold") == f))
         margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)
         return preds.select(F.lit(learner).alias("learner"), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),
