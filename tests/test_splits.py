@@ -75,3 +75,13 @@ def test_split_leakage(spark):
 
 def test_hash_split_never_leaks(spark, sf001):
     assert split.split_leakage(split.hash_split(prepared_trips(spark, sf001))).count() == 0
+
+
+def test_train_test_split_by_keys_or_rows(spark, sf001):
+    from tripml.schema import TRIP_KEY
+
+    p = prepared_trips(spark, sf001)
+    keyed = split.train_test_split(p, keys=TRIP_KEY).groupBy("split").count().collect()
+    assert sorted(keyed) == sorted(split.hash_split(p).groupBy("split").count().collect())
+    rows = split.train_test_split(p).groupBy("split").count().collect()
+    assert sorted(rows) == sorted(split.random_split(p).groupBy("split").count().collect())

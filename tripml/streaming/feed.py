@@ -2,11 +2,12 @@
 
 Lines are checked and parsed exactly as the batch ingest does. A well-formed
 line is a redelivery, and dropped, when a line with the same text was kept at
-most ``window`` earlier; the rule is sequential per text, so it runs as a small
-per-text state (the time of the last kept copy) in ``applyInPandasWithState``.
-The state times out once the event-time watermark has passed the window after
-the last kept copy, so state stays bounded by the redelivery window and lines
-are never compared across more than that.
+most ``window`` earlier. The rule is sequential per text, so it runs as state in
+``applyInPandasWithState``: texts fall into a fixed number of hash buckets, and
+each bucket's state holds its texts kept within the last window and when. Each
+call handles one bucket's rows of a micro-batch with numpy. Texts drop out of
+the state once the event-time watermark has passed the window after their last
+kept copy, so state stays bounded by the redelivery window.
 
 Kept lines are appended to a typed trips table through Spark's file sink, which
 commits each micro-batch exactly once; malformed lines go to a quarantine table
