@@ -111,3 +111,23 @@ def test_exact_duplicates_match_null_and_nan(spark):
     assert len(rows) == 1 and rows[0].n_copies == 3 and math.isnan(rows[0].trip_distance)
     coll = duplicates.trip_key_collisions(df).collect()
     assert [(r.n_rows, r.n_distinct) for r in coll] == [(4, 2)]
+
+
+def test_instants_ignore_session_time_zone(spark):
+    from tripml.functions.pickup import as_instant, as_wall_clock, hour_start, wall_clock_micros
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = ["2013-03-10 01:30:00", "2013-03-10 02:30:00", "2013-03-10 03:30:00", "2013-11-03 01:30:00"]
+        df = spark.createDataFrame([(t,) for t in texts], "s string").withColumn("t", wall_clock_time("s"))
+        rows = df.select(
+            "s", wall_clock_micros("t").alias("us"), as_wall_clock(as_instant("t")).alias("back"),
+            hour_start("t").alias("h"),
+        ).collect()
+        us = [r.us for r in rows]
+        assert us[1] - us[0] == 3_600_000_000 and us[2] - us[1] == 3_600_000_000
+        assert [r.back.strftime("%Y-%m-%d %H:%M:%S") for r in rows] == texts
+        assert [r.h.strftime("%Y-%m-%d %H:%M:%S") for r in rows] == [t[:14] + "00:00" for t in texts]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -39,19 +39,16 @@ def make_learner(learner: str, features_col: str = "features", label_col: str =
     raise ValueError(f"unknown learner {learner!r}; expected one of {sorted(MODEL_NAMES)}")
 
 
-def spread_for_fitting(df: DataFrame, rows_per_partition: int = 25_000) -> DataFrame:
-    """Iterative fits run one task per partition per pass. An input with fewer
-    partitions than the cluster has cores (say a small file read as one split)
-    is spread round-robin to about one partition per ``rows_per_partition``
-    rows, capped at the default parallelism: more splits would only add task
-    latency to every pass. Inputs with enough partitions keep their own layout
-    and are not counted."""
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """A shared training table should span the cluster: an input with fewer
+    partitions than cores (say a small file read as one split) is spread
+    round-robin to the default parallelism, without counting it first.
+    Inputs with enough partitions keep their own layout; each fit then lays
+    the rows out for its learner (:func:`layout_for_fit`)."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    have = df.rdd.getNumPartitions()
-    if have >= target:
-        return df
-    want = min(target, max(1, math.ceil(df.count() / rows_per_partition)))
-    return df.repartition(want) if want > have else df
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 # Training rows per partition for a fit on a small input. Linear solvers do
