@@ -118,11 +118,12 @@ def _bad_sql(i: int, f) -> str:
     return f"({x} IS NOT NULL AND ({_typed_sql(i, f)}) IS NULL)"
 
 
-_TYPED = ",\n       ".join(f"{_typed_sql(i, f)} AS {f.name}" for i, f in enumerate(TRIPS.fields))
+TYPED_FIELDS = ",\n       ".join(f"{_typed_sql(i, f)} AS {f.name}" for i, f in enumerate(TRIPS.fields))
 _NUMERIC = [(i, f) for i, f in enumerate(TRIPS.fields) if f.dataType.typeName() in ("integer", "double")]
 _ANY_BAD = " OR ".join(_bad_sql(i, f) for i, f in _NUMERIC)
 
-_FIELDS_SQL = """
+# Every feed line with its unquoted fields ``f`` and its structural ``kind``.
+FEED_FIELDS_QUERY = """
 WITH l AS (SELECT msg_id, source, received_at, line FROM trip_feed),
 p AS (SELECT msg_id, unnest(string_split(line, ',')) AS part,
              unnest(generate_series(1, len(string_split(line, ',')))) AS i FROM l),
@@ -144,19 +145,19 @@ FROM l JOIN fa USING (msg_id)
 """.replace("{any_bad}", _ANY_BAD.replace("f[", "fa.f["))
 
 PARSE_TRIP_FEED_LINES_SQL = f"""
-WITH x AS ({_FIELDS_SQL})
-SELECT msg_id, {_TYPED} FROM x WHERE line <> ''
+WITH x AS ({FEED_FIELDS_QUERY})
+SELECT msg_id, {TYPED_FIELDS} FROM x WHERE line <> ''
 """
 
-MALFORMED_LINE_REPORT_SQL = f"WITH x AS ({_FIELDS_SQL}) SELECT kind, count(*) AS n_lines FROM x GROUP BY 1"
+MALFORMED_LINE_REPORT_SQL = f"WITH x AS ({FEED_FIELDS_QUERY}) SELECT kind, count(*) AS n_lines FROM x GROUP BY 1"
 
 TRIP_CSV_INGEST_SQL = f"""
-WITH x AS ({_FIELDS_SQL})
-SELECT msg_id, source, received_at, {_TYPED} FROM x WHERE kind = 'ok'
+WITH x AS ({FEED_FIELDS_QUERY})
+SELECT msg_id, source, received_at, {TYPED_FIELDS} FROM x WHERE kind = 'ok'
 """
 
 FEED_LATE_ARRIVALS_SQL = f"""
-WITH x AS ({_FIELDS_SQL}),
+WITH x AS ({FEED_FIELDS_QUERY}),
 t AS (SELECT msg_id, received_at,
              CASE WHEN regexp_full_match(trim(f[3]), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
                   THEN try_strptime(trim(f[3]), '%Y-%m-%d %H:%M:%S') END AS pickup_time
@@ -173,7 +174,7 @@ def feed_source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEED_SOURCE_HEALTH_SQL = f"""
-WITH x AS ({_FIELDS_SQL}),
+WITH x AS ({FEED_FIELDS_QUERY}),
 first AS (SELECT line, arg_min(msg_id, (received_at, msg_id)) AS first_msg FROM trip_feed WHERE line <> ''
           GROUP BY line),
 t AS (SELECT x.source, date_trunc('hour', x.received_at) AS arrival_hour, x.kind,
@@ -188,3 +189,19 @@ SELECT source, arrival_hour, count(*) AS n_lines, count(*) FILTER (WHERE kind =
        count(*) FILTER (WHERE redelivered) AS n_redelivered, count(*) FILTER (WHERE late) AS n_late
 FROM t GROUP BY 1, 2
 """
+
+
+# Kept deliveries under the redelivery rule, stated recursively: per text the
+# first well-formed delivery is kept, then each first delivery more than an
+# hour after the previous kept one (the smallest msg_id at a tied time).
+KEPT_DELIVERIES_QUERY = f"""
+WITH RECURSIVE ok AS (SELECT msg_id, received_at, line FROM ({FEED_FIELDS_QUERY}) WHERE kind = 'ok'),
+chain(line, t) AS (
+  SELECT line, min(received_at) FROM ok GROUP BY line
+  UNION ALL
+  SELECT c.line, (SELECT min(o.received_at) FROM ok o WHERE o.line = c.line AND o.received_at > c.t + INTERVAL 1 HOUR)
+  FROM chain c WHERE c.t IS NOT NULL
+)
+SELECT min(ok.msg_id) AS msg_id FROM chain JOIN ok ON ok.line = chain.line AND ok.received_at = chain.t
+GROUP BY chain.line, chain.t
+"""

@@ -7,7 +7,7 @@ wrote. Run folders and checkpoints live under the session's checkpoint folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripml.plans.feed import PARSE_TRIP_FEED_LINES_SQL
+from tripml.plans.feed import FEED_FIELDS_QUERY, KEPT_DELIVERIES_QUERY, PARSE_TRIP_FEED_LINES_SQL, TYPED_FIELDS
 from tripml.plans.sqlparts import PICKUP_TIME, VALID
 from tripml.plans.training import fitted_logistic_regression
 from tripml.storage import new_run_dir
@@ -30,6 +30,14 @@ def trip_feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested(spark, trips_path)
 
 
+_KEPT_TRIPS = f"""
+SELECT msg_id, source, received_at, {TYPED_FIELDS} FROM ({FEED_FIELDS_QUERY})
+WHERE msg_id IN ({KEPT_DELIVERIES_QUERY})
+"""
+
+TRIP_FEED_STREAM_INGEST_SQL = _KEPT_TRIPS
+
+
 def stream_cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running cleaning counts over every parsed feed line."""
     base = new_run_dir(spark, "stream_cleaning_counts")
@@ -51,6 +59,16 @@ def stream_high_fare_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.stream_high_fare_windows(spark, trips_path, base)
 
 
+STREAM_HIGH_FARE_WINDOWS_SQL = f"""
+WITH k AS ({_KEPT_TRIPS}),
+p AS (SELECT *, {PICKUP_TIME} AS pt FROM k)
+SELECT date_trunc('hour', pt) AS window_start, date_trunc('hour', pt) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_trips, count(*) FILTER (WHERE fare_amount > 30) AS n_high_fare
+FROM p WHERE {VALID} AND pt IS NOT NULL AND date_diff('microsecond', pt, received_at) <= 86400000000
+GROUP BY 1, 2
+"""
+
+
 def stream_accuracy_by_pickup_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running accuracy per run and pickup day over streamed predictions."""
     base = new_run_dir(spark, "stream_accuracy_by_pickup_day")
