@@ -4,13 +4,12 @@ Training rows are the prepared rows with split 'train', test rows those with
 split 'test'; features are the four trip features in model order.
 """
 
+import itertools
 import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,56 +136,65 @@ DEFAULT_GRID = {
 }
 
 
-def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3, parallelism: int = 2):
-    """Cross-validate every learner setting on hash folds of the training rows with
-    MLlib's CrossValidator (learners searched concurrently, ``parallelism`` fits
-    at a time within each), refit the best on all training rows and score the
-    test rows.
+def _candidates(grid):
+    """(learner, settings) for every combination in the grid, in grid order."""
+    out = []
+    for learner, space in grid.items():
+        names = list(space)
+        for values in itertools.product(*[space[n] for n in names]):
+            out.append((learner, dict(zip(names, values))))
+    return out
 
-    Returns (table, best_model): one row per candidate with its mean fold AUC,
-    and for the selected candidate its exact test AUC."""
+
+def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3, parallelism: int = 3):
+    """Cross-validate every learner setting on hash folds of the training rows,
+    refit the best on all training rows and score the test rows.
+
+    Every (candidate, fold) fit runs as its own Spark job, ``parallelism`` at a
+    time; all held-out folds are then scored with exact AUC in one grouped job,
+    and only the mean per candidate (one number each) reaches the driver to
+    pick the winner. Returns (table, best_model): one row per candidate with its
+    mean fold AUC, and for the selected candidate its exact test AUC."""
     grid = grid or DEFAULT_GRID
     spark = train.sparkSession
+    candidates = _candidates(grid)
     folded = models.spread_for_fitting(
         models.training_table(train.withColumn("fold", (F.col("bucket") % n_folds).cast("int")))
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
-
-    def search(item):
-        learner, space = item
-        est = models.make_learner(learner)
-        builder = ParamGridBuilder()
-        for name, values in space.items():
-            builder = builder.addGrid(est.getParam(name), values)
-        maps = builder.build()
-        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator, numFolds=n_folds,
-                            foldCol="fold", parallelism=parallelism, seed=42)
-        return learner, maps, cv.fit(folded)
-
-    rows, fitted = [], {}
-    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
-        searched = list(pool.map(search, grid.items()))
-    for learner, maps, cv_model in searched:
-        for pm, metric in zip(maps, cv_model.avgMetrics):
-            params = json.dumps({p.name: v for p, v in pm.items()}, sort_keys=True)
-            rows.append((learner, params, float(metric)))
-        best_i = max(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])
-        fitted[learner] = (cv_model.avgMetrics[best_i], maps[best_i], cv_model.bestModel)
-    folded.unpersist()
-    best_learner = max(fitted, key=lambda k: fitted[k][0])
-    _, best_map, best_model = fitted[best_learner]
-    best_params = json.dumps({p.name: v for p, v in best_map.items()}, sort_keys=True)
-
-    preds = best_model.transform(models.training_table(test))
+
+    def fit_fold(task):
+        c, f = task
+        learner, settings = candidates[c]
+        model = models.make_learner(learner, **settings).fit(folded.where(F.col("fold") != f))
+        preds = model.transform(folded.where(F.col("fold") == f))
+        margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)
+        return preds.select(F.lit(c).alias("candidate"), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),
+                            margin.alias("score"))
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            parts = list(pool.map(fit_fold, [(c, f) for c in range(len(candidates)) for f in range(n_folds)]))
+        scored = parts[0]
+        for p in parts[1:]:
+            scored = scored.unionByName(p)
+        means = {r.candidate: r.mean_auc for r in auc_roc(scored, ["candidate", "fold"])
+                 .groupBy("candidate").agg(F.avg("auc").alias("mean_auc")).collect()}
+    finally:
+        folded.unpersist()
+    best = max(range(len(candidates)), key=lambda c: (means.get(c) or float("-inf"), -c))
+    learner, settings = candidates[best]
+    best_model = models.fit(learner, train, **settings)
+
+    preds = models.predict(best_model, test)
     scored = preds.select(F.lit(1).alias("g"), F.col(LABEL).alias("label"),
                           class_one("rawPrediction", preds.schema["rawPrediction"].dataType).alias("score"))
     test_auc = auc_roc(scored, ["g"]).select(F.col("auc").alias("test_auc"))
-    table = spark.createDataFrame(rows, "learner string, params string, mean_cv_auc double")
-    selected = (F.col("learner") == best_learner) & (F.col("params") == best_params)
-    table = table.withColumn("selected", selected).join(
-        test_auc.withColumn("selected", F.lit(True)), "selected", "left"
-    ).select("learner", "params", "mean_cv_auc", "selected", "test_auc")
+    rows = [(learner_, json.dumps(settings_, sort_keys=True), means.get(c), c == best)
+            for c, (learner_, settings_) in enumerate(candidates)]
+    table = spark.createDataFrame(rows, "learner string, params string, mean_cv_auc double, selected boolean")
+    table = table.join(test_auc.withColumn("selected", F.lit(True)), "selected", "left").select(
+        "learner", "params", "mean_cv_auc", "selected", "test_auc"
+    )
     return table, best_model
 
 
