@@ -94,23 +94,24 @@ def test_cleaning_counts_resume(spark, feed_parts, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("counts"))
     for i, part in enumerate(parts):
         part.to_parquet(os.path.join(folder, f"part-{i}.parquet"), index=False)
-        result = aggregates.stream_cleaning_counts(spark, read_feed_stream(spark, folder), base)
+        result = aggregates.stream_cleaning_counts(spark, read_feed_stream(spark, folder), base, snapshot_every=1)
     got = result.first()
     whole = cleaning_report(parse_feed_lines(spark.createDataFrame(feed))).first()
     assert (got.n_input, got.n_clean, got.n_removed) == (whole.n_input, whole.n_clean, whole.n_removed)
 
 
-def test_accuracy_by_pickup_day_resumes(spark, sf001, tmp_path_factory):
+@pytest.mark.parametrize("snapshot_every", [100, 1])
+def test_accuracy_by_pickup_day_resumes(spark, sf001, tmp_path_factory, snapshot_every):
     from tripml.plans.streams import PREDICTIONS_DDL, STREAM_ACCURACY_BY_PICKUP_DAY_SQL
 
     preds = pd.read_parquet(os.path.join(sf001, "model_predictions.parquet"))
     folder = str(tmp_path_factory.mktemp("preds"))
     base = str(tmp_path_factory.mktemp("acc"))
-    half = len(preds) // 2
-    for i, part in enumerate([preds.iloc[:half], preds.iloc[half:]]):
+    third = len(preds) // 3
+    for i, part in enumerate([preds.iloc[:third], preds.iloc[third:2 * third], preds.iloc[2 * third:]]):
         part.to_parquet(os.path.join(folder, f"part-{i}.parquet"), index=False)
         stream = spark.readStream.schema(PREDICTIONS_DDL).parquet(folder)
-        result = aggregates.stream_accuracy_by_pickup_day(spark, stream, base)
+        result = aggregates.stream_accuracy_by_pickup_day(spark, stream, base, snapshot_every=snapshot_every)
     con = duckdb.connect()
     con.execute(f"CREATE VIEW model_predictions AS SELECT * FROM '{os.path.join(sf001, 'model_predictions.parquet')}'")
     want = con.execute(STREAM_ACCURACY_BY_PICKUP_DAY_SQL).fetchall()

@@ -24,11 +24,10 @@ WINDOWS_DDL = "window_start timestamp_ntz, window_end timestamp_ntz, n_trips big
 ACCURACY_DDL = "run_id bigint, pickup_date date, n bigint, n_correct bigint, accuracy double"
 
 
-def _run_versions(df: DataFrame, base: str, name: str, mode: str = "update") -> str:
+def _run_versions(df: DataFrame, base: str, name: str, keys, schema: str, snapshot_every: int = 100) -> str:
     path, ckpt = stream_paths(base, name)
-    run_available(
-        df.writeStream.outputMode(mode).option("checkpointLocation", ckpt).foreachBatch(BatchVersions(path))
-    )
+    sink = BatchVersions(path, keys, schema, snapshot_every)
+    run_available(df.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(sink))
     return path
 
 
@@ -40,9 +39,11 @@ def cleaning_counts(feed: DataFrame) -> DataFrame:
     ).withColumn("n_removed", F.col("n_input") - F.col("n_clean"))
 
 
-def stream_cleaning_counts(spark: SparkSession, feed: DataFrame, base: str) -> DataFrame:
-    path = _run_versions(cleaning_counts(feed).withColumn("_k", F.lit(0)), base, "cleaning_counts")
-    return latest_versions(spark, path, ["_k"], f"_k int, {CLEANING_COUNTS_DDL}").drop("_k")
+def stream_cleaning_counts(spark: SparkSession, feed: DataFrame, base: str, snapshot_every: int = 100) -> DataFrame:
+    schema = f"_k int, {CLEANING_COUNTS_DDL}"
+    path = _run_versions(cleaning_counts(feed).withColumn("_k", F.lit(0)), base, "cleaning_counts", ["_k"], schema,
+                         snapshot_every)
+    return latest_versions(spark, path, ["_k"], schema).drop("_k")
 
 
 def high_fare_windows(trips: DataFrame, max_delay_seconds: int = 86400, lateness: str = "25 hours") -> DataFrame:
@@ -71,9 +72,10 @@ def high_fare_windows(trips: DataFrame, max_delay_seconds: int = 86400, lateness
     )
 
 
-def stream_high_fare_windows(spark: SparkSession, trips_path: str, base: str) -> DataFrame:
+def stream_high_fare_windows(spark: SparkSession, trips_path: str, base: str, snapshot_every: int = 100) -> DataFrame:
     trips = spark.readStream.schema(INGESTED_SCHEMA).parquet(trips_path)
-    path = _run_versions(high_fare_windows(trips), base, "high_fare_windows")
+    path = _run_versions(high_fare_windows(trips), base, "high_fare_windows", ["window_start"], WINDOWS_DDL,
+                         snapshot_every)
     return latest_versions(spark, path, ["window_start"], WINDOWS_DDL)
 
 
@@ -86,6 +88,9 @@ def accuracy_by_pickup_day(preds: DataFrame) -> DataFrame:
     ).withColumn("accuracy", F.col("n_correct") / F.col("n"))
 
 
-def stream_accuracy_by_pickup_day(spark: SparkSession, preds: DataFrame, base: str) -> DataFrame:
-    path = _run_versions(accuracy_by_pickup_day(preds), base, "accuracy_by_pickup_day")
-    return latest_versions(spark, path, ["run_id", "pickup_date"], ACCURACY_DDL)
+def stream_accuracy_by_pickup_day(spark: SparkSession, preds: DataFrame, base: str,
+                                  snapshot_every: int = 100) -> DataFrame:
+    keys = ["run_id", "pickup_date"]
+    path = _run_versions(accuracy_by_pickup_day(preds), base, "accuracy_by_pickup_day", keys, ACCURACY_DDL,
+                         snapshot_every)
+    return latest_versions(spark, path, keys, ACCURACY_DDL)

@@ -28,25 +28,56 @@ def run_available(writer: DataStreamWriter, name: str = None) -> StreamingQuery:
     return query
 
 
+SNAPSHOTS = "_snapshots"
+
+
 class BatchVersions:
     """foreachBatch sink: each micro-batch's rows go to ``<path>/batch_id=<n>``.
 
     A batch replayed after a restart rewrites only the folder that the same
     batch of the same checkpointed query wrote before, which is what makes the
-    output exactly-once."""
+    output exactly-once. With ``keys`` and ``schema`` given, every
+    ``snapshot_every`` batches the latest row per key is also written to
+    ``<path>/_snapshots/through=<n>``, so reading the current result touches
+    one snapshot and the batches after it, however long the stream has run."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keys=None, schema: str = None, snapshot_every: int = 100):
         self.path = path
+        self.keys = keys
+        self.schema = schema
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        if self.keys and self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            current = latest_versions(batch.sparkSession, self.path, self.keys, self.schema)
+            current.write.mode("overwrite").parquet(os.path.join(self.path, SNAPSHOTS, f"through={batch_id}"))
+
+
+def _newest_snapshot(spark: SparkSession, path: str, schema: str):
+    """(rows of the newest snapshot with their batch_id, its batch id), or (None, -1)."""
+    snapshots = os.path.join(path, SNAPSHOTS)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(snapshots)
+    if not hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return None, -1
+    snaps = spark.read.schema(f"{schema}, through bigint").parquet(snapshots)
+    newest = snaps.agg(F.max("through")).first()[0]
+    if newest is None:
+        return None, -1
+    rows = snaps.where(F.col("through") == newest).withColumnRenamed("through", "batch_id")
+    return rows, newest
 
 
 def latest_versions(spark: SparkSession, path: str, keys, schema: str) -> DataFrame:
     """For each key, the row of the latest batch that updated it.
 
-    ``schema`` is the DDL of the rows written (keys and values, without batch_id)."""
+    ``schema`` is the DDL of the rows written (keys and values, without
+    batch_id). Reads the newest snapshot, if any, and only the batch folders
+    after it (partition pruning on batch_id)."""
     versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    snapshot, through = _newest_snapshot(spark, path, schema)
+    if snapshot is not None:
+        versions = versions.where(F.col("batch_id") > through).unionByName(snapshot)
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
     latest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
