@@ -46,9 +46,12 @@ def auc_from_cumulative(cum: DataFrame, by) -> DataFrame:
 
 
 def auc_roc(scored: DataFrame, by, score: str = "score", label: str = "label",
-            n_ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Exact area under the ROC curve per group: (by..., n_pos, n_neg, auc)."""
-    cum = cumulative_label_counts(scored, by, score, label, n_ranges)
+            n_ranges: int = DEFAULT_RANGES, cuts=None) -> DataFrame:
+    """Exact area under the ROC curve per group: (by..., n_pos, n_neg, auc).
+
+    ``cuts`` are precomputed range cut points (any sorted list gives the same
+    exact result; good ones keep ranges even)."""
+    cum = cumulative_label_counts(scored, by, score, label, n_ranges, cuts)
     return auc_from_cumulative(cum, by)
 
 
@@ -101,14 +104,14 @@ def _origin_rows(cum: DataFrame, by) -> DataFrame:
 
 
 def roc_curve(scored: DataFrame, by, score: str = "score", label: str = "label",
-              drop_intermediate: bool = False, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+              drop_intermediate: bool = False, n_ranges: int = DEFAULT_RANGES, cuts=None) -> DataFrame:
     """(by..., threshold, fpr, tpr): one point per distinct score plus the origin
     with a NULL threshold.
 
     With ``drop_intermediate``, a point between two others is dropped when it is
     collinear with them, i.e. when the counts at its score equal the counts at
     the next lower score; the highest and lowest scores are always kept."""
-    cum = cumulative_label_counts(scored, by, score, label, n_ranges)
+    cum = cumulative_label_counts(scored, by, score, label, n_ranges, cuts)
     pts = roc_points(cum, by, score)
     if drop_intermediate:
         top = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))

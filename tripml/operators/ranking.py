@@ -48,6 +48,16 @@ def score_cuts(scored: DataFrame, score: str = "score", n_ranges: int = DEFAULT_
     return sorted({float(c) for c in cuts if c == c and c not in (float("inf"), float("-inf"))})
 
 
+def score_cuts_for(scored: DataFrame, scores, n_ranges: int = DEFAULT_RANGES, relative_error: float = 1e-3) -> dict:
+    """Cut points for several score columns from one pass over ``scored``."""
+    if n_ranges <= 1:
+        return {c: [] for c in scores}
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    found = scored.approxQuantile(list(scores), probs, relative_error)
+    return {c: sorted({float(v) for v in cuts if v == v and v not in (float("inf"), float("-inf"))})
+            for c, cuts in zip(scores, found)}
+
+
 def with_score_range(df: DataFrame, cuts, score: str = "score", out: str = "_range") -> DataFrame:
     """Add the index of the score range; NaN gets the last index."""
     if not cuts:

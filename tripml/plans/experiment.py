@@ -35,6 +35,7 @@ from tripml.operators.models import (
     training_table,
 )
 from tripml.operators.prepare import prepare_trips
+from tripml.operators.ranking import score_cuts_for
 from tripml.operators.profile import class_distribution
 from tripml.operators.split import hash_split
 from tripml.schema import FEATURES, LABEL, LEARNERS, MODEL_NAMES
@@ -117,14 +118,16 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
         [(name, pos, float(timings[name])) for pos, (name, _) in enumerate(estimators, start=1)],
         "model string, position int, training_time double",
     )
-    metrics = auc_roc(scored, ["model"]).join(accuracy(scored, ["model"]), "model")
+    # One pass gives the range cut points of both the margin and the curve score.
+    cuts = score_cuts_for(scored, ["score", "curve_score"])
+    metrics = auc_roc(scored, ["model"], cuts=cuts["score"]).join(accuracy(scored, ["model"]), "model")
     results = times.join(metrics, "model", "left").select("model", "position", "auc", "accuracy", "training_time")
     results_path = os.path.join(out_dir, "comparison")
     results.write.mode(mode).parquet(results_path)
     results = spark.read.parquet(results_path)
 
     roc = roc_curve(scored.select("model", "label", F.col("curve_score").alias("score")), ["model"],
-                    drop_intermediate=True)
+                    drop_intermediate=True, cuts=cuts["curve_score"])
     roc_path = os.path.join(out_dir, "roc_points")
     roc.write.mode(mode).parquet(roc_path)
     roc = spark.read.parquet(roc_path)
