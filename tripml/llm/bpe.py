@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripml.llm.tables import read_table
 
@@ -181,30 +182,26 @@ def with_token_ids(docs: DataFrame, tokenizer: str, text_col: str = "text", out_
 
     ``tokenizer`` is the path of a byte-level ``tokenizer.json``, read where the job is started.
     NULL counts as empty, and an empty text has no ids. The new column replaces one of its name."""
-    from pyspark.sql.functions import col, pandas_udf
-
     shared = _definition(docs, tokenizer)
 
-    @pandas_udf("binary")
+    @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         bpe = byte_bpe(shared.value)
         return pd.Series([ids for batch in batches_of(texts.fillna("").tolist()) for ids in bpe.encode(batch)], dtype=object)
 
-    return docs.withColumn(out_col, encode(col(text_col)))
+    return docs.withColumn(out_col, encode(F.col(text_col)))
 
 
 def with_decoded_text(tokens: DataFrame, tokenizer: str, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
     """``tokens`` with the text that its BPE ids stand for; NULL counts as no ids."""
-    from pyspark.sql.functions import col, pandas_udf
-
     shared = _definition(tokens, tokenizer)
 
-    @pandas_udf("string")
+    @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         bpe = byte_bpe(shared.value)
         return pd.Series([bpe.decode(i or b"") for i in ids], dtype=object)
 
-    return tokens.withColumn(out_col, decode(col(ids_col)))
+    return tokens.withColumn(out_col, decode(F.col(ids_col)))
 
 
 def _definition(df: DataFrame, tokenizer: str):
