@@ -9,7 +9,6 @@ first: each word continues the path of the one before it from where they part.
 
 import hashlib
 import json
-import os
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripml.llm.tables import read_table
+from tripml.llm.tables import read_table, tokenizer_path
 
 #: How byte-level BPE cuts a text into words before merging.
 WORDS = regex.compile(
@@ -235,4 +234,4 @@ def encoding_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document under the 50k byte-level vocabulary."""
     return encoding_digests(read_table(spark, tables_dir, "documents"),
-                            os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                            tokenizer_path("byte_bpe_50k.json"))

@@ -1,5 +1,7 @@
 """What the corpus operators share: reading tables and cutting lineage."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripml.storage import checkpoint_dir
@@ -15,3 +17,8 @@ def saved(df: DataFrame) -> DataFrame:
     A lost executor loses none of them, and later steps do not compute them again."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

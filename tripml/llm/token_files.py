@@ -8,7 +8,6 @@ can reach will do. A shard is ``TOKENS``, the length of its index and of its dat
 """
 
 import json
-import os
 import struct
 import zlib
 from functools import lru_cache
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripml.llm.bpe import batches_of
-from tripml.llm.tables import read_table, saved
+from tripml.llm.tables import read_table, saved, tokenizer_path
 from tripml.llm.wavelet import WaveletMatrix
 from tripml.storage import new_run_dir
 
@@ -168,5 +167,5 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token files under the 49k word vocabulary, and list what they hold."""
     path = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path,
-                      os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+                      tokenizer_path("word_bpe_49k.json"), end_id=2)
     return read_token_files(spark, path)
