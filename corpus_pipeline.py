@@ -1,26 +1,61 @@
 """Prepares a document corpus for training: stages applied in order, each written before the next.
 
-Every stage takes ``(spark, docs, tables_dir)``, works on all rows of ``docs`` and returns the
-documents it keeps with their columns; the last one returns their tokens.
+Every stage takes ``(spark, docs, tables_dir)``, works on all rows of ``docs`` and returns
+documents with the columns they came with; the last one adds their tokens. Documents are known
+by ``doc_id``: rows that repeat an id stand or fall together.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripml.llm import language_id
-from tripml.llm.tables import read_table
+from tripml.llm import bpe, exact_dedup, language_id, minhash_dedup, mixing
+from tripml.llm.tables import read_table, saved, tokenizer_path
 from tripml.storage import new_run_dir
 
 
+def _chosen(docs: DataFrame, decisions: DataFrame, condition: Column) -> DataFrame:
+    """The documents whose row in ``decisions`` meets the condition."""
+    ids = decisions.where(condition).select(F.col("doc_id").alias("chosen"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen"]), "left_semi")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters and those in no language the model knows."""
-    found = language_id.identify_languages(docs.withColumn("_text", docs["text"]), language_id.fit_language_model(docs), "_text")
-    return found.where("accepted").select(*docs.columns)
+    """Drops documents without letters and those in no language that the labelled ones teach."""
+    model = language_id.fit_language_model(docs)
+    plain = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return language_id.identify_languages(plain, model).where("accepted").select("doc.*")
+
+
+def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps the fullest of the documents that are equal but for white space."""
+    return _chosen(docs, exact_dedup.exact_duplicates(docs), F.col("kept"))
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps one document of each group that shares four fifths of its five-word shingles."""
+    return _chosen(docs, minhash_dedup.near_duplicates(docs), F.col("kept"))
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Takes each document as often as its source's share of the mix asks: not at all, once or twice."""
+    copies = saved(mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken"), "copies").distinct())
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken"])).withColumn(
+        "copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
+
+
+def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Adds the BPE ids of every text as ``token_ids``."""
+    return bpe.with_token_ids(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language_id", known_languages),
+    ("exact_dedup", without_copies),
+    ("near_dedup", without_near_copies),
+    ("source_mixing", mixed_sources),
+    ("bpe_encoding", encoded),
 ]
 
 
