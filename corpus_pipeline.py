@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripml.llm import bpe, exact_dedup, language_id, minhash_dedup, mixing
-from tripml.llm.tables import read_table, saved, tokenizer_path
+from tripml.llm.tables import read_table, tokenizer_path
 from tripml.storage import new_run_dir
 
 
@@ -40,7 +40,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes each document as often as its source's share of the mix asks: not at all, once or twice."""
-    copies = saved(mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken"), "copies").distinct())
+    copies = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies"))
     return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken"])).withColumn(
         "copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
 
