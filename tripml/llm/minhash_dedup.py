@@ -9,7 +9,8 @@ every overlap, and pairs that may reach the threshold are confirmed on their ful
 Copies of one text can be many, so no group is expanded into pairs. Equal sets are one
 candidate. In each band every document is first compared with the most central one of its
 bucket, which connects almost all of a group. Only documents that are still apart from the
-rest of their bucket are then compared with all of it, in tiles.
+rest of their bucket then visit the other components in it: their sets go to the tiles of
+such a component and are compared with every member there.
 """
 
 import numpy as np
@@ -97,8 +98,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, percent: int) -> DataFrame:
-    """Pairs still to confirm: documents outside the largest component of a bucket, with all
-    members of other components that their sketches allow.
+    """Visits still to make, ``(id, component)``: documents outside the largest component of a
+    bucket, and the other components with a member there that their sketch allows a link to.
 
     ``members`` has ``band, id``. A bucket's pairs are split into tiles of bounded size, and
     tiles are dealt evenly."""
@@ -132,11 +133,41 @@ def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, percent
                 with_ = others[label[others] != label[i]]
                 if len(with_):
                     ok = may_overlap(registers[[i]], registers[with_], n[[i]], n[with_], percent)
-                    found.update(dict.fromkeys((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in with_[ok]))
-        return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
+                    found.update(dict.fromkeys((ids[i], other) for other in np.unique(label[with_[ok]])))
+        return pd.DataFrame(list(found), columns=["id", "component"], dtype="int64")
 
     return (tiles.join(sketch.select("id", "n_shingles", "sketch"), "id")
-            .groupBy(F.pmod("tile", F.lit(groups)).alias("dealt")).applyInPandas(compare, "a long, b long").distinct())
+            .groupBy(F.pmod("tile", F.lit(groups)).alias("dealt")).applyInPandas(compare, "id long, component long").distinct())
+
+
+def met(visits: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For every visit, a link ``(a, b)`` to a member of the component in each of its tiles, if there is one."""
+    visits = saved(visits)
+    known = sets.select("id", "set").join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
+    hosts = known.select("component", "id", "set").join(visits.select("component").distinct(), "component", "left_semi")
+    sizes = known.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    hosts = hosts.join(sizes, "component").select(
+        "component", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("tile"), "id", "set", F.lit(False).alias("guest"))
+    guests = visits.join(sizes, "component").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(
+        sets.select("id", "set"), "id").select("component", "tile", "id", "set", F.lit(True).alias("guest"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        hosts, guests = group[~group["guest"]], group[group["guest"]]
+        links = []
+        if len(hosts):
+            ids, members = hosts["id"].to_numpy(), [np.frombuffer(s, "<u8") for s in hosts["set"]]
+            sizes = np.array([len(m) for m in members])
+            starts, members = np.cumsum(sizes) - sizes, np.concatenate(members)
+            for guest, own in zip(guests["id"], guests["set"], strict=True):
+                own = np.frombuffer(own, "<u8")
+                at = np.minimum(np.searchsorted(own, members), len(own) - 1)
+                both = np.add.reduceat((own[at] == members).astype(np.int64), starts)
+                near = np.flatnonzero(100 * both >= percent * (sizes + len(own) - both))
+                if len(near):
+                    links.append((guest, ids[near[0]]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return hosts.unionByName(guests).groupBy("component", "tile").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -190,8 +221,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = saved(texts.join(central.select("id"), "id").mapInPandas(full_sets, "id long, set binary")
                  .join(distinct.select("id", "sketch"), "id"))
     links = saved(confirmed(pairs, sets, percent))
-    rest = stragglers(placed.select("band", "id"), component_labels(links), distinct, percent)
-    labels = component_labels(links.unionByName(confirmed(rest, sets, percent)))
+    labels = saved(component_labels(links))
+    visits = stragglers(placed.select("band", "id"), labels, distinct, percent)
+    labels = component_labels(links.unionByName(met(visits, labels, sets, percent)))
     classes = distinct.select("digest", F.col("id").alias("first")).join(
         labels.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component_id", "first").alias("of"))
     component = F.coalesce("of", "id")
