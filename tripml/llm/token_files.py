@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripml.llm.bpe import batches_of
+from tripml.llm.bpe import batches_of, byte_letters
 from tripml.llm.tables import read_table, saved, tokenizer_path
 from tripml.llm.wavelet import WaveletMatrix
 from tripml.storage import new_run_dir
@@ -34,8 +34,8 @@ class WordTokenizer:
     """The ids that a tokenizer of the tokenizers library gives, remembered by word.
 
     No token spans white space, so a text's ids are those of its parts between blanks. A part
-    that is new goes through the library: whole, or, when the definition only lower-cases and
-    splits by a pattern, an ASCII part goes piece by piece to its BPE model, which is faster."""
+    that is new goes through the library: whole, or, when the definition only normalizes,
+    lower-cases and splits by a pattern, piece by piece to its BPE model, which is faster."""
 
     def __init__(self, definition: str):
         self.whole = Tokenizer.from_str(definition)
@@ -45,23 +45,28 @@ class WordTokenizer:
         steps = [s["type"] for s in (parsed["normalizer"] or {}).get("normalizers", [])]
         cuts = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])
         plain = steps == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+        plain = plain and all("<" in t["content"] for t in parsed["added_tokens"])
         self.pieces = regex.compile(cuts[0]["pattern"]["Regex"]) if plain else None
-        self.marks = [t["content"] for t in parsed["added_tokens"]]
+        self.model = self.whole.model
+        self.letters = {b: c for c, b in byte_letters().items()}
         self.digits = max(16, (self.whole.get_vocab_size() - 1).bit_length())
         self.memo: dict[str, bytes] = {}
-        self.piece_memo: dict[str, list[int]] = {}
+        self.piece_memo: dict[str, bytes] = {}
 
     def _learn(self, parts: list[str]) -> None:
         hard = []
         for part in parts:
-            if self.pieces and part.isascii() and part.isprintable() and not any(m in part for m in self.marks):
+            # Below U+0300 nothing combines, so normalization has nothing to do.
+            if self.pieces and part.isprintable() and "<" not in part and (part.isascii() or max(part) < "\u0300"):
                 ids = []
                 for piece in self.pieces.findall(part.lower()):
                     known = self.piece_memo.get(piece)
                     if known is None:
-                        known = self.piece_memo[piece] = [t.id for t in self.whole.model.tokenize(piece)]
-                    ids += known
-                self.memo[part] = struct.pack(f"<{len(ids)}I", *ids)
+                        letters = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
+                        found = self.model.tokenize(letters)
+                        known = self.piece_memo[piece] = b"".join([t.id.to_bytes(4, "little") for t in found])
+                    ids.append(known)
+                self.memo[part] = b"".join(ids)
             else:
                 hard.append(part)
         for part, found in zip(hard, self.whole.encode_batch(hard, add_special_tokens=False), strict=True):
@@ -69,8 +74,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         parts = [t.split(" ") for t in texts]
-        words = {w for p in parts for w in p}
-        new = [w for w in words if w not in self.memo]
+        words = set().union(*parts)
+        new = list(words - self.memo.keys())
         if len(self.memo) + len(new) > MEMO:  # start anew with what this batch needs
             self.memo.clear()
             self.piece_memo.clear()
