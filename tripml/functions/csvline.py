@@ -14,11 +14,6 @@ from pyspark.sql import types as T
 
 from tripml.schema import TRIPS
 
-# A comma is a separator when an even number of quotes follows it. Applied to the
-# reversed line, "follows" means "precedes" in the original, which is the
-# left-to-right reading of quoted stretches.
-_SEPARATOR_IN_REVERSED = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # Integer fields: optionally signed digits; the 32-bit range is enforced by the cast.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 # Double fields: decimal or exponent notation, or NaN, with blanks around allowed.
@@ -27,20 +22,14 @@ DOUBLE_PATTERN = r"^[ \t]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN
 N_FIELDS = len(TRIPS.fields)
 
 
-def raw_fields(line) -> Column:
-    """Split a line into its fields, quotes kept; an empty line gives one empty field.
+def unquoted_fields(line) -> Column:
+    """Split a line into its fields without their double quotes; an empty line gives one empty field.
 
-    Lines without quotes, nearly all of them, take a plain one-character split;
-    only quoted lines pay for the quote-aware pattern."""
+    Pieces between quotes lie outside and inside quoted stretches in turn. Once the quotes are
+    gone, a quote can mark the commas outside, so the work grows only with the line's length."""
     line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(F.reverse(line), _SEPARATOR_IN_REVERSED, -1)
-    quoted = F.reverse(F.transform(parts, lambda p: F.reverse(p)))
-    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
-
-
-def unquoted_fields(line) -> Column:
-    """Fields with every double quote removed."""
-    return F.transform(raw_fields(line), lambda p: F.regexp_replace(p, '"', ""))
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", '"')).otherwise(p))
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(F.array_join(pieces, ""), '"', -1))
 
 
 def parse_int(text: Column) -> Column:

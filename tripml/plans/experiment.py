@@ -31,7 +31,6 @@ from tripml.operators.models import (
     check_two_classes,
     layout_for_fit,
     make_learner,
-    spread_for_fitting,
     training_table,
 )
 from tripml.operators.prepare import prepare_trips
@@ -68,9 +67,8 @@ class Experiment:
 def write_feature_table(prepared: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the feature table once and read it back persisted.
 
-    Too few input partitions would make every fit single-threaded; a round-robin
-    repartition is added only then, so a large input keeps its own layout."""
-    spread_for_fitting(prepared).write.mode(mode).parquet(path)
+    Its layout follows ``spark.sql.shuffle.partitions``, and every fit uses it as it is."""
+    layout_for_fit(prepared).write.mode(mode).parquet(path)
     spark = prepared.sparkSession
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -87,14 +85,14 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
 
     train_rows = table.where(F.col("split") == "train")
     test_rows = table.where(F.col("split") == "test")
-    n_train = check_two_classes(train_rows, label)
-    train_a = training_table(train_rows, features).persist(StorageLevel.MEMORY_AND_DISK)
+    check_two_classes(train_rows, label)
+    train_a = training_table(train_rows, features).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
     test_a = training_table(test_rows, features)
 
     models, timings, scored_parts = {}, {}, []
     try:
         for position, (name, estimator) in enumerate(estimators, start=1):
-            model, seconds = _timed_fit(estimator, layout_for_fit(train_a, estimator, n_train))
+            model, seconds = _timed_fit(estimator, train_a)
             models[name], timings[name] = model, seconds
             preds = model.transform(test_a)
             margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripml.plans.feed import FEED_FIELDS_QUERY, KEPT_DELIVERIES_QUERY, PARSE_TRIP_FEED_LINES_SQL, TYPED_FIELDS
 from tripml.plans.sqlparts import PICKUP_TIME, VALID
 from tripml.plans.training import fitted_logistic_regression
+from tripml.sources.tables import stream_table
 from tripml.storage import new_run_dir
 from tripml.streaming import aggregates, scoring
-from tripml.streaming.feed import ingest_feed_stream, read_feed_stream, read_ingested
-
-# Files of the live feed and of the stored predictions inside a tables folder.
-FEED_FILE = "trip_feed.parquet"
+from tripml.streaming.feed import FEED_SCHEMA, ingest_stream, read_ingested
 
 PREDICTIONS_DDL = (
     "pred_id bigint, run_id bigint, medallion string, hack_license string, pickup_datetime string, "
@@ -23,10 +21,14 @@ PREDICTIONS_DDL = (
 )
 
 
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_table(spark, tables_dir, "trip_feed", FEED_SCHEMA)
+
+
 def trip_feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept, well-formed feed lines as typed trips, written by the ingest stream."""
     base = new_run_dir(spark, "trip_feed_stream_ingest")
-    trips_path, _ = ingest_feed_stream(spark, tables_dir, base, file_glob=FEED_FILE)
+    trips_path, _ = ingest_stream(_feed(spark, tables_dir), base)
     return read_ingested(spark, trips_path)
 
 
@@ -41,8 +43,7 @@ TRIP_FEED_STREAM_INGEST_SQL = _KEPT_TRIPS
 def stream_cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running cleaning counts over every parsed feed line."""
     base = new_run_dir(spark, "stream_cleaning_counts")
-    feed = read_feed_stream(spark, tables_dir, file_glob=FEED_FILE)
-    return aggregates.stream_cleaning_counts(spark, feed, base)
+    return aggregates.stream_cleaning_counts(spark, _feed(spark, tables_dir), base)
 
 
 STREAM_CLEANING_COUNTS_SQL = f"""
@@ -55,7 +56,7 @@ SELECT count(*) AS n_input, count(*) FILTER (WHERE {VALID}) AS n_clean,
 def stream_high_fare_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and high-fare trips per pickup hour from the ingested feed."""
     base = new_run_dir(spark, "stream_high_fare_windows")
-    trips_path, _ = ingest_feed_stream(spark, tables_dir, base, file_glob=FEED_FILE)
+    trips_path, _ = ingest_stream(_feed(spark, tables_dir), base)
     return aggregates.stream_high_fare_windows(spark, trips_path, base)
 
 
@@ -72,7 +73,7 @@ GROUP BY 1, 2
 def stream_accuracy_by_pickup_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running accuracy per run and pickup day over streamed predictions."""
     base = new_run_dir(spark, "stream_accuracy_by_pickup_day")
-    preds = spark.readStream.schema(PREDICTIONS_DDL).option("pathGlobFilter", "model_predictions.parquet").parquet(tables_dir)
+    preds = stream_table(spark, tables_dir, "model_predictions", PREDICTIONS_DDL)
     return aggregates.stream_accuracy_by_pickup_day(spark, preds, base)
 
 
@@ -88,5 +89,5 @@ def live_fare_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed trips scored live by the logistic regression fitted once on the trips table."""
     model = fitted_logistic_regression(spark, tables_dir)
     base = new_run_dir(spark, "live_fare_scoring_stream")
-    trips_path, _ = ingest_feed_stream(spark, tables_dir, base, file_glob=FEED_FILE)
+    trips_path, _ = ingest_stream(_feed(spark, tables_dir), base)
     return scoring.stream_scores(spark, trips_path, model, base)

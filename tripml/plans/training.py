@@ -36,7 +36,7 @@ def train_test(spark: SparkSession, tables_dir: str):
     fits, the class check and the evaluation read the narrow feature table
     instead of re-parsing raw trips, and lost executors recompute nothing."""
     checkpoint_dir(spark)
-    rows = models.spread_for_fitting(split_trips(spark, tables_dir)).checkpoint(eager=True)
+    rows = models.layout_for_fit(split_trips(spark, tables_dir)).checkpoint(eager=True)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -105,13 +105,13 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, n_folds: int = 3,
     in one grouped job."""
     train, _ = train_test(spark, tables_dir)
     folded = train.withColumn("fold", (F.col("bucket") % n_folds).cast("int"))
-    folded = models.spread_for_fitting(models.training_table(folded)).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = models.layout_for_fit(models.training_table(folded)).persist(StorageLevel.MEMORY_AND_DISK)
     tasks = [(learner, f) for learner in learners for f in range(n_folds)]
 
     def fit_fold(task):
         learner, f = task
         estimator = models.make_learner(learner)
-        model = estimator.fit(models.layout_for_fit(folded.where(F.col("fold") != f), estimator))
+        model = estimator.fit(folded.where(F.col("fold") != f))
         preds = model.transform(folded.where(F.col("fold") == f))
         margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)
         return preds.select(F.lit(learner).alias("learner"), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),
@@ -158,7 +158,7 @@ def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3,
     grid = grid or DEFAULT_GRID
     spark = train.sparkSession
     candidates = _candidates(grid)
-    folded = models.spread_for_fitting(
+    folded = models.layout_for_fit(
         models.training_table(train.withColumn("fold", (F.col("bucket") % n_folds).cast("int")))
     ).persist(StorageLevel.MEMORY_AND_DISK)
 

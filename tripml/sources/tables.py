@@ -17,6 +17,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """One Parquet table as a stream of its files, be it a folder of part files or a single file.
+
+    A file source reads folders only, so a single file is picked by name from the one around it."""
+    path = table_path(tables_dir, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.readStream.schema(schema)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
+
+
 def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips with the declared 17-column schema, in file order."""
     return read_table(spark, tables_dir, "taxi_trips").select(

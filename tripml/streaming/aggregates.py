@@ -1,8 +1,8 @@
 """Running aggregates over streams.
 
 * feed cleaning counts: one global running count, updated per micro-batch;
-* hourly high-fare windows over ingested trips, with the event-time watermark
-  on pickup time so window state is dropped once no valid line can reach it;
+* hourly high-fare windows over ingested trips: one count per clock hour, open to
+  late trips for good, so no pickup time can close another hour;
 * accuracy per run and pickup day over a stream of stored predictions.
 
 Each writes updated rows per micro-batch (update mode) through
@@ -46,12 +46,8 @@ def stream_cleaning_counts(spark: SparkSession, feed: DataFrame, base: str, snap
     return latest_versions(spark, path, ["_k"], schema).drop("_k")
 
 
-def high_fare_windows(trips: DataFrame, max_delay_seconds: int = 86400, lateness: str = "25 hours") -> DataFrame:
-    """Valid trips received within a day of pickup, counted per clock hour of pickup.
-
-    Rows are only accepted within ``max_delay_seconds`` of their pickup, so a
-    watermark a little longer than that never drops an accepted row and lets
-    Spark discard finished windows."""
+def high_fare_windows(trips: DataFrame, max_delay_seconds: int = 86400) -> DataFrame:
+    """Valid trips received within a day of pickup, counted per clock hour of pickup."""
     pickup = wall_clock_time("pickup_datetime")
     counted = trips.withColumn("pickup_time", pickup).where(
         valid_trip()
@@ -60,7 +56,6 @@ def high_fare_windows(trips: DataFrame, max_delay_seconds: int = 86400, lateness
     )
     return (
         counted.withColumn("_event", as_instant("pickup_time"))
-        .withWatermark("_event", lateness)
         .groupBy(F.window("_event", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_trips"), F.count_if(F.col("fare_amount") > 30).alias("n_high_fare"))
         .select(

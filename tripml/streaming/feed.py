@@ -5,9 +5,10 @@ line is a redelivery, and dropped, when a line with the same text was kept at
 most ``window`` earlier. The rule is sequential per text, so it runs as state in
 ``applyInPandasWithState``: texts fall into a fixed number of hash buckets, and
 each bucket's state holds its texts kept within the last window and when. Each
-call handles one bucket's rows of a micro-batch with numpy. Texts drop out of
-the state once the event-time watermark has passed the window after their last
-kept copy, so state stays bounded by the redelivery window.
+call handles one bucket's rows of a micro-batch with numpy. The state knows a text
+by its digest and forgets it once a line of the bucket is newer by the window and an
+allowance for slow channels. No line is ever dropped for being late: a copy later than
+the allowance is kept twice instead.
 
 Kept lines are appended to a typed trips table through Spark's file sink, which
 commits each micro-batch exactly once; malformed lines go to a quarantine table
@@ -23,7 +24,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tripml.functions.csvline import typed_columns, unquoted_fields
-from tripml.functions.pickup import as_instant
 from tripml.operators.feed import with_fields
 from tripml.schema import TRIPS
 from tripml.streaming.runner import run_available, stream_paths
@@ -42,49 +42,50 @@ _FEED_DDL = "msg_id bigint, source string, received_at timestamp_ntz, line strin
 INGESTED_SCHEMA = T.StructType(FEED_SCHEMA.fields[:3] + TRIPS.fields)
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None,
-                     file_glob: str = None) -> DataFrame:
-    """The feed as a stream of the Parquet files in a folder (declared schema,
-    nothing inferred); ``file_glob`` picks the files of the feed in that folder."""
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
+    """The feed as a stream of the Parquet files in a folder (declared schema, nothing inferred)."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
-_STATE_DDL = "texts array<string>, last_kept_us array<long>"
+_STATE_DDL = "digests array<string>, last_kept_us array<long>, newest_us long"
 
 
-def _keep_first_per_window(window_us: int):
+def _keep_first_per_window(window_us: int, lag_us: int):
     """The per-bucket state function. It is self-contained (numpy and pandas
     only) so that Python workers can run it without this package installed."""
-    window_ms = window_us // 1000
 
     def chain(times, last):
         """Indexes kept from sorted delivery times: each kept copy is the first one
-        more than the window after the previous kept copy (or after ``last``)."""
+        more than the window after the previous kept copy. Nothing within the window
+        of ``last``, a copy kept in an earlier batch, is kept."""
         kept = []
-        i = 0 if last is None else int(np.searchsorted(times, last + window_us, side="right"))
+        i = 0
         while i < len(times):
+            if last is not None and abs(times[i] - last) <= window_us:
+                i = int(np.searchsorted(times, last + window_us, side="right"))
+                last = None
+                continue
             kept.append(i)
             i = int(np.searchsorted(times, times[i] + window_us, side="right"))
         return np.array(kept, dtype=np.int64)
 
     def keep(key, frames, state):
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+        newest = 0
         if state.exists:
-            texts, lasts = state.get
-            prior = pd.Series(np.asarray(lasts, dtype=np.int64), index=pd.Index(texts, dtype=object))
+            digests, lasts, newest = state.get
+            prior = pd.Series(np.asarray(lasts, dtype=np.int64), index=pd.Index(digests, dtype=object))
         else:
             prior = pd.Series([], dtype=np.int64, index=pd.Index([], dtype=object))
-        frames = [] if state.hasTimedOut else [f for f in frames if len(f)]
+        frames = [f for f in frames if len(f)]
         out = None
         if frames:
             rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
             times = rows["received_at"].values.astype("datetime64[us]").astype(np.int64)
-            lines = rows["line"].values
+            lines = rows["_digest"].values
+            newest = max(newest, int(times.max()))
             order = np.lexsort((rows["msg_id"].values, times, lines))
             rows, times, lines = rows.iloc[order], times[order], lines[order]
             starts = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]])
@@ -95,7 +96,7 @@ def _keep_first_per_window(window_us: int):
             # One delivery of a text in this batch: kept unless a copy was kept within the window.
             lone = starts[single]
             lone_before = before[single]
-            kept[lone] = np.isnan(lone_before) | (times[lone] - np.nan_to_num(lone_before) > window_us)
+            kept[lone] = np.isnan(lone_before) | (np.abs(times[lone] - np.nan_to_num(lone_before)) > window_us)
             # Several deliveries: walk the chain of kept copies.
             for s_, e_, b_ in zip(starts[~single], ends[~single], before[~single]):
                 idx = chain(times[s_:e_], None if np.isnan(b_) else int(b_))
@@ -106,42 +107,35 @@ def _keep_first_per_window(window_us: int):
                 latest = latest.groupby(level=0).max()
                 prior = pd.concat([prior[~prior.index.isin(latest.index)], latest])
                 out = kept_rows[["msg_id", "source", "received_at", "line"]]
-        # Copies kept before the watermark minus the window can no longer matter.
-        prior = prior[prior.values + window_us >= watermark_us]
-        if len(prior):
-            state.update((list(prior.index), [int(v) for v in prior.values]))
-            state.setTimeoutTimestamp(max(int(prior.values.min()) // 1000 + window_ms,
-                                          state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
+        prior = prior[prior.values + window_us + lag_us >= newest]
+        state.update((list(prior.index), [int(v) for v in prior.values], newest))
         if out is not None:
             yield out
 
     return keep
 
 
-def drop_redeliveries(well_formed: DataFrame, window: str = "1 hour", window_us: int = 3_600_000_000,
-                      max_disorder: str = "10 minutes", n_buckets: int = 256) -> DataFrame:
-    """Drop lines whose text was kept at most ``window`` earlier.
+def drop_redeliveries(well_formed: DataFrame, window_us: int = 3_600_000_000,
+                      lag_us: int = 21_600_000_000, n_buckets: int = 256) -> DataFrame:
+    """Drop lines whose text was kept at most ``window_us`` earlier.
 
-    State is kept per hash bucket of the text: the texts kept within the last
-    window and when. Each call handles one bucket's rows of a micro-batch with
+    State is kept per hash bucket of the text: digests of the texts kept within the
+    last window and ``lag_us``, by which a channel may be behind, and when. Each call handles one bucket's rows of a micro-batch with
     vectorized numpy, so the number of Python calls per batch is bounded by
     ``n_buckets``, not by the number of distinct texts. The bucket count is part
     of the state key: keep it fixed for the life of a checkpoint."""
     return (
         well_formed.select(
-            "msg_id", "source", "received_at", "line", as_instant("received_at").alias("_event"),
+            "msg_id", "source", "received_at", "line", F.md5(F.col("line").cast("binary")).alias("_digest"),
             F.pmod(F.xxhash64("line"), F.lit(n_buckets)).alias("_bucket"),
         )
-        .withWatermark("_event", max_disorder)
         .groupBy("_bucket")
         .applyInPandasWithState(
-            _keep_first_per_window(window_us),
+            _keep_first_per_window(window_us, lag_us),
             outputStructType=_FEED_DDL,
             stateStructType=_STATE_DDL,
             outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
 
@@ -161,24 +155,22 @@ def quarantined_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feed_stream(spark: SparkSession, feed_path: str, base: str, max_files_per_trigger: int = None,
-                       file_glob: str = None):
-    """Run (or resume) the ingest streams over everything that has arrived.
+def ingest_stream(feed: DataFrame, base: str):
+    """Run (or resume) the ingest of a feed stream over everything that has arrived.
 
     Returns the paths of the trips and quarantine tables."""
-    trips_path, trips_ckpt = stream_paths(base, "trips")
-    quarantine_path, quarantine_ckpt = stream_paths(base, "quarantine")
-    feed = read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob)
-    run_available(
-        kept_trips(feed).writeStream.format("parquet").option("checkpointLocation", trips_ckpt)
-        .outputMode("append").option("path", trips_path)
-    )
-    feed = read_feed_stream(spark, feed_path, max_files_per_trigger, file_glob)
-    run_available(
-        quarantined_lines(feed).writeStream.format("parquet").option("checkpointLocation", quarantine_ckpt)
-        .outputMode("append").option("path", quarantine_path)
-    )
-    return trips_path, quarantine_path
+    paths = []
+    for name, rows in (("trips", kept_trips(feed)), ("quarantine", quarantined_lines(feed))):
+        path, checkpoint = stream_paths(base, name)
+        run_available(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                      .outputMode("append").option("path", path))
+        paths.append(path)
+    return tuple(paths)
+
+
+def ingest_feed_stream(spark: SparkSession, feed_path: str, base: str, max_files_per_trigger: int = None):
+    """:func:`ingest_stream` for the Parquet files in a folder."""
+    return ingest_stream(read_feed_stream(spark, feed_path, max_files_per_trigger), base)
 
 
 def read_ingested(spark: SparkSession, trips_path: str) -> DataFrame:
