@@ -6,6 +6,7 @@ table so that iterative solvers do not rescan the raw source on every pass.
 Scoring is a lazy ``transform``; evaluation stays in DataFrames.
 """
 
+import math
 import time
 from dataclasses import dataclass, field
 
@@ -38,11 +39,49 @@ def make_learner(learner: str, features_col: str = "features", label_col: str =
     raise ValueError(f"unknown learner {learner!r}; expected one of {sorted(MODEL_NAMES)}")
 
 
-def layout_for_fit(df: DataFrame) -> DataFrame:
-    """The rows in ``spark.sql.shuffle.partitions`` partitions, whatever their number or the cluster.
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """A shared training table should span the cluster: an input with fewer
+    partitions than cores (say a small file read as one split) is spread
+    round-robin to the default parallelism, without counting it first.
+    Inputs with enough partitions keep their own layout; each fit then lays
+    the rows out for its learner (:func:`layout_for_fit`)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
-    Tree learners sample rows per partition, so a fixed count keeps their models comparable."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+# Training rows per partition for a fit on a small input. Linear solvers do
+# little work per row in each pass, so extra tasks only add latency to their
+# many passes; tree learners do more work per row and pass.
+LINEAR_ROWS_PER_PARTITION = 200_000
+TREE_ROWS_PER_PARTITION = 25_000
+
+
+def _rows_per_partition(estimator: Estimator) -> int:
+    if isinstance(estimator, (LogisticRegression, LinearSVC)):
+        return LINEAR_ROWS_PER_PARTITION
+    return TREE_ROWS_PER_PARTITION
+
+
+def layout_for_fit(df: DataFrame, estimator: Estimator, n_rows: int = None) -> DataFrame:
+    """The training rows laid out for one estimator's passes.
+
+    Inputs with more partitions than the cluster has cores keep their layout.
+    Smaller inputs get about one partition per 200k rows for linear solvers and
+    per 25k rows for trees, reached with a narrow coalesce when that means
+    fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    have = df.rdd.getNumPartitions()
+    if have > target:
+        return df
+    n_rows = df.count() if n_rows is None else n_rows
+    want = min(target, max(1, math.ceil(n_rows / _rows_per_partition(estimator))))
+    if want < have:
+        return df.coalesce(want)
+    if want > have:
+        return df.repartition(want)
+    return df
 
 
 def training_table(prepared: DataFrame, features=FEATURES) -> DataFrame:
@@ -67,8 +106,8 @@ def check_two_classes(train: DataFrame, label: str = LABEL) -> int:
 def fit(learner: str, train: DataFrame, features=FEATURES, **params) -> Model:
     """Fit one learner on prepared training rows (features assembled here)."""
     estimator = make_learner(learner, **params)
-    check_two_classes(train)
-    table = layout_for_fit(training_table(train, features).select("features", LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = check_two_classes(train)
+    table = layout_for_fit(training_table(train, features), estimator, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(table)
     finally:
@@ -151,8 +190,8 @@ def train_and_evaluate(name: str, estimator: Estimator, train: DataFrame, test:
 
     ``metrics`` is a one-row DataFrame (model, n_train, n_test, auc, accuracy,
     training_time); it stays lazy until the caller acts on it."""
-    check_two_classes(train, label)
-    train_a = layout_for_fit(training_table(train, features).select("features", label)).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = check_two_classes(train, label)
+    train_a = layout_for_fit(training_table(train, features), estimator, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, seconds = timed_fit(estimator, train_a)
     finally:
