@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tripml.llm.bpe import batches_of, byte_letters
 from tripml.llm.tables import read_table, saved, tokenizer_path
@@ -28,6 +29,13 @@ from tripml.storage import new_run_dir
 MAGIC = b"TOKENS"
 HEADER = struct.Struct("<6sQQ")
 MEMO = 500_000
+END_OF_PART = 2**32 - 1  # no id of any vocabulary
+
+
+def cut_bytes(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The bytes of consecutive runs of ids, given where each run ends."""
+    whole, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+    return [whole[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
 
 
 class WordTokenizer:
@@ -35,7 +43,8 @@ class WordTokenizer:
 
     No token spans white space, so a text's ids are those of its parts between blanks. A part
     that is new goes through the library: whole, or, when the definition only normalizes,
-    lower-cases and splits by a pattern, piece by piece to its BPE model, which is faster."""
+    lower-cases and splits by a pattern, in pieces. All new pieces of a batch then go to its BPE
+    model as one text, which takes a third of the time of one call a piece."""
 
     def __init__(self, definition: str):
         self.whole = Tokenizer.from_str(definition)
@@ -46,39 +55,45 @@ class WordTokenizer:
         cuts = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])
         plain = steps == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
         plain = plain and all("<" in t["content"] for t in parsed["added_tokens"])
-        self.pieces = regex.compile(cuts[0]["pattern"]["Regex"]) if plain else None
-        self.model = self.whole.model
+        self.pieces = regex.compile(cuts[0]["pattern"]["Regex"] + r"|\n") if plain else None
+        self.model = Tokenizer(self.whole.model)
+        self.model.pre_tokenizer = WhitespaceSplit()
         self.letters = {b: c for c, b in byte_letters().items()}
         self.digits = max(16, (self.whole.get_vocab_size() - 1).bit_length())
         self.memo: dict[str, bytes] = {}
         self.piece_memo: dict[str, bytes] = {}
 
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces, which hold no white space."""
+        text = " ".join([p if p.isascii() else "".join([self.letters[b] for b in p.encode()]) for p in pieces])
+        found = self.model.encode(text, add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
+        self.piece_memo.update(zip(pieces, cut_bytes(np.array(found.ids, "<u4"), np.cumsum(sizes)), strict=True))
+
     def _learn(self, parts: list[str]) -> None:
-        hard = []
-        for part in parts:
-            # Below U+0300 nothing combines, so normalization has nothing to do.
-            if self.pieces and part.isprintable() and "<" not in part and (part.isascii() or max(part) < "\u0300"):
-                ids = []
-                for piece in self.pieces.findall(part.lower()):
-                    known = self.piece_memo.get(piece)
-                    if known is None:
-                        letters = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
-                        found = self.model.tokenize(letters)
-                        known = self.piece_memo[piece] = b"".join([t.id.to_bytes(4, "little") for t in found])
-                    ids.append(known)
-                self.memo[part] = b"".join(ids)
-            else:
-                hard.append(part)
+        # Below U+0300 nothing combines, so normalization has nothing to do.
+        plain = [p for p in parts if self.pieces and p.isprintable() and "<" not in p
+                 and (p.isascii() or max(p) < "\u0300")]
+        if plain:
+            pieces = self.pieces.findall("\n".join(plain).lower() + "\n")
+            wanted = set(pieces)
+            if len(self.piece_memo) + len(wanted) > MEMO:
+                self.piece_memo.clear()
+            self.piece_memo["\n"] = END_OF_PART.to_bytes(4, "little")
+            self._learn_pieces(list(wanted.difference(self.piece_memo)))
+            ids = np.frombuffer(b"".join(map(self.piece_memo.__getitem__, pieces)), "<u4")
+            ends = np.flatnonzero(ids == END_OF_PART)
+            self.memo.update(zip(plain, cut_bytes(np.delete(ids, ends), ends - np.arange(len(ends))), strict=True))
+        hard = [p for p in parts if p not in self.memo]
         for part, found in zip(hard, self.whole.encode_batch(hard, add_special_tokens=False), strict=True):
             self.memo[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [t.split(" ") for t in texts]
+        parts = [t.replace("\n", " ").split(" ") for t in texts]
         words = set().union(*parts)
-        new = list(words - self.memo.keys())
+        new = list(words.difference(self.memo))
         if len(self.memo) + len(new) > MEMO:  # start anew with what this batch needs
             self.memo.clear()
-            self.piece_memo.clear()
             new = list(words)
         self._learn(new)
         return [np.frombuffer(b"".join(map(self.memo.__getitem__, p)), "<u4") for p in parts]
