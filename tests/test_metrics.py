@@ -215,3 +215,23 @@ def test_exact_metrics_agree_with_mllib_on_real_predictions(spark, sf001):
     assert metrics.auc_roc(scored, ["g"]).first().auc == pytest.approx(exact, abs=1e-12)
     assert metrics.accuracy(scored, ["g"]).first().accuracy == pytest.approx(acc, abs=1e-12)
     preds.unpersist()
+
+
+def test_small_run_beside_a_large_one_is_binned_by_its_own_scores(spark):
+    small = spark.range(100).selectExpr("'small' AS g", "cast(id >= 50 AS int) AS label", "id / 1e9 AS score")
+    large = spark.range(200_000).selectExpr("'large' AS g", "cast(id % 7 = 0 AS int) AS label",
+                                            "10 + (id * 7919 % 200000) / 1e3 AS score")
+    both = small.unionByName(large)
+    exact = {r.g: r.auc for r in metrics.auc_roc(both, ["g"]).collect()}
+    binned = {r.g: r.auc for r in metrics.binned_auc(both, ["g"]).collect()}
+    assert exact["small"] == 1.0
+    assert binned == pytest.approx(exact, abs=1e-3)
+
+
+def test_runs_without_usable_rows_have_a_null_auc(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 0.9), ("a", 0, 0.1), ("other", 2, 0.5), ("unscored", 1, None), ("nan", 1, float("nan")),
+         ("nan", 0, float("nan"))], "g string, label int, score double")
+    expected = {"a": 1.0, "other": None, "unscored": None, "nan": 0.5}
+    assert {r.g: r.auc for r in metrics.auc_roc(df, ["g"]).collect()} == expected
+    assert {r.g: r.auc for r in metrics.binned_auc(df, ["g"]).collect()} == expected

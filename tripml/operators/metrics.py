@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripml.operators.ranking import DEFAULT_RANGES, cumulative_label_counts, range_totals
+from tripml.operators.ranking import cumulative_label_counts, range_totals
 
 _EXACT = T.DecimalType(38, 0)
 
@@ -46,21 +46,23 @@ def auc_from_cumulative(cum: DataFrame, by) -> DataFrame:
 
 
 def auc_roc(scored: DataFrame, by, score: str = "score", label: str = "label",
-            n_ranges: int = DEFAULT_RANGES, cuts=None) -> DataFrame:
+            n_ranges: int = None, cuts=None) -> DataFrame:
     """Exact area under the ROC curve per group: (by..., n_pos, n_neg, auc).
 
+    Every group has a row; its AUC is NULL when it lacks a class.
+
     ``cuts`` are precomputed range cut points (any sorted list gives the same
     exact result; good ones keep ranges even)."""
-    cum = cumulative_label_counts(scored, by, score, label, n_ranges, cuts)
+    cum = cumulative_label_counts(scored, by, score, label, n_ranges, cuts, every_row=True)
     return auc_from_cumulative(cum, by)
 
 
 def binned_auc(scored: DataFrame, by, score: str = "score", label: str = "label",
                n_bins: int = 1000) -> DataFrame:
-    """AUC from a ROC curve reduced to at most ``n_bins`` points per group.
+    """AUC from a ROC curve cut at ``n_bins`` quantiles of each group's scores.
 
-    Pairs inside one bin count one half, which is the trapezoid rule between
-    the bin edges; no window over individual scores is needed."""
+    Every group has a row; its AUC is NULL when it lacks a class. Pairs inside one
+    bin count one half, which is the trapezoid rule between the bin edges; no window over individual scores is needed."""
     t = range_totals(scored, by, score, label, n_bins)
     twice = F.col("pos").cast(_EXACT) * (2 * F.col("neg_below") + F.col("neg")).cast(_EXACT)
     agg = t.groupBy(*by).agg(F.sum(twice).alias("_twice"), F.max("n_pos").alias("n_pos"),
@@ -94,17 +96,8 @@ def roc_points(cum: DataFrame, by, score: str = "score") -> DataFrame:
     )
 
 
-def _origin_rows(cum: DataFrame, by) -> DataFrame:
-    return cum.select(*by).distinct().select(
-        *by,
-        F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"),
-        F.lit(0.0).alias("tpr"),
-    )
-
-
 def roc_curve(scored: DataFrame, by, score: str = "score", label: str = "label",
-              drop_intermediate: bool = False, n_ranges: int = DEFAULT_RANGES, cuts=None) -> DataFrame:
+              drop_intermediate: bool = False, n_ranges: int = None, cuts=None) -> DataFrame:
     """(by..., threshold, fpr, tpr): one point per distinct score plus the origin
     with a NULL threshold.
 
@@ -113,8 +106,8 @@ def roc_curve(scored: DataFrame, by, score: str = "score", label: str = "label",
     the next lower score; the highest and lowest scores are always kept."""
     cum = cumulative_label_counts(scored, by, score, label, n_ranges, cuts)
     pts = roc_points(cum, by, score)
+    top = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
     if drop_intermediate:
-        top = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
         keep = (
             top
             | F.col("prev_pos").isNull()
@@ -122,12 +115,14 @@ def roc_curve(scored: DataFrame, by, score: str = "score", label: str = "label",
             | (F.col("prev_neg") != F.col("neg"))
         )
         pts = pts.where(keep)
-    curve = pts.select(*by, "threshold", "fpr", "tpr")
-    return curve.unionByName(_origin_rows(cum, by))
+    # The highest score brings the origin with it.
+    point = F.struct("threshold", "fpr", "tpr")
+    origin = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return pts.select(*by, F.inline(F.when(top, F.array(point, origin)).otherwise(F.array(point))))
 
 
 def precision_recall_curve(scored: DataFrame, by, score: str = "score", label: str = "label",
-                           n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                           n_ranges: int = None) -> DataFrame:
     """(by..., threshold, precision, recall) at every distinct score."""
     cum = cumulative_label_counts(scored, by, score, label, n_ranges)
     tp = F.col("n_pos") - F.col("pos_le") + F.col("pos")
@@ -140,6 +135,10 @@ def precision_recall_curve(scored: DataFrame, by, score: str = "score", label: s
     )
 
 
+def _hit(prediction: str, label: str):
+    return F.coalesce(F.col(prediction).cast("double") == F.col(label).cast("double"), F.lit(False))
+
+
 def _is(c, v):
     return F.col(c) == F.lit(v)
 
@@ -156,7 +155,7 @@ def confusion_matrix(scored: DataFrame, by, prediction: str = "prediction", labe
 
 def accuracy(scored: DataFrame, by, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """(by..., n, accuracy): share of rows whose prediction equals the label."""
-    hit = F.coalesce(F.col(prediction).cast("double") == F.col(label).cast("double"), F.lit(False))
+    hit = _hit(prediction, label)
     return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(hit.cast("double")).alias("accuracy")
     )
@@ -205,7 +204,7 @@ def confusion_at_thresholds(scored: DataFrame, by, score: str = "score", label:
 
 def majority_class_baseline(scored: DataFrame, by, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """Accuracy against always predicting the group's majority class."""
-    hit = F.coalesce(F.col(prediction).cast("double") == F.col(label).cast("double"), F.lit(False))
+    hit = _hit(prediction, label)
     agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(_is(label, 1)).alias("n_pos"),
@@ -248,7 +247,7 @@ def probability_loss(scored: DataFrame, by, score: str = "score", label: str = "
 
 
 def cumulative_gains(scored: DataFrame, by, score: str = "score", label: str = "label",
-                     n_bins: int = 10, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                     n_bins: int = 10, n_ranges: int = None) -> DataFrame:
     """Gains table: rows ranked by descending score fall into n_bins depth bins
     by the share of rows scoring at or above theirs (ties share a bin). Per bin:
     rows, positives, and the cumulative share of all positives captured."""

@@ -25,22 +25,36 @@ from pyspark.sql import functions as F
 
 from tripml.operators.joins import join_null_safe
 
-DEFAULT_RANGES = 256
+LEAST_RANGES = 256
+MOST_BROADCAST_GROUPS = 1000
 
 
-def label_counts_by_score(scored: DataFrame, by, score: str = "score", label: str = "label") -> DataFrame:
-    """(by..., score, pos, neg) for rows with a score and a 0/1 label."""
+def range_count(df: DataFrame) -> int:
+    """Score ranges for a table: as many as the session has shuffle partitions, 256 at least."""
+    return max(LEAST_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def label_counts_by_score(scored: DataFrame, by, score: str = "score", label: str = "label",
+                          every_row: bool = False) -> DataFrame:
+    """(by..., score, pos, neg) for rows with a score and a 0/1 label.
+
+    With ``every_row`` the other rows count too, under a NULL score without positives or
+    negatives, so no group is lost."""
     lab = F.col(label)
-    return (
-        scored.where(F.col(score).isNotNull() & lab.isin(0, 1))
-        .groupBy(*by, score)
-        .agg(F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg"))
-    )
+    usable = F.col(score).isNotNull() & lab.isin(0, 1)
+    if every_row:
+        scored = scored.withColumn("_key", F.when(usable, F.col(score)))
+        key = F.col("_key").alias(score)
+    else:
+        scored, key = scored.where(usable), F.col(score)
+    return scored.groupBy(*by, key).agg(
+        F.count_if(usable & (lab == 1)).alias("pos"), F.count_if(usable & (lab == 0)).alias("neg"))
 
 
-def score_cuts(scored: DataFrame, score: str = "score", n_ranges: int = DEFAULT_RANGES,
-               relative_error: float = 1e-3) -> list:
+def score_cuts(scored: DataFrame, score: str = "score", n_ranges: int = None) -> list:
     """Sorted distinct cut points at approximate quantiles of the score column."""
+    n_ranges = n_ranges or range_count(scored)
+    relative_error = 1 / (4 * n_ranges)
     if n_ranges <= 1:
         return []
     probs = [i / n_ranges for i in range(1, n_ranges)]
@@ -48,8 +62,10 @@ def score_cuts(scored: DataFrame, score: str = "score", n_ranges: int = DEFAULT_
     return sorted({float(c) for c in cuts if c == c and c not in (float("inf"), float("-inf"))})
 
 
-def score_cuts_for(scored: DataFrame, scores, n_ranges: int = DEFAULT_RANGES, relative_error: float = 1e-3) -> dict:
+def score_cuts_for(scored: DataFrame, scores, n_ranges: int = None) -> dict:
     """Cut points for several score columns from one pass over ``scored``."""
+    n_ranges = n_ranges or range_count(scored)
+    relative_error = 1 / (4 * n_ranges)
     if n_ranges <= 1:
         return {c: [] for c in scores}
     probs = [i / n_ranges for i in range(1, n_ranges)]
@@ -67,16 +83,18 @@ def with_score_range(df: DataFrame, cuts, score: str = "score", out: str = "_ran
 
 
 def cumulative_label_counts(scored: DataFrame, by, score: str = "score", label: str = "label",
-                            n_ranges: int = DEFAULT_RANGES, cuts=None) -> DataFrame:
+                            n_ranges: int = None, cuts=None, every_row: bool = False) -> DataFrame:
     """One row per (group, distinct score) with exact running counts.
 
     Columns: by..., score, pos, neg, pos_le and neg_le (counts at or below the
     score), n_pos and n_neg (group totals), prev_pos and prev_neg (counts at the
-    next lower distinct score; NULL for the lowest)."""
+    next lower distinct score; NULL for the lowest). ``every_row``
+    is as in :func:`label_counts_by_score`."""
     by = list(by)
     if cuts is None:
         cuts = score_cuts(scored, score, n_ranges)
-    counts = with_score_range(label_counts_by_score(scored, by, score, label), cuts, score)
+    counts = label_counts_by_score(scored, by, score, label, every_row)
+    counts = with_score_range(counts, cuts, score)
 
     totals = counts.groupBy(*by, "_range").agg(
         F.sum("pos").alias("_r_pos"),
@@ -122,19 +140,38 @@ def cumulative_label_counts(scored: DataFrame, by, score: str = "score", label:
     )
 
 
+def group_cuts(scored: DataFrame, by, score: str = "score", n_ranges: int = 1000) -> DataFrame:
+    """(by..., _cuts): each group's own distinct cut points, in blocks of 32, at approximate quantiles.
+
+    Up to a thousand groups the cuts are marked for broadcast, at 8 bytes a cut; beyond that
+    the join of the caller is planned by size."""
+    number = F.nanvl(score, F.lit(None).cast("double"))
+    quantiles = F.percentile_approx(number, [i / n_ranges for i in range(n_ranges + 1)], 10 * n_ranges)
+    cuts = scored.groupBy(*by).agg(F.array_sort(F.array_distinct(quantiles)).alias("_all")).select(
+        *by, F.transform(F.sequence(F.lit(0), F.greatest(F.size("_all") - 1, F.lit(0)), F.lit(32)),
+                         lambda i: F.slice("_all", i + 1, 32)).alias("_cuts"))
+    few = cuts.limit(MOST_BROADCAST_GROUPS + 1).collect()
+    if len(few) > MOST_BROADCAST_GROUPS:
+        return cuts
+    return F.broadcast(scored.sparkSession.createDataFrame(few, cuts.schema))
+
+
 def range_totals(scored: DataFrame, by, score: str = "score", label: str = "label",
-                 n_ranges: int = 1000, cuts=None) -> DataFrame:
+                 n_ranges: int = 1000) -> DataFrame:
     """Label counts per (group, score range) with the counts of all lower ranges.
 
-    This is a ROC curve reduced to at most ``n_ranges`` points per group, built
-    from one aggregation and a window over the small range table."""
+    Ranges follow each group's own scores, so a small group beside a large one is cut as
+    finely. A score that is itself a cut has a range of its own: heavy ties stay apart from
+    their neighbours. Every group has a row, with zero counts if no row is usable."""
     by = list(by)
-    if cuts is None:
-        cuts = score_cuts(scored, score, n_ranges)
-    lab = F.col(label)
-    ranged = with_score_range(scored.where(F.col(score).isNotNull() & lab.isin(0, 1)), cuts, score)
-    totals = ranged.groupBy(*by, "_range").agg(
-        F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg")
+    lab, value = F.col(label), F.col(score)
+    usable = value.isNotNull() & lab.isin(0, 1)
+    ranged = join_null_safe(scored, group_cuts(scored.where(usable), by, score, n_ranges), by, "left")
+    block = F.greatest(F.size(F.filter("_cuts", lambda c: c[0] <= value)), F.lit(1))
+    inside = F.element_at("_cuts", block)
+    place = block * 64 + F.size(F.filter(inside, lambda c: c < value)) + F.size(F.filter(inside, lambda c: c <= value))
+    totals = ranged.withColumn("_range", F.when(usable, place)).groupBy(*by, "_range").agg(
+        F.count_if(usable & (lab == 1)).alias("pos"), F.count_if(usable & (lab == 0)).alias("neg")
     )
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return totals.select(

@@ -56,7 +56,7 @@ def class_distribution_by_split(split_df: DataFrame, label=LABEL) -> DataFrame:
 
 
 def stratified_split(df: DataFrame, label=LABEL, train: float = 0.8, seed: int = 42, keys=TRIP_KEY,
-                     n_ranges_hex: int = 3) -> DataFrame:
+                     n_ranges_hex: int = 3, block: int = 10_000) -> DataFrame:
     """Add ``split`` so that each class sends exactly floor(train * n_class) rows to training.
 
     Rows of a class are ordered by the hex digest of '<seed>:<key>', then by the
@@ -67,19 +67,17 @@ def stratified_split(df: DataFrame, label=LABEL, train: float = 0.8, seed: int =
     2. groups fall into 16^n_ranges_hex ranges by the leading digest digits
        (uniform, because the digest is), range totals give each range's offset,
        and a window inside each (class, range) ranks groups;
-    3. a group lies wholly before the class cut (train), wholly after (test),
-       or straddles it. At most one group per class straddles; its copies are
-       identical, so any `k` of them may go to training. They are numbered per
-       task (bounded by the task's input), and task offsets make the numbering
-       global, so the hot group never lands in one task.
+    3. the first k copies of a group go to training, as far as the class cut reaches. Copies
+       are identical, so rows are made from the groups again, not joined back: a group of
+       more than ``block`` copies as blocks that are dealt out over the cluster first.
+
+    Grouping makes -0.0 of a floating-point column 0.0.
     """
     others = [c for c in df.columns if c != label]
     ordered = [F.col(c) for c in others]
     digest = key_digest(seed, keys)
-    base = df.withColumn("_digest", digest)
-
     group_cols = [label, "_digest", *others]
-    groups = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m"))
+    groups = df.withColumn("_digest", digest).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m"))
     groups = groups.withColumn("_range", F.substring("_digest", 1, n_ranges_hex))
 
     totals = groups.groupBy(label, "_range").agg(F.sum("_m").alias("_r_rows"))
@@ -94,7 +92,7 @@ def stratified_split(df: DataFrame, label=LABEL, train: float = 0.8, seed: int =
         Window.unboundedPreceding, -1
     )
     ranked = groups.withColumn("_before_in_range", F.coalesce(F.sum("_m").over(w_range), F.lit(0)))
-    ranked = ranked.join(offsets, [label, "_range"])
+    ranked = join_null_safe(ranked, offsets, [label, "_range"])
     ranked = ranked.select(
         *group_cols,
         "_m",
@@ -104,36 +102,13 @@ def stratified_split(df: DataFrame, label=LABEL, train: float = 0.8, seed: int =
     # Number of copies of each group that go to training.
     ranked = ranked.withColumn(
         "_k", F.greatest(F.lit(0), F.least(F.col("_m"), F.col("_cut") - F.col("_before")))
-    ).select(*group_cols, "_m", "_k")
+    ).withColumn("_first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m") - 1, F.lit(block).cast("bigint"))))
 
-    rows = join_null_safe(base, ranked, group_cols)  # AQE splits skewed join keys
-    settled = rows.where((F.col("_k") == 0) | (F.col("_k") == F.col("_m"))).withColumn(
-        "split", F.when(F.col("_k") == F.col("_m"), "train").otherwise("test")
-    )
-    straddling = _number_copies(rows.where((F.col("_k") > 0) & (F.col("_k") < F.col("_m"))), group_cols)
-    straddling = straddling.withColumn(
-        "split", F.when(F.col("_copy") < F.col("_k"), "train").otherwise("test")
-    )
-    out_cols = [*df.columns, "split"]
-    return settled.select(*out_cols).unionByName(straddling.select(*out_cols))
-
-
-def _number_copies(rows: DataFrame, group_cols) -> DataFrame:
-    """Give the copies of each group numbers 0..m-1 without gathering a group in one task.
-
-    Copies are numbered inside each task; per-(group, task) counts, a small
-    table, give each task's offset within the group."""
-    tagged = rows.withColumn("_task", F.spark_partition_id())
-    per_task = tagged.groupBy(*group_cols, "_task").agg(F.count(F.lit(1)).alias("_t_rows"))
-    w = Window.partitionBy(*group_cols).orderBy("_task")
-    per_task = per_task.withColumn(
-        "_t_off", F.coalesce(F.sum("_t_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_t_rows")
-    w_in_task = Window.partitionBy(*group_cols, "_task").orderBy(F.lit(0))
-    numbered = tagged.withColumn("_in_task", F.row_number().over(w_in_task) - 1)
-    return join_null_safe(numbered, per_task, [*group_cols, "_task"]).withColumn(
-        "_copy", F.col("_t_off") + F.col("_in_task")
-    )
+    large = ranked.where(F.col("_m") > block).repartition("_digest", "_first")
+    blocks = ranked.where(F.col("_m") <= block).unionByName(large)
+    last = F.least(F.col("_first") + block, F.col("_m")) - 1
+    copies = blocks.withColumn("_copy", F.explode(F.sequence(F.col("_first"), last)))
+    return copies.select(*df.columns, F.when(F.col("_copy") < F.col("_k"), "train").otherwise("test").alias("split"))
 
 
 def split_leakage(split_df: DataFrame, keys=TRIP_KEY) -> DataFrame:

@@ -11,7 +11,7 @@ Steps, each a distributed Spark job:
 4. score the shared test rows with every model and evaluate all models in
    one grouped job: exact AUC, accuracy, thinned ROC points;
 5. join the fit times, pick the best model per criterion, and write the
-   comparison and ROC points as CSV folders with a header.
+   comparison, the winners and ROC points as CSV folders with a header.
 """
 
 import os
@@ -135,6 +135,7 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
 
     best = best_models(results, group=())
     write_results_csv(results, os.path.join(out_dir, "results_csv"), mode=mode)
+    write_csv(best, os.path.join(out_dir, "best_models_csv"), single_file=True, mode=mode)
     write_csv(roc, os.path.join(out_dir, "roc_csv"), mode=mode)
 
     cleaning = cleaning_report(trips)

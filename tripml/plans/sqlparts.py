@@ -50,12 +50,13 @@ CURVE_SCORE = f"CASE WHEN probability IS NOT NULL THEN {PROB} ELSE {MARGIN} END"
 
 
 def exact_auc(scored: str, by: str) -> str:
-    """Exact AUC per group of ``scored`` (columns: by, label, score), ties half."""
+    """Exact AUC per group of ``scored`` (columns: by, label, score), ties half; NULL without both classes."""
     return f"""
 WITH s AS ({scored}),
-g AS (SELECT {by}, score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
-             sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
-      FROM s WHERE label IN (0, 1) AND score IS NOT NULL GROUP BY {by}, score),
+k AS (SELECT {by}, label, CASE WHEN label IN (0, 1) THEN score END AS score FROM s),
+g AS (SELECT {by}, score, sum(CASE WHEN label = 1 AND score IS NOT NULL THEN 1 ELSE 0 END) AS pos,
+             sum(CASE WHEN label = 0 AND score IS NOT NULL THEN 1 ELSE 0 END) AS neg
+      FROM k GROUP BY {by}, score),
 u AS (SELECT *, sum(neg) OVER (PARTITION BY {by} ORDER BY score) AS neg_le FROM g)
 SELECT {by}, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN
