@@ -119,7 +119,7 @@ def odd_dir(tmp_path_factory):
 
 def _pairs():
     out = []
-    for m in ["trips", "splits", "evaluation", "feed", "streams"]:
+    for m in ["trips", "splits", "evaluation", "feed", "streams", "fleet"]:
         mod = importlib.import_module(f"tripml.plans.{m}")
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_") and callable(getattr(mod, attr[:-4].lower(), None)):

@@ -17,7 +17,7 @@ def physical(df):
 
 
 def test_validity_filter_reaches_the_scan(spark, sf001):
-    plan = physical(trips.prepare_trips(spark, sf001))
+    plan = physical(trips.prepared_trips(spark, sf001))
     for pushed in ["GreaterThan(trip_distance,0.0)", "LessThan(trip_distance,100.0)",
                    "GreaterThan(fare_amount,0.0)", "LessThan(fare_amount,200.0)", "IsNotNull(pickup_datetime)"]:
         assert pushed in plan
@@ -33,7 +33,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [
-    trips.prepare_trips, trips.exact_duplicate_trips, splits.stratified_split, evaluation.auc_roc,
+    trips.prepared_trips, trips.exact_duplicate_trips, splits.stratified_split, evaluation.auc_roc,
     evaluation.roc_curve_thinned, evaluation.precision_recall_curve, evaluation.compare_models,
     feed.parse_trip_feed_lines, feed.malformed_line_report, feed.feed_source_health,
 ])

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import norm_rows
 
-MODULES = ["trips", "splits", "evaluation", "feed", "streams"]
+MODULES = ["trips", "splits", "evaluation", "feed", "streams", "fleet"]
 
 
 def _pairs():

@@ -6,14 +6,14 @@ table so that iterative solvers do not rescan the raw source on every pass.
 Scoring is a lazy ``transform``; evaluation stays in DataFrames.
 """
 
-import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripml.functions.scores import class_one
@@ -40,48 +40,11 @@ def make_learner(learner: str, features_col: str = "features", label_col: str =
 
 
 def spread_for_fitting(df: DataFrame) -> DataFrame:
-    """A shared training table should span the cluster: an input with fewer
-    partitions than cores (say a small file read as one split) is spread
-    round-robin to the default parallelism, without counting it first.
-    Inputs with enough partitions keep their own layout; each fit then lays
-    the rows out for its learner (:func:`layout_for_fit`)."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-# Training rows per partition for a fit on a small input. Linear solvers do
-# little work per row in each pass, so extra tasks only add latency to their
-# many passes; tree learners do more work per row and pass.
-LINEAR_ROWS_PER_PARTITION = 200_000
-TREE_ROWS_PER_PARTITION = 25_000
-
-
-def _rows_per_partition(estimator: Estimator) -> int:
-    if isinstance(estimator, (LogisticRegression, LinearSVC)):
-        return LINEAR_ROWS_PER_PARTITION
-    return TREE_ROWS_PER_PARTITION
-
-
-def layout_for_fit(df: DataFrame, estimator: Estimator, n_rows: int = None) -> DataFrame:
-    """The training rows laid out for one estimator's passes.
-
-    Inputs with more partitions than the cluster has cores keep their layout.
-    Smaller inputs get about one partition per 200k rows for linear solvers and
-    per 25k rows for trees, reached with a narrow coalesce when that means
-    fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    have = df.rdd.getNumPartitions()
-    if have > target:
-        return df
-    n_rows = df.count() if n_rows is None else n_rows
-    want = min(target, max(1, math.ceil(n_rows / _rows_per_partition(estimator))))
-    if want < have:
-        return df.coalesce(want)
-    if want > have:
-        return df.repartition(want)
-    return df
+    """Training rows in as many partitions as ``spark.sql.shuffle.partitions`` says.
+
+    A fit passes over its rows many times, so the caller sizes that setting to the cluster. The
+    layout depends on nothing else: neither the number of rows nor that of cores changes a model."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def training_table(prepared: DataFrame, features=FEATURES) -> DataFrame:
@@ -89,25 +52,27 @@ def training_table(prepared: DataFrame, features=FEATURES) -> DataFrame:
     return assemble_features(prepared, features)
 
 
-def check_two_classes(train: DataFrame, label: str = LABEL) -> int:
+def check_two_classes(train: DataFrame, label: str = LABEL) -> None:
     """Fail clearly before fitting when the training rows hold fewer than two
-    classes; return the number of training rows.
-
-    The check is one aggregation returning three numbers."""
-    row = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"),
-                    F.count(F.lit(1)).alias("rows")).first()
+    classes. The check is one aggregation returning two numbers."""
+    row = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
     if not row["p"] or not row["n"]:
         raise ValueError(
             f"training rows need both classes; found {row['p']} positive and {row['n']} negative"
         )
-    return row["rows"]
+
+
+def fitting_rows(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Only what a fit reads, the features vector and the label, spread over the cluster and cached."""
+    rows = training_table(train, features).select("features", label)
+    return spread_for_fitting(rows).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit(learner: str, train: DataFrame, features=FEATURES, **params) -> Model:
     """Fit one learner on prepared training rows (features assembled here)."""
     estimator = make_learner(learner, **params)
-    n_rows = check_two_classes(train)
-    table = layout_for_fit(training_table(train, features), estimator, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    check_two_classes(train)
+    table = fitting_rows(train, features)
     try:
         return estimator.fit(table)
     finally:
@@ -126,6 +91,15 @@ def fit_gradient_boosting(train: DataFrame, max_iter: int = 20, seed: int = 42,
     return fit("gradient_boosted_trees", train, maxIter=max_iter, seed=seed, **params)
 
 
+def saved_model(spark: SparkSession, path: str, kind: type, fit_model: Callable[[], Model]) -> Model:
+    """The model stored at ``path``, fitted and saved there first if there is none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "metadata/_SUCCESS")
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        fit_model().save(path)
+    return kind.load(path)
+
+
 def predict(model: Model, df: DataFrame, features=FEATURES) -> DataFrame:
     """Score rows: adds rawPrediction, prediction and, where the model has one, probability."""
     if "features" not in df.columns:
@@ -144,8 +118,6 @@ def with_scores(predictions: DataFrame) -> DataFrame:
 def coefficients(model: Model, features=FEATURES, spark=None) -> DataFrame:
     """(term, coefficient) of a linear model: intercept then one row per feature,
     on the original feature scales."""
-    from pyspark.sql import SparkSession
-
     spark = spark or SparkSession.getActiveSession()
     rows = [("intercept", float(model.intercept))]
     rows += [(f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
@@ -155,8 +127,6 @@ def coefficients(model: Model, features=FEATURES, spark=None) -> DataFrame:
 def feature_importances(model: Model, features=FEATURES, spark=None) -> DataFrame:
     """(feature, importance): each feature's share of the total impurity
     reduction over all splits of all trees."""
-    from pyspark.sql import SparkSession
-
     spark = spark or SparkSession.getActiveSession()
     values = model.featureImportances.toArray()
     return spark.createDataFrame(
@@ -190,8 +160,8 @@ def train_and_evaluate(name: str, estimator: Estimator, train: DataFrame, test:
 
     ``metrics`` is a one-row DataFrame (model, n_train, n_test, auc, accuracy,
     training_time); it stays lazy until the caller acts on it."""
-    n_rows = check_two_classes(train, label)
-    train_a = layout_for_fit(training_table(train, features), estimator, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    check_two_classes(train, label)
+    train_a = fitting_rows(train, features, label)
     try:
         model, seconds = timed_fit(estimator, train_a)
     finally:

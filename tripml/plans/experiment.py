@@ -15,11 +15,9 @@ Steps, each a distributed Spark job:
 """
 
 import os
-import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +27,9 @@ from tripml.operators.compare import best_models
 from tripml.operators.metrics import accuracy, auc_roc, roc_curve
 from tripml.operators.models import (
     check_two_classes,
-    layout_for_fit,
+    fitting_rows,
     make_learner,
-    spread_for_fitting,
+    timed_fit,
     training_table,
 )
 from tripml.operators.prepare import prepare_trips
@@ -66,11 +64,8 @@ class Experiment:
 
 
 def write_feature_table(prepared: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the feature table once and read it back persisted.
-
-    Too few input partitions would make every fit single-threaded; a round-robin
-    repartition is added only then, so a large input keeps its own layout."""
-    spread_for_fitting(prepared).write.mode(mode).parquet(path)
+    """Write the feature table once and read it back persisted."""
+    prepared.write.mode(mode).parquet(path)
     spark = prepared.sparkSession
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -87,14 +82,15 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
 
     train_rows = table.where(F.col("split") == "train")
     test_rows = table.where(F.col("split") == "test")
-    n_train = check_two_classes(train_rows, label)
-    train_a = training_table(train_rows, features).persist(StorageLevel.MEMORY_AND_DISK)
+    check_two_classes(train_rows, label)
+    train_a = fitting_rows(train_rows, features, label)
+    train_a.count()  # fills the cache, so that no fit is timed with the reading of its rows
     test_a = training_table(test_rows, features)
 
     models, timings, scored_parts = {}, {}, []
     try:
         for position, (name, estimator) in enumerate(estimators, start=1):
-            model, seconds = _timed_fit(estimator, layout_for_fit(train_a, estimator, n_train))
+            model, seconds = timed_fit(estimator, train_a)
             models[name], timings[name] = model, seconds
             preds = model.transform(test_a)
             margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)
@@ -154,9 +150,3 @@ def run_experiment(trips: DataFrame, out_dir: str, estimators=None, train: float
         models=models,
         timings=timings,
     )
-
-
-def _timed_fit(estimator: Estimator, train_a: DataFrame):
-    start = time.perf_counter()
-    model = estimator.fit(train_a)
-    return model, time.perf_counter() - start

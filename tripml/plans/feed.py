@@ -69,12 +69,15 @@ def ingest_trip_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists
         checked.unpersist()
     spark = lines.sparkSession
     counts = spark.createDataFrame([row.asDict()], "n_input bigint, n_blank bigint, n_accepted bigint, n_quarantined bigint")
+    counts.write.mode(mode).parquet(os.path.join(out_dir, "counts"))
     return IngestResult(trips_path, quarantine_path, counts)
 
 
-def trip_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch ingest into a fresh folder and return the written trips table."""
-    result = ingest_trip_lines(feed_lines(spark, tables_dir), new_run_dir(spark, "trip_csv_ingest"))
+def trip_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    mode: str = "errorifexists") -> DataFrame:
+    """Run the batch ingest into ``out_dir`` (by default a new run folder) and return the written trips
+    table; the quarantine and the counts lie beside it."""
+    result = ingest_trip_lines(feed_lines(spark, tables_dir), out_dir or new_run_dir(spark, "trip_csv_ingest"), mode)
     return spark.read.parquet(result.trips_path)
 
 

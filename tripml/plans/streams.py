@@ -2,11 +2,16 @@
 
 Each job reads its source table as a stream, runs (or resumes) the streams
 until all available input is processed, and returns the table the streams
-wrote. Run folders and checkpoints live under the session's checkpoint folder.
+wrote. Tables and checkpoints live under ``base``: a later call with the same folder
+resumes there. By default each call starts anew in a run folder of its own.
 """
 
+import os
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tripml.operators.models import saved_model
 from tripml.plans.feed import FEED_FIELDS_QUERY, KEPT_DELIVERIES_QUERY, PARSE_TRIP_FEED_LINES_SQL, TYPED_FIELDS
 from tripml.plans.sqlparts import PICKUP_TIME, VALID
 from tripml.plans.training import fitted_logistic_regression
@@ -25,9 +30,9 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_table(spark, tables_dir, "trip_feed", FEED_SCHEMA)
 
 
-def trip_feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_feed_stream_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Kept, well-formed feed lines as typed trips, written by the ingest stream."""
-    base = new_run_dir(spark, "trip_feed_stream_ingest")
+    base = base or new_run_dir(spark, "trip_feed_stream_ingest")
     trips_path, _ = ingest_stream(_feed(spark, tables_dir), base)
     return read_ingested(spark, trips_path)
 
@@ -40,9 +45,9 @@ WHERE msg_id IN ({KEPT_DELIVERIES_QUERY})
 TRIP_FEED_STREAM_INGEST_SQL = _KEPT_TRIPS
 
 
-def stream_cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_cleaning_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Running cleaning counts over every parsed feed line."""
-    base = new_run_dir(spark, "stream_cleaning_counts")
+    base = base or new_run_dir(spark, "stream_cleaning_counts")
     return aggregates.stream_cleaning_counts(spark, _feed(spark, tables_dir), base)
 
 
@@ -53,9 +58,9 @@ SELECT count(*) AS n_input, count(*) FILTER (WHERE {VALID}) AS n_clean,
 """
 
 
-def stream_high_fare_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_high_fare_windows(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Trips and high-fare trips per pickup hour from the ingested feed."""
-    base = new_run_dir(spark, "stream_high_fare_windows")
+    base = base or new_run_dir(spark, "stream_high_fare_windows")
     trips_path, _ = ingest_stream(_feed(spark, tables_dir), base)
     return aggregates.stream_high_fare_windows(spark, trips_path, base)
 
@@ -70,9 +75,9 @@ GROUP BY 1, 2
 """
 
 
-def stream_accuracy_by_pickup_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_accuracy_by_pickup_day(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Running accuracy per run and pickup day over streamed predictions."""
-    base = new_run_dir(spark, "stream_accuracy_by_pickup_day")
+    base = base or new_run_dir(spark, "stream_accuracy_by_pickup_day")
     preds = stream_table(spark, tables_dir, "model_predictions", PREDICTIONS_DDL)
     return aggregates.stream_accuracy_by_pickup_day(spark, preds, base)
 
@@ -85,9 +90,10 @@ FROM model_predictions GROUP BY 1, 2
 """
 
 
-def live_fare_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed trips scored live by the logistic regression fitted once on the trips table."""
-    model = fitted_logistic_regression(spark, tables_dir)
-    base = new_run_dir(spark, "live_fare_scoring_stream")
+def live_fare_scoring_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Feed trips scored live by the logistic regression fitted once on the trips table and kept under ``base``."""
+    base = base or new_run_dir(spark, "live_fare_scoring_stream")
+    model = saved_model(spark, os.path.join(base, "model"), LogisticRegressionModel,
+                        lambda: fitted_logistic_regression(spark, tables_dir))
     trips_path, _ = ingest_stream(_feed(spark, tables_dir), base)
     return scoring.stream_scores(spark, trips_path, model, base)

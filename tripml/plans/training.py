@@ -36,7 +36,7 @@ def train_test(spark: SparkSession, tables_dir: str):
     fits, the class check and the evaluation read the narrow feature table
     instead of re-parsing raw trips, and lost executors recompute nothing."""
     checkpoint_dir(spark)
-    rows = models.spread_for_fitting(split_trips(spark, tables_dir)).checkpoint(eager=True)
+    rows = split_trips(spark, tables_dir).checkpoint(eager=True)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -83,9 +83,13 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, learner: str = "log
     return run.metrics
 
 
-def fare_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job: three classifiers trained on one split and compared."""
-    exp = run_experiment(read_trips(spark, tables_dir), new_run_dir(spark, "fare_classifier_comparison"))
+def fare_classifier_comparison(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               mode: str = "errorifexists") -> DataFrame:
+    """The whole job: three classifiers trained on one split and compared.
+
+    Results, winners per criterion and ROC points are CSV folders in ``out_dir`` (by default a new run folder)."""
+    out_dir = out_dir or new_run_dir(spark, "fare_classifier_comparison")
+    exp = run_experiment(read_trips(spark, tables_dir), out_dir, mode=mode)
     exp.unpersist()  # the results are already written; release the cached feature table
     return exp.results
 
@@ -111,7 +115,7 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, n_folds: int = 3,
     def fit_fold(task):
         learner, f = task
         estimator = models.make_learner(learner)
-        model = estimator.fit(models.layout_for_fit(folded.where(F.col("fold") != f), estimator))
+        model = estimator.fit(folded.where(F.col("fold") != f))
         preds = model.transform(folded.where(F.col("fold") == f))
         margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)
         return preds.select(F.lit(learner).alias("learner"), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),

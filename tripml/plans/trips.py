@@ -5,12 +5,15 @@ returns a lazy DataFrame. The ``*_SQL`` constants beside them state the same
 results in DuckDB SQL over a ``taxi_trips`` view, as reference queries for tests.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripml.operators import cleaning, duplicates, prepare, profile
 from tripml.plans.sqlparts import PICKUP_TIME, PREPARED, VALID
 from tripml.schema import PREPARED_COLUMNS, TRIP_COLUMNS
 from tripml.sources.tables import read_trips
+from tripml.storage import new_run_dir
 
 _COLS = ", ".join(TRIP_COLUMNS)
 
@@ -64,9 +67,13 @@ FROM (SELECT *, {PICKUP_TIME} AS pt FROM taxi_trips)
 """
 
 
-def prepare_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table: trip key, four features and the high-fare label."""
-    return prepared_trips(spark, tables_dir)
+def prepare_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feature table: trip key, four features and the high-fare label.
+
+    It is written once, as ``features`` in ``out_dir`` (by default a new run folder), for all later steps."""
+    path = os.path.join(out_dir or new_run_dir(spark, "prepare_trips"), "features")
+    prepared_trips(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 PREPARE_TRIPS_SQL = f"SELECT {', '.join(PREPARED_COLUMNS)} FROM ({PREPARED})"
@@ -185,9 +192,15 @@ FROM r GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
 
 
-def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw trips that cannot enter the feature table, with the first failed check."""
-    return cleaning.quarantine_invalid_trips(read_trips(spark, tables_dir))
+def quarantine_invalid_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw trips that cannot enter the feature table, with the first failed check.
+
+    They are written as ``quarantine`` beside the ``features`` of the valid ones."""
+    out_dir = out_dir or new_run_dir(spark, "quarantine_invalid_trips")
+    prepare_trips(spark, tables_dir, out_dir)
+    path = os.path.join(out_dir, "quarantine")
+    cleaning.quarantine_invalid_trips(read_trips(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _REASON = f"""
