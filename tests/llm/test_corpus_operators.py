@@ -146,6 +146,19 @@ def test_page_text_without_its_surroundings():
     assert html_text.main_text("") == html_text.main_text("<nav>a</nav>") == ""
 
 
+LINE = "A long line, with commas, that says a good deal about nothing in particular, and then goes on for a while."
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="post category-search"><p>{0}</p><h2 id="search-trees">Trees</h2><section id="discussion"><p>So.</p></section></article>',
+    '<div><div class="elementor-widget"><p>{0}</p></div><div class="elementor-widget"><h2>Trees</h2><p>So.</p></div></div>',
+    '<form id="aspnetForm"><div class="menu"><a href="/">Home</a></div><div><p>{0}</p><h2>Trees</h2><p>So.</p></div></form>',
+    '<div class="sidebar"><p>{0}</p><h2>Trees</h2><p>So.</p></div><div class="comments"><p>No, no, and no.</p></div>',
+])
+def test_names_and_forms_do_not_remove_an_article(page):
+    assert html_text.main_text(f"<body>{page.format(LINE)}</body>") == f"{LINE}\nTrees\nSo."
+
+
 def test_vectors_by_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(20, 16))

@@ -1,9 +1,10 @@
 """Main text of web pages by scoring the element tree.
 
 Every block of text passes points for its length and commas to the elements around it,
-discounted by the share of it that is link text. Elements that by tag, role or name are not
-part of an article pass nothing and are left out. The container with the most points is kept,
-with the siblings that score well beside it; an article element around it is kept whole.
+discounted by the share of it that is link text. Elements that by tag or role are not part of
+an article pass nothing and are left out. A class or id is weaker evidence, as it may name the
+topic of a section: see :func:`left_out`. The container with the most points is kept; an
+article or main element around it is kept whole, and so is a parent with little link text.
 """
 
 import re
@@ -21,16 +22,25 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr img br".split())
 #: Elements that never hold article text.
 DROPPED_TAGS = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio "
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas audio "
     "video dialog menu title".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
-#: Words in a class or id that say the same.
+#: Words in a class or id that suggest the same.
 DROPPED_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies "
     "consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login nav navbar "
     "navigation menu breadcrumb breadcrumbs pagination pager sidebar rail footer header masthead topbar toolbar search "
     "share sharing social related recommended comment comments disqus respond replies reply responses discussion widget "
     "skip".split())
+#: Those of them that also name what an article is about or a part of it.
+TOPICS = frozenset(
+    "alert consent discussion notice notification promotion reply response responses search subscription widget".split())
+#: Those that mark what readers wrote, which is often longer than the article.
+READERS = frozenset("comment comments disqus respond replies".split())
+#: Words that add only place or shape to a name.
+SHAPES = frozenset(
+    "area bar block bottom box button buttons container content form group icons inner item items left links list main "
+    "outer page panel posts primary right secondary section site slot top unit wrap wrapper".split())
 GOOD_NAMES = frozenset("article body content entry main post story text".split())
 #: Before such a word, a name tells what the page has, not what the element is.
 ABOUT_LAYOUT = frozenset("has with no without".split())
@@ -42,12 +52,22 @@ PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "td"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 
-def names_of(attributes: dict[str, str]) -> set[str]:
-    found = set()
-    for name in (attributes.get("class") or "").split() + (attributes.get("id") or "").split():
+def names_of(tag: str, attributes: dict[str, str]) -> tuple[set[str], set[str]]:
+    """The words in an element's class and id, and those that by themselves say it is no article.
+
+    In ``search-trees`` or ``category-search`` another word gives the topic, and the id of a
+    section is the anchor of its heading; neither says what the element is for."""
+    found, sure = set(), set()
+    classes, anchors = (attributes.get("class") or "").split(), (attributes.get("id") or "").split()
+    section = tag == "section" or "section" in classes
+    for i, name in enumerate(classes + anchors):
         parts = [p.lower() for p in NAME_PARTS.findall(name)]
-        found |= {p for before, p in zip(["", *parts], parts, strict=False) if before not in ABOUT_LAYOUT}
-    return found
+        words = {p for before, p in zip(["", *parts], parts, strict=False) if before not in ABOUT_LAYOUT}
+        found |= words
+        if all(p in DROPPED_NAMES or p in SHAPES or p in GOOD_NAMES or p.isdigit() for p in parts):
+            clear = words & DROPPED_NAMES - TOPICS
+            sure |= clear & READERS if section and i >= len(classes) else clear
+    return found, sure
 
 
 class PageTree(HTMLParser):
@@ -55,7 +75,7 @@ class PageTree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.names, self.hidden = ["html"], [-1], [set()], [False]
+        self.tags, self.parents, self.names, self.sure, self.hidden = ["html"], [-1], [set()], [set()], [False]
         self.open, self.count = [0], {}
         self.pieces: list[tuple[int, str]] = []
         self.blocks: list[list[tuple[int, str]]] = []
@@ -90,7 +110,9 @@ class PageTree(HTMLParser):
         style = (attributes.get("style") or "").replace(" ", "").lower()
         self.parents.append(self.open[-1])
         self.tags.append(tag)
-        self.names.append(names_of(attributes))
+        names, sure = names_of(tag, attributes)
+        self.names.append(names)
+        self.sure.append(sure)
         self.hidden.append("hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
                            or (attributes.get("role") or "").lower() in DROPPED_ROLES)
         self.open.append(len(self.tags) - 1)
@@ -108,26 +130,47 @@ class PageTree(HTMLParser):
         self.pieces.append((self.open[-1], data))
 
 
-def left_out(page: PageTree) -> list[bool]:
-    """For each element whether it or one around it is no part of an article."""
+def left_out(page: PageTree, in_link: list[bool], by_name: bool) -> list[bool]:
+    """For each element whether it or one around it is no part of an article.
+
+    Names and the form tag never remove an article or main element, what holds one, or a
+    heading. Nor do they remove half or more of the text outside links in the article or main
+    element around them, or in a page without one, unless readers wrote it. A name that may be a topic removes only what is mostly links. Without ``by_name``,
+    names and forms remove nothing."""
     n = len(page.tags)
-    named = [bool(page.names[i] & DROPPED_NAMES) for i in range(n)]
-    holds_article, in_article = [False] * n, [False] * n
-    for i in range(n):
-        if page.tags[i] in ("article", "main") and not named[i]:
-            up = page.parents[i]
-            while up >= 0 and not holds_article[up]:
-                holds_article[up] = True
-                up = page.parents[up]
-    out = [False] * n
+    holds_article, in_article, around, out = [False] * n, [False] * n, [0] * n, [False] * n
     for i in range(1, n):
         up, tag = page.parents[i], page.tags[i]
-        in_article[i] = in_article[up] or tag == "article"
-        by_name = named[i] and not holds_article[i] and tag not in ("html", "body", "main")
-        if in_article[i] and page.names[i] & DROPPED_NAMES == {"header"}:
-            by_name = False  # the head of the article itself
-        out[i] = (out[up] or page.hidden[i] or by_name or (tag in DROPPED_TAGS and not (tag == "form" and holds_article[i]))
-                  or (tag == "header" and not in_article[i] and not holds_article[i]))
+        article = tag in ("article", "main") and not (by_name and page.sure[i] & READERS)
+        in_article[i] = in_article[up] or article
+        around[i] = i if article else around[up]
+        while article and i >= 0 and not holds_article[i]:
+            holds_article[i] = True
+            i = page.parents[i]
+    for i in range(1, n):
+        out[i] = (out[page.parents[i]] or page.hidden[i] or page.tags[i] in DROPPED_TAGS
+                  or page.tags[i] == "header" and not in_article[i] and not holds_article[i])
+    if not by_name:
+        return out
+
+    plain, linked = [0] * n, [0] * n
+    for pieces in page.blocks:
+        for node, text in pieces:
+            if not out[node]:
+                (linked if in_link[node] else plain)[node] += len(text.strip())
+    for i in range(n - 1, 0, -1):  # children come after their parents
+        plain[page.parents[i]] += plain[i]
+        linked[page.parents[i]] += linked[i]
+    for i in range(1, n):
+        sure, tag = page.sure[i], page.tags[i]
+        if in_article[i]:
+            sure = sure - {"header"}  # the head of the article itself
+        if out[page.parents[i]]:
+            out[i] = True
+        elif not (holds_article[i] or tag in HEADINGS or tag in ("html", "body")):
+            small = 2 * plain[i] < plain[around[i]] or not plain[i] or holds_article[0] and not in_article[i]
+            out[i] = (out[i] or bool(sure & READERS) or small and (
+                bool(sure) or tag == "form" or bool(page.names[i] & DROPPED_NAMES) and linked[i] > plain[i]))
     return out
 
 
@@ -137,12 +180,16 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    out = left_out(page)
-    n = len(page.tags)
-    in_link = [False] * n
-    for i in range(1, n):
+    in_link = [False] * len(page.tags)
+    for i in range(1, len(page.tags)):
         in_link[i] = page.tags[i] == "a" or in_link[page.parents[i]]
+    return (best_text(page, in_link, left_out(page, in_link, by_name=True))
+            or best_text(page, in_link, left_out(page, in_link, by_name=False)))
+
 
+def best_text(page: PageTree, in_link: list[bool], out: list[bool]) -> str:
+    """The blocks of the best container and what belongs to it, without the elements in ``out``."""
+    n = len(page.tags)
     blocks = []  # (element that holds the block, text)
     points, chars, link_chars = [0.0] * n, [0] * n, [0] * n
     for pieces in page.blocks:
