@@ -159,6 +159,12 @@ def test_names_and_forms_do_not_remove_an_article(page):
     assert html_text.main_text(f"<body>{page.format(LINE)}</body>") == f"{LINE}\nTrees\nSo."
 
 
+def test_short_sections_stay_beside_long_ones():
+    long, short = f"<section>{f'<p>{LINE}</p>' * 10}</section>", "<section><p>So.</p></section>"
+    for page in (f"<main>{long}{short}</main>", f"<main><div>{long}</div>{short}</main>", f"<div>{long}{short}</div>"):
+        assert html_text.main_text(page) == f"{LINE}\n" * 10 + "So."
+
+
 def test_vectors_by_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(20, 16))

@@ -223,18 +223,20 @@ def best_text(page: PageTree, in_link: list[bool], out: list[bool]) -> str:
 
     best = max(range(n), key=score)
     keep = {best}
-    at = best
-    while at >= 0 and page.tags[at] != "article":
-        at = page.parents[at]
-    if at >= 0:
-        keep = {at}
+    around = [best]
+    while around[-1] > 0:
+        around.append(page.parents[around[-1]])
+    whole = [i for tag in ("article", "main") for i in around if page.tags[i] == tag]
+    up = page.parents[best]
+    if whole:
+        keep = {whole[0]}
     elif best and page.tags[best] != "body":
-        limit = 0.2 * score(best)
-        for i in range(1, n):
-            if page.parents[i] == page.parents[best] and not out[i] and chars[i] and (
-                    page.tags[i] in HEADINGS or link_chars[i] < 0.25 * chars[i] and (
-                        score(i) >= limit or page.tags[i] == "p" and chars[i] > 80)):
-                keep.add(i)
+        if link_chars[up] < 0.25 * chars[up]:
+            keep = {up}
+        else:
+            limit = 0.2 * score(best)
+            keep |= {i for i in range(1, n) if page.parents[i] == up and not out[i] and chars[i] and (
+                page.tags[i] in HEADINGS or link_chars[i] < 0.25 * chars[i] or score(i) >= limit)}
     inside = [False] * n
     for i in range(n):
         inside[i] = i in keep or page.parents[i] >= 0 and inside[page.parents[i]]
