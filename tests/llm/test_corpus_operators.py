@@ -75,6 +75,21 @@ def test_near_duplicates_by_brute_force(spark):
         i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_documents_that_are_only_alike_make_no_square_of_rows(spark, monkeypatch):
+    shared, n, rows = " ".join(f"w{i}" for i in range(400)), 200, []
+    texts = [f"{shared} " + " ".join(f"d{i // 2 if i < 20 else i}x{j}" for j in range(90)) + f" end{i}" for i in range(n)]
+
+    def counted(df, saved=minhash_dedup.saved):
+        df = saved(df)
+        rows.append(df.count())
+        return df
+
+    monkeypatch.setattr(minhash_dedup, "saved", counted)
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 20 else i for i in range(n)}
+    assert max(rows) <= 2 * minhash_dedup.BANDS * n
+
+
 def test_bpe_equals_the_library_and_decodes_to_the_text(docs):
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokens = bpe.with_decoded_text(bpe.with_token_ids(docs, tokenizer_path("byte_bpe_50k.json")), tokenizer_path("byte_bpe_50k.json"))

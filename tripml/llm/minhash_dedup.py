@@ -9,14 +9,15 @@ every overlap, and pairs that may reach the threshold are confirmed on their ful
 Copies of one text can be many, so no group is expanded into pairs. Equal sets are one
 candidate. In each band every document is first compared with the most central one of its
 bucket, which connects almost all of a group. Only documents that are still apart from the
-rest of their bucket then visit the other components in it: their sets go to the tiles of
-such a component and are compared with every member there.
+largest component of a bucket are then compared with the rest of it, in tiles of bounded size:
+first by sketch, then the full sets of those that may be linked. A tile returns no more links
+than connect its components, so many documents that are alike but not near copies give none.
 """
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripml.llm.bpe import batches_of
@@ -80,6 +81,11 @@ def may_overlap(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray,
     return fit[:, percent:].max(axis=1) >= fit.max(axis=1) - DOUBT
 
 
+def numbered(value: Column, number: Column) -> Column:
+    """A 64-bit hash whose last six bits are the number of a band."""
+    return value.bitwiseAND(F.lit(-64)).bitwiseOR(number)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose full sets overlap by ``percent`` or more."""
     def check(batches):
@@ -98,11 +104,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, percent: int) -> DataFrame:
-    """Visits still to make, ``(id, component)``: documents outside the largest component of a
-    bucket, and the other components with a member there that their sketch allows a link to.
+    """Documents still to compare on full sets, ``(tile, id, label, apart, other)``.
 
-    ``members`` has ``band, id``. A bucket's pairs are split into tiles of bounded size, and
-    tiles are dealt evenly."""
+    In each tile those marked ``apart``, which are outside the largest component of a bucket, may
+    be linked to some of those marked ``other``, by their sketches. ``members`` has ``band, id``.
+    A bucket's pairs are split into tiles of bounded size, and tiles are dealt evenly. A pair
+    counts only in the first band that it shares."""
     known = members.join(labels, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("label"))
     parts = known.groupBy("band", "label").agg(F.count("*").alias("n"))
     # A bucket of two has been compared; one of a single component has nothing to add.
@@ -117,57 +124,60 @@ def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, percent
     apart = rows.where("label <> main").withColumn("line", line).withColumn(
         "column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
     tiles = saved(everyone.withColumn("apart", F.lit(False)).unionByName(apart.withColumn("apart", F.lit(True))).select(
-        F.xxhash64("band", "line", "column").alias("tile"), "id", "label", "apart"))
+        numbered(F.xxhash64("band", "line", "column"), F.col("band").bitwiseAND(63)).alias("tile"), "id", "label", "apart",
+        (F.col("label") == F.col("main")).alias("main")))
     groups = max(1, tiles.count() // 20_000)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("tile", kind="stable").reset_index(drop=True)
         registers = np.frombuffer(b"".join(group["sketch"]), "<u2").reshape(-1, REGISTERS)
-        ids, label, n, apart = (group[c].to_numpy() for c in ("id", "label", "n_shingles", "apart"))
-        ends = np.flatnonzero(np.diff(group["tile"].to_numpy(), append=group["tile"].iloc[-1] + 1)) + 1
-        found = {}
+        ids, label, n, apart, main, tile = (group[c].to_numpy() for c in ("id", "label", "n_shingles", "apart", "main", "tile"))
+        ends = np.flatnonzero(np.diff(tile, append=tile[-1] + 1)) + 1
+        open_ = np.zeros(len(group), bool)
         for start, end in zip([0, *ends[:-1]], ends, strict=True):
-            here = np.arange(start, end)
+            here, number = np.arange(start, end), tile[start] & 63
             others = here[~apart[here]]
             for i in here[apart[here]]:
-                with_ = others[label[others] != label[i]]
+                # Two documents that are both apart meet twice, once from either side.
+                with_ = others[(label[others] != label[i]) & (main[others] | (ids[others] > ids[i]))]
+                before = (registers[with_, :number * ROWS] == registers[i, :number * ROWS]).reshape(len(with_), number, ROWS)
+                with_ = with_[~before.all(axis=2).any(axis=1)]
                 if len(with_):
-                    ok = may_overlap(registers[[i]], registers[with_], n[[i]], n[with_], percent)
-                    found.update(dict.fromkeys((ids[i], other) for other in np.unique(label[with_[ok]])))
-        return pd.DataFrame(list(found), columns=["id", "component"], dtype="int64")
-
-    return (tiles.join(sketch.select("id", "n_shingles", "sketch"), "id")
-            .groupBy(F.pmod("tile", F.lit(groups)).alias("dealt")).applyInPandas(compare, "id long, component long").distinct())
+                    with_ = with_[may_overlap(registers[[i]], registers[with_], n[[i]], n[with_], percent)]
+                    open_[with_] = True
+                    open_[i] |= len(with_) > 0
+        found = group.loc[open_, ["tile", "id", "label", "apart"]].assign(other=~apart[open_])
+        return found.groupby(["tile", "id", "label"], as_index=False).max()
 
+    return (tiles.join(sketch.select("id", "n_shingles", "sketch"), "id").groupBy(F.pmod("tile", F.lit(groups)).alias("dealt"))
+            .applyInPandas(compare, "tile long, id long, label long, apart boolean, other boolean"))
 
-def met(visits: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For every visit, a link ``(a, b)`` to a member of the component in each of its tiles, if there is one."""
-    visits = saved(visits)
-    known = sets.select("id", "set").join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
-    hosts = known.select("component", "id", "set").join(visits.select("component").distinct(), "component", "left_semi")
-    sizes = known.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    hosts = hosts.join(sizes, "component").select(
-        "component", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("tile"), "id", "set", F.lit(False).alias("guest"))
-    guests = visits.join(sizes, "component").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(
-        sets.select("id", "set"), "id").select("component", "tile", "id", "set", F.lit(True).alias("guest"))
 
+def tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect what is linked in each tile of :func:`stragglers`, by full sets."""
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        hosts, guests = group[~group["guest"]], group[group["guest"]]
+        ids, label, others = group["id"].to_numpy(), group["label"].to_numpy().copy(), np.flatnonzero(group["other"])
+        members = [np.frombuffer(s, "<u8") for s in group["set"]]
+        sizes = np.array([len(m) for m in members])
+        values, codes = np.unique(np.concatenate(members), return_inverse=True)
+        ends = np.cumsum(sizes)
+        theirs = np.concatenate([codes[ends[j] - sizes[j]: ends[j]] for j in others])
+        starts = np.cumsum(sizes[others]) - sizes[others]
         links = []
-        if len(hosts):
-            ids, members = hosts["id"].to_numpy(), [np.frombuffer(s, "<u8") for s in hosts["set"]]
-            sizes = np.array([len(m) for m in members])
-            starts, members = np.cumsum(sizes) - sizes, np.concatenate(members)
-            for guest, own in zip(guests["id"], guests["set"], strict=True):
-                own = np.frombuffer(own, "<u8")
-                at = np.minimum(np.searchsorted(own, members), len(own) - 1)
-                both = np.add.reduceat((own[at] == members).astype(np.int64), starts)
-                near = np.flatnonzero(100 * both >= percent * (sizes + len(own) - both))
-                if len(near):
-                    links.append((guest, ids[near[0]]))
+        for i in np.flatnonzero(group["apart"]):
+            if (label[others] == label[i]).all():
+                continue
+            own = np.zeros(len(values), bool)
+            own[codes[ends[i] - sizes[i]: ends[i]]] = True
+            both = np.add.reduceat(own[theirs], starts, dtype=np.int64)
+            near = others[100 * both >= percent * (sizes[others] + sizes[i] - both)]
+            for j in near:
+                if label[j] != label[i]:
+                    links.append((ids[i], ids[j]))
+                    label[label == label[j]] = label[i]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return hosts.unionByName(guests).groupBy("component", "tile").applyInPandas(compare, "a long, b long")
+    return tiles.join(sets.select("id", "set"), "id").groupBy("tile").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -202,7 +212,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     distinct = saved(distinct)
 
-    band = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)]))
+    band = F.explode(F.array(*[numbered(F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)), F.lit(i))
+                               for i in range(BANDS)]))
     buckets = distinct.select("id", band.alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(buckets.join(shared, "band"))
@@ -222,8 +233,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .join(distinct.select("id", "sketch"), "id"))
     links = saved(confirmed(pairs, sets, percent))
     labels = saved(component_labels(links))
-    visits = stragglers(placed.select("band", "id"), labels, distinct, percent)
-    labels = component_labels(links.unionByName(met(visits, labels, sets, percent)))
+    tiles = stragglers(placed.select("band", "id"), labels, distinct, percent)
+    labels = component_labels(links.unionByName(tile_links(tiles, sets, percent)))
     classes = distinct.select("digest", F.col("id").alias("first")).join(
         labels.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component_id", "first").alias("of"))
     component = F.coalesce("of", "id")
