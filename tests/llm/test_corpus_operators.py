@@ -109,6 +109,17 @@ def test_token_files_round_trip(spark, docs, scratch):
         start += len(ids)
 
 
+def test_token_files_hold_documents_without_an_id(spark, scratch):
+    rows = [(2**60 + 1, "one two"), (None, "three"), (-5, None), (None, None), (0, "four")]
+    path = os.path.join(scratch, "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path,
+                                  tokenizer_path("word_bpe_49k.json"), end_id=2)
+    found = token_files.read_token_files(spark, path).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, -5, 0, 2**60 + 1]
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(5)]
+    assert min(r.n_tokens for r in found) == 1
+
+
 def test_wavelet_matrix_answers_like_an_array():
     ids = np.random.default_rng(0).integers(0, 700, 3000)
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(ids, 16).to_bytes())

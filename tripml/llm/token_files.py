@@ -4,7 +4,8 @@ Documents are range partitioned by id, tokenized and written as shards, one file
 and one wavelet matrix (:mod:`tripml.llm.wavelet`) for some millions of ids. Spark's own
 writer commits the files, so a lost task leaves nothing half written and any store that Spark
 can reach will do. A shard is ``TOKENS``, the length of its index and of its data, the index
-(ids and token counts of its documents) and the data; a line feed follows each shard.
+(ids and token counts of its documents) and the data; a line feed follows each shard. No
+document is without tokens, so a negative count marks one whose id is NULL.
 """
 
 import json
@@ -105,16 +106,17 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def pack_shard(doc_ids: list[int], tokens: list[np.ndarray], digits: int) -> bytes:
+def pack_shard(doc_ids: list[int | None], tokens: list[np.ndarray], digits: int) -> bytes:
     """One shard of the file format."""
     index = zstandard.ZstdCompressor(level=3).compress(
-        np.array([doc_ids, [len(t) for t in tokens]], "<i8").tobytes())
+        np.array([[i or 0 for i in doc_ids], [-len(t) if i is None else len(t) for i, t in zip(doc_ids, tokens, strict=True)]],
+                 "<i8").tobytes())
     data = WaveletMatrix.build(np.concatenate(tokens), digits).to_bytes()
     return HEADER.pack(MAGIC, len(index), len(data)) + index + data
 
 
 def unpack_shards(content: bytes):
-    """Every shard of a file as (document ids, token counts, wavelet matrix)."""
+    """Every shard of a file as (document ids, which may be missing, token counts, wavelet matrix)."""
     at = 0
     while at < len(content):
         magic, n_index, n_data = HEADER.unpack_from(content, at)
@@ -122,7 +124,8 @@ def unpack_shards(content: bytes):
             raise ValueError("not a token file")
         at += HEADER.size
         index = np.frombuffer(zstandard.ZstdDecompressor().decompress(content[at: at + n_index]), "<i8").reshape(2, -1)
-        yield index[0], index[1], WaveletMatrix.from_bytes(content[at + n_index: at + n_index + n_data])
+        ids = pd.arrays.IntegerArray(index[0].astype(np.int64), index[1] < 0)
+        yield ids, np.abs(index[1]), WaveletMatrix.from_bytes(content[at + n_index: at + n_index + n_data])
         at += n_index + n_data + 1
 
 
@@ -130,8 +133,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
                       text_col: str = "text", shard_tokens: int = 2_000_000) -> None:
     """Tokenize whole texts and write them under ``path`` in ascending order of id.
 
-    Each document ends with ``end_id``; NULL counts as empty and has that id alone. Rows that
-    repeat an id are written as they are. ``path`` must not exist yet."""
+    Each document ends with ``end_id``; a NULL text counts as empty and has that id alone. Rows
+    that repeat an id are written as they are, and those with a NULL id come first. ``path`` must
+    not exist yet."""
     with open(tokenizer, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -142,7 +146,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             texts, at = batch["text"].fillna("").tolist(), 0
             for part in batches_of(texts):
                 for found in words.encode(part):
-                    ids.append(int(batch["id"].iloc[at]))
+                    ids.append(None if batch["missing"].iloc[at] else int(batch["id"].iloc[at]))
                     tokens.append(np.append(found, np.uint32(end_id)))
                     size, at = size + len(tokens[-1]), at + 1
                     if size >= shard_tokens:
@@ -154,6 +158,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     # The text writer copies the bytes of a value as they are and adds a line feed.
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id")
+     # pandas would turn a column of integers with NULL into floats.
+     .select(F.coalesce("id", F.lit(0)).alias("id"), F.isnull("id").alias("missing"), "text")
      .mapInPandas(shards, "shard binary").select(F.col("shard").cast("string")).write.text(path))
 
 
@@ -161,14 +167,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of token files: ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` counts the ids of all documents before it; the checksum is over the ids as
-    little-endian unsigned 32-bit integers."""
+    little-endian unsigned 32-bit integers. A document written without an id has a NULL one."""
     def documents(batches):
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"], strict=True):
                 for number, (ids, counts, matrix) in enumerate(unpack_shards(content)):
                     tokens, ends = matrix.to_array().astype("<u4"), np.cumsum(counts)
                     yield pd.DataFrame({
-                        "first": int(ids[0]), "file": file, "number": number, "doc_id": ids, "start": ends - counts,
+                        "first": -2**63 if ids[0] is pd.NA else int(ids[0]), "file": file, "number": number, "doc_id": ids, "start": ends - counts,
                         "n_tokens": counts,
                         "ids_crc32": [zlib.crc32(tokens[e - n: e].tobytes()) for e, n in zip(ends, counts, strict=True)]})
 
