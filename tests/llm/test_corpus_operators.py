@@ -7,8 +7,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripml.llm import (
     bpe, chat_format, embedding_dedup, exact_dedup, html_text, language_id, minhash_dedup, mixing, secret_scan,
     token_files,
@@ -212,3 +214,17 @@ def test_each_speaker_is_the_assistant_once(spark):
         trained = r.rendered[r.train_start: r.train_end]
         assert bool(trained) == (r.role == "assistant")
         assert r.rendered.count("<|im_end|>") == 1
+
+
+def test_pipeline_decides_on_rows_and_not_on_ids(spark):
+    long = [" ".join(f"t{k}w{i}" for i in range(100)) for k in range(5)]
+    rows = [(1, long[0]), (1, long[0]), (2, long[1]), (2, long[2]), (3, long[2] + " more"), (2, long[3]), (0, long[3]), (None, long[4])]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    exact = corpus_pipeline.without_copies(spark, docs, "")
+    assert sorted(r.text for r in exact.collect()) == sorted([*long, long[2] + " more"])
+    assert {r.doc_id for r in exact.where(F.col("text") == long[3]).collect()} == {0}
+    near = corpus_pipeline.without_near_copies(spark, exact, "")
+    assert sorted(r.text.removesuffix(" more") for r in near.collect()) == sorted(long)
+    mixed = corpus_pipeline.mixed_sources(spark, near, "")
+    assert mixed.columns == docs.columns
+    assert 7 <= mixed.count() <= 8  # one and a half times five documents

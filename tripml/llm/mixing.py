@@ -113,16 +113,17 @@ def whole_copies(rows: DataFrame, rates: Column, most: float) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2) -> DataFrame:
+                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2,
+                pick: Column | None = None) -> DataFrame:
     """How often to take each document: ``id_col, size, source_size, target, copies, taken``.
 
     Sizes are words. Sources in code point order, NULL last, get ``weights`` in turn and share
     ``share`` times all words; no source and no document is taken more than ``most`` times.
-    Documents without words take part with size 0. The choice depends on ids alone, so reruns
-    agree; rows that repeat an id count as documents of their own."""
+    Documents without words take part with size 0. The choice depends on the hash ``pick``, by
+    default of the id, so reruns agree; rows that repeat an id count as documents of their own."""
     rows = saved(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        F.to_json(F.struct(F.col(source_col).alias("source"))).alias("group"), F.xxhash64(F.col(id_col)).alias("pick")))
+        F.to_json(F.struct(F.col(source_col).alias("source"))).alias("group"), (F.xxhash64(F.col(id_col)) if pick is None else pick).alias("pick")))
     sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(),  # one row per source
                      key=lambda r: (r["source"] is None, r["source"]))
     names, sizes = [r["source"] for r in sources], [r["size"] for r in sources]
