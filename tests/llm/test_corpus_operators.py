@@ -161,6 +161,14 @@ def test_mix_meets_targets_and_limits(spark):
     assert abs(by["target"].sum() - 1.5 * found["size"].sum()) < 1
 
 
+def test_mix_of_thousands_of_sources(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'one two three' AS text", "concat('site', id) AS source")
+    found = mixing.mix_sources(docs).collect()
+    assert len(found) == 6000
+    assert sum(r.target for r in found) == pytest.approx(1.5 * 3 * 6000)
+    assert all(abs(r.taken - r.target) <= 1.5 for r in found)
+
+
 def test_page_text_without_its_surroundings():
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use cookies, many, many.</div>
     <ul class="menu"><li><a href="/">Home</a><li><a href="/b">B</a></ul><div class="post"><h2>Title &amp; more</h2>

@@ -3,14 +3,16 @@
 Every word of a source may be taken a fractional number of times. Of all rates that meet the
 word targets, the balanced ones stay closest to the natural corpus in relative entropy, and
 so have the form ``exp(sum of the multipliers of the constraints a document is under)``. The
-multipliers minimise a convex dual; each Newton step sums its gradient and curvature over the
-documents on Spark. The rates are then rounded into whole copies of documents.
+multipliers minimise a convex dual. Under targets on one column each follows from the words of
+its value alone; otherwise each Newton step sums gradient and curvature over the documents on
+Spark. The rates are then rounded into whole copies of documents.
 """
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tripml.llm.tables import read_table, saved
 
@@ -34,26 +36,27 @@ def capped_targets(sizes: list[int], weights: list[float], total: float, most: f
         above = [i for i in open_ if weights[i] * share >= most * sizes[i]]
         for i in above or open_:
             targets[i] = most * sizes[i] if above else weights[i] * share
-        open_ = [i for i in open_ if i not in above] if above else []
+        capped = set(above)
+        open_ = [i for i in open_ if i not in capped] if above else []
         if total <= sum(targets):
             break
     return targets
 
 
-def by_value(column: str, numbers: dict) -> Column:
-    """The number that belongs to the value of a column, NULL being a value too."""
-    out = F.lit(0.0)
-    for value, number in numbers.items():
-        out = F.when(F.col(column).eqNullSafe(F.lit(value)), F.lit(float(number))).otherwise(out)
-    return out
+def with_numbers(rows: DataFrame, column: str, numbers: dict, name: str) -> DataFrame:
+    """``rows`` with the number that belongs to the value of a column, NULL being a value too."""
+    schema = StructType([StructField("of_value", rows.schema[column].dataType), StructField(name, DoubleType())])
+    table = rows.sparkSession.createDataFrame([(v, float(n)) for v, n in numbers.items()], schema)
+    return rows.join(F.broadcast(table), F.col(column).eqNullSafe(F.col("of_value")), "left").drop("of_value").fillna(0.0, [name])
 
 
-def tilted_rate(targets: dict[str, dict], tilt: dict[str, dict]) -> Column:
-    """exp of the sum of a row's multipliers, and 0 where a target is 0."""
-    total = F.lit(0.0)
-    for column, goal in targets.items():
-        total = total + by_value(column, {v: tilt[column][v] if t > 0 else -np.inf for v, t in goal.items()})
-    return F.exp(total)
+def with_rates(rows: DataFrame, targets: dict[str, dict], tilt: dict[str, dict]) -> DataFrame:
+    """``rows`` with ``rate``: exp of the sum of a row's multipliers, and 0 where a target is 0."""
+    total, names = F.lit(0.0), [f"tilt_{i}" for i in range(len(targets))]
+    for name, (column, goal) in zip(names, targets.items(), strict=True):
+        rows = with_numbers(rows, column, {v: tilt[column][v] if t > 0 else -np.inf for v, t in goal.items()}, name)
+        total = total + F.col(name)
+    return rows.withColumn("rate", F.exp(total)).drop(*names)
 
 
 def balance(docs: DataFrame, targets: dict[str, dict], steps: int = 50, precision: float = 1e-9) -> dict[str, dict]:
@@ -61,12 +64,16 @@ def balance(docs: DataFrame, targets: dict[str, dict], steps: int = 50, precisio
 
     ``docs`` has the columns of ``targets`` and ``words``; ``targets[column][value]`` is the
     number of words wanted. Targets on several columns hold together where that is possible."""
+    if len(targets) == 1:
+        (column, goal), = targets.items()
+        words = {r[column]: r["words"] for r in docs.groupBy(column).agg(F.sum("words").alias("words")).collect()}
+        return {column: {v: float(np.log(t / words[v])) if t > 0 and words.get(v) else 0.0 for v, t in goal.items()}}
     names = [(c, v) for c, goal in targets.items() for v in goal]
     place = {name: i for i, name in enumerate(names)}
     goal = np.array([targets[c][v] for c, v in names], float)
     tilt = {c: dict.fromkeys(g, 0.0) for c, g in targets.items()}
     for _ in range(steps):
-        sums = docs.groupBy(*targets).agg(F.sum(F.col("words") * tilted_rate(targets, tilt)).alias("words")).collect()
+        sums = with_rates(docs, targets, tilt).groupBy(*targets).agg(F.sum(F.col("words") * F.col("rate")).alias("words")).collect()
         slope, curve = -goal, np.zeros((len(names), len(names)))
         for row in sums:  # one row per combination of the values under constraint
             at = [place[c, row[c]] for c in targets]
@@ -130,11 +137,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     goal = dict(zip(names, capped_targets(sizes, [weights[i % len(weights)] for i in range(len(names))],
                                           share * sum(sizes), most), strict=True))
     words = saved(rows.groupBy("source", "size").agg(F.sum("size").alias("words")))
-    rates = tilted_rate({"source": goal}, balance(words, {"source": goal}))
-    facts = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    taken = whole_copies(rows, rates, most).alias("t")
+    rated = with_rates(rows, {"source": goal}, balance(words, {"source": goal}))
+    facts = with_numbers(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "source", goal, "target")
+    taken = whole_copies(rated, F.col("rate"), most).alias("t")
     return taken.join(facts.alias("f"), F.col("t.source").eqNullSafe(F.col("f.source"))).select(
-        F.col("t.id").alias(id_col), "size", "source_size", by_value("t.source", goal).alias("target"), "copies",
+        F.col("t.id").alias(id_col), "size", "source_size", "target", "copies",
         (F.col("copies") * F.col("size")).alias("taken"))
 
 
