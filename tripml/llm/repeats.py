@@ -92,8 +92,9 @@ def common_prefixes(docs: DataFrame, size: int, lead: int, look_at: int = 5000)
 
 
 def shared_prefixes(docs: DataFrame, parts: int, size: int, lead: int) -> DataFrame:
-    """``id, key, spots``: leading suffixes of each document whose prefix occurs elsewhere too.
+    """``id, key, prefixes, runs``: leading suffixes of each document whose prefix occurs elsewhere too.
 
+    A run of passages is the number of its first word, shifted by 32 bits, and their number.
     Prefixes that repeat within a task are known to be shared and sent to be compared only once."""
     def send(batches):
         for found in prefixes_of(batches, size, lead):
@@ -109,24 +110,24 @@ def shared_prefixes(docs: DataFrame, parts: int, size: int, lead: int) -> DataFr
         known, open_ = (unpacked(group.loc[group["shared"] == shared, "entries"], 5) for shared in (True, False))
         _, which, times = np.unique(open_[0], return_inverse=True, return_counts=True)
         found = np.concatenate([known, open_[:, times[which] > 1]], axis=1)
-        found = found[:, np.lexsort((found[2], found[1]))]
-        new = np.flatnonzero(np.r_[True, (np.diff(found[1]) != 0) | (np.diff(found[2]) != 0)][: found.shape[1]])
-        return pd.DataFrame({"id": found[1][new], "key": found[2][new],
-                             "spots": [packed(*s) for s in np.split(found[[0, 3, 4]], new[1:], axis=1)] if len(new) else []})
+        return pd.DataFrame({"id": found[1], "key": found[2], "prefix": found[0], "run": found[3] << 32 | found[4]})
 
     return (docs.mapInPandas(send, "part long, shared boolean, entries binary").groupBy("part")
-            .applyInPandas(compare, "id long, key long, spots binary").groupBy("id", "key").agg(F.collect_list("spots").alias("spots")))
+            .applyInPandas(compare, "id long, key long, prefix long, run long").distinct().groupBy("id", "key").agg(
+                F.collect_list("prefix").alias("prefixes"), F.collect_list("run").alias("runs")))
 
 
 def repeated_words(docs: DataFrame, spots: DataFrame, parts: int, size: int, common: frozenset[int]) -> DataFrame:
-    """``id, key, ranges``: runs of words in passages of ``size`` words that also begin earlier."""
+    """``id, key, ranges``: words in passages of ``size`` words that also begin earlier.
+
+    A range is the number of its first word, shifted by 32 bits, and its length."""
     def send(batches):
         for batch in batches:
             first, repeats = {}, []
-            for place, text, found in zip(zip(batch["id"], batch["key"], strict=True), batch["text"], batch["spots"], strict=True):
+            for *place, text, prefixes, runs in batch[["id", "key", "text", "prefixes", "runs"]].itertuples(index=False):
                 words = text.encode("utf-8", "replace").split()
-                for prefix, at, count in np.unique(unpacked(found, 3), axis=1).T.tolist():
-                    longer = prefix in common
+                for prefix, run in zip(prefixes.tolist(), runs.tolist(), strict=True):
+                    at, count, longer = run >> 32, run & 2**32 - 1, prefix in common
                     for start, many in ((at + k, 1) for k in range(count)) if longer else ((at, count),):
                         passage = b" ".join(words[start: start + many + size - 1])
                         here, before = (*place, start), first.get(passage)
@@ -164,13 +165,15 @@ def repeated_words(docs: DataFrame, spots: DataFrame, parts: int, size: int, com
             elif suffix != node:
                 found.append((*suffix[1:], size))
         found = np.concatenate([*repeats, np.array(found, np.int64).reshape(-1, 4).T], axis=1)
-        found = found[:, np.lexsort((found[2], found[1], found[0]))]
-        new = np.flatnonzero(np.r_[True, (np.diff(found[0]) != 0) | (np.diff(found[1]) != 0)][: found.shape[1]])
-        return pd.DataFrame({"id": found[0][new], "key": found[1][new],
-                             "ranges": [packed(*s) for s in np.split(found[2:], new[1:], axis=1)] if len(new) else []})
+        id_, key, start, words = found[:, np.lexsort((found[2], found[1], found[0]))]
+        # Passages that overlap or touch are one range.
+        new = np.r_[True, (np.diff(id_) != 0) | (np.diff(key) != 0) | (start[1:] > start[:-1] + words[:-1])][: len(id_)]
+        new = np.flatnonzero(new)
+        end = np.maximum.reduceat(start + words, new) if len(new) else start
+        return pd.DataFrame({"id": id_[new], "key": key[new], "range": start[new] << 32 | end - start[new]})
 
     return (docs.join(spots, ["id", "key"]).mapInPandas(send, "part long, suffixes binary, texts binary").groupBy("part")
-            .applyInPandas(subtree, "id long, key long, ranges binary").groupBy("id", "key").agg(F.collect_list("ranges").alias("ranges")))
+            .applyInPandas(subtree, "id long, key long, range long").groupBy("id", "key").agg(F.collect_list("range").alias("ranges")))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 20, lead: int = 10) -> DataFrame:
@@ -188,22 +191,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 words = text.encode("utf-8", "replace").split()
                 gone = np.zeros(len(words) + 1, np.int64)
                 if ranges is not None:
-                    start, length = unpacked(ranges, 2)
-                    np.add.at(gone, start, 1)
-                    np.add.at(gone, start + length, -1)
+                    np.add.at(gone, ranges >> 32, 1)
+                    np.add.at(gone, (ranges >> 32) + (ranges & 2**32 - 1), -1)
                 stay = np.cumsum(gone)[:-1] == 0
                 kept = words if stay.all() else [words[i] for i in np.flatnonzero(stay)]
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
             yield pd.concat([batch[["id", "missing"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])], axis=1)
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(id_col), F.lit(LAST)).cast("long").alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 15)).alias("key"),
+    rows = docs.select(F.coalesce(F.col(id_col), F.lit(LAST)).cast("long").alias("id"), F.xxhash64(text).bitwiseAND(F.lit(0x7FFF)).alias("key"),
                        text.alias("text"), F.col(id_col).isNull().alias("missing"))
-    plain = rows.drop("missing")
-    bytes_ = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-bytes_ // PART_BYTES))
-    spots = shared_prefixes(plain, parts, size, lead)
-    ranges = repeated_words(plain, spots, parts, size, common_prefixes(plain, size, lead))
+    parts = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+    # Both joins read the texts with the same columns, so that Spark shuffles them once.
+    ranges = repeated_words(rows, shared_prefixes(rows, parts, size, lead), parts, size, common_prefixes(rows, size, lead))
     kind = docs.schema[id_col].dataType
     return rows.join(ranges, ["id", "key"], "left").mapInPandas(
         remove, "id long, missing boolean, n_words long, n_removed long, kept string").select(
