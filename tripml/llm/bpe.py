@@ -9,6 +9,8 @@ first: each word continues the path of the one before it from where they part.
 
 import hashlib
 import json
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +25,8 @@ from tripml.llm.tables import read_table, tokenizer_path
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A single space between two other characters always begins a word.
-CUT = regex.compile(r"(?<=\S) (?=\S)")
+CUT = re.compile(r"(?<=\S) (?=\S)")
+MARKS = frozenset(".,;:!?")  # never part of the word before them
 MEMO = 400_000  # words whose encoding a worker remembers
 NEVER = 1 << 30
 
@@ -65,6 +68,7 @@ class ByteBpe:
         self.apart: dict[int, bool] = {}
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def stays_apart(self, a: int, b: int) -> bool:
         """Whether merging leaves the border between neighbouring tokens ``a`` and ``b``.
@@ -121,24 +125,37 @@ class ByteBpe:
         return found
 
     def _learn(self, pieces: set[str], memo: dict[str, bytes], lead: str) -> None:
-        cut = {p: [w.encode() for w in WORDS.findall(lead + p)] for p in pieces}
-        ids = self.encode_words({w for words in cut.values() for w in words})
+        cut = {}
+        for p in pieces:
+            if p.isalpha():
+                cut[p] = [lead + p]
+            elif p[-1:] in MARKS and p[:-1].isalpha():
+                cut[p] = [lead + p[:-1], p[-1]]
+            else:
+                cut[p] = WORDS.findall(lead + p)
+        words = {w for words in cut.values() for w in words}
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > MEMO:  # start anew with what these pieces need
+            self.words.clear()
+            new = words
+        coded = {w.encode(): w for w in new}
+        self.words.update((coded[w], array("I", ids).tobytes()) for w, ids in self.encode_words(coded).items())
         if len(memo) + len(pieces) > MEMO:
             memo.clear()
-        for p, words in cut.items():
-            memo[p] = np.array([i for w in words for i in ids[w]], "<u4").tobytes()
+        get = self.words.__getitem__
+        memo.update((p, get(w[0]) if len(w) == 1 else b"".join(map(get, w))) for p, w in cut.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [self.special_cut.split(t) if self.special_cut else [t] for t in texts]
+        parts = [self.special_cut.split(t) if any(map(t.__contains__, self.special)) else [t] for t in texts]
         cut = [[CUT.split(p) for p in part[::2]] for part in parts]
         missing = {p[0] for part in cut for p in part if p[0] not in self.first}
         known = {p[0]: self.first[p[0]] for part in cut for p in part if p[0] in self.first}
         if missing:
             self._learn(missing, self.first, "")
         known |= {p: self.first[p] for p in missing}
-        words = {w for part in cut for p in part for w in p[1:]}
-        missing = {w for w in words if w not in self.later}
+        words = set().union(*[p[1:] for part in cut for p in part])
+        missing = words.difference(self.later)
         if len(self.later) + len(missing) > MEMO:  # start anew with what this batch needs
             self.later.clear()
             missing = words
