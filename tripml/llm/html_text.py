@@ -47,6 +47,8 @@ ABOUT_LAYOUT = frozenset("has with no without".split())
 #: An opening tag of the key ends an open element of the values.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
+#: They hold lists, rows and cells of their own, which end nothing outside them.
+NESTED = frozenset("ul ol menu dl table select".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "td"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
@@ -85,8 +87,10 @@ class PageTree(HTMLParser):
             self.blocks.append(self.pieces)
             self.pieces = []
 
-    def close_through(self, tags, levels=None):
-        """End the innermost open element of one of these tags, if any within that many levels."""
+    def close_through(self, tags, levels=None, within=frozenset()):
+        """End the innermost open element of one of these tags, if any within that many levels.
+
+        The search stops at an element of a tag in ``within``."""
         if not any(self.count.get(t) for t in tags):
             return
         for depth in range(len(self.open) - 1, max(0, len(self.open) - 1 - (levels or len(self.open))), -1):
@@ -95,6 +99,8 @@ class PageTree(HTMLParser):
                     self.count[self.tags[node]] -= 1
                 del self.open[depth:]
                 return
+            if self.tags[self.open[depth]] in within:
+                return
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -105,7 +111,7 @@ class PageTree(HTMLParser):
         if tag in VOID:
             return
         if tag in ENDS:
-            self.close_through(ENDS[tag], levels=4)
+            self.close_through(ENDS[tag], levels=4, within=NESTED)
         attributes = dict(attrs)
         style = (attributes.get("style") or "").replace(" ", "").lower()
         self.parents.append(self.open[-1])

@@ -19,7 +19,8 @@ from tripml.llm.tables import read_table
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 GRAMS = (2, 3, 4)
-BLOCK = 1 << 20  # characters handled at once
+BLOCK = 1 << 18  # characters handled at once
+PIECE, PIECES = 250, 4  # characters of a piece that the model learns from, and pieces of a text
 
 
 @cache
@@ -47,7 +48,9 @@ def embedding_sums(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.
 
 def buckets_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Hash buckets of all n-grams: where each text with letters starts, which texts those
-    are, and per n-gram length the bucket at every position."""
+    are, and per n-gram length the bucket at every position. A boundary mark ends every text, so
+    that even a single letter has an n-gram."""
+    texts = [t + " " for t in texts]
     codes = letter_codes()[np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)]
     text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     letter = codes != 0
@@ -60,7 +63,9 @@ def buckets_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarra
     for n in GRAMS:
         mixed = np.full(len(codes), n, np.uint64)
         for k in range(n):
-            mixed[: len(codes) - k] = mixed[: len(codes) - k] * np.uint64(0x100000001B3) + codes[k:]
+            with_next = mixed[: max(0, len(codes) - k)]
+            with_next *= np.uint64(0x100000001B3)
+            with_next += codes[k:]
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         bucket = (mixed >> np.uint64(48)).astype(np.int64)
         for k in range(1, n):
@@ -107,7 +112,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[str], dimensions: int = 8, epochs: int = 4, rate: float = 20.0,
-          piece: int = 250, pieces: int = 4, keep_share: float = 0.999, seed: int = 7) -> LanguageModel | None:
+          piece: int = PIECE, pieces: int = PIECES, keep_share: float = 0.999, seed: int = 7) -> LanguageModel | None:
     """Fit on pieces of labelled texts; NULL without a usable label.
 
     Every tenth text is left out of the fit and calibrates it: a temperature that makes the
@@ -167,16 +172,23 @@ def is_held_out(id_col: str = "doc_id"):
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       per_language: int = 600, max_chars: int = 2000) -> LanguageModel | None:
-    """Fit on up to ``per_language`` labelled documents of each language outside the held-out
-    fifth, picked by a hash of the id, and on ``max_chars`` characters of each."""
-    pick = Window.partitionBy("lang").orderBy("pick", "id")
-    sample = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~is_held_out(id_col))
-              .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
-                      F.xxhash64(F.col(id_col), F.lit(1)).alias("pick"),
-                      F.substring(F.col(text_col), 1, max_chars).alias("text"))
-              .withColumn("rank", F.row_number().over(pick)).where(F.col("rank") <= per_language)
-              .select("lang", "text", "pick", "id").toPandas().sort_values(["pick", "id", "text"]))
+                       per_language: int = 600) -> LanguageModel | None:
+    """Fit on up to ``per_language`` labelled documents of each language outside the held-out fifth.
+
+    A hash of the id picks them. Of a long text the model sees four pieces of 250 characters, one
+    from a hashed place in each quarter."""
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~is_held_out(id_col)).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+        (F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(1 << 40)) / float(1 << 40)).alias("pick"))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # Twice as many as wanted pass by chance alone, so that ranking them is little work for any language.
+    few = labelled.join(counts, "lang").where(F.col("pick") * F.col("n") < 2 * per_language)
+    spare = F.greatest(F.length("text") - PIECE * PIECES, F.lit(0))
+    pieces = [F.substring("text", 1 + PIECE * k + F.floor(spare * (k + F.pmod(F.xxhash64("id", F.lit(k)), F.lit(1000)) / 1000) / PIECES).cast("int"), F.lit(PIECE))
+              for k in range(PIECES)]
+    sample = (few.select("lang", "pick", "id", F.concat(*pieces).alias("text"))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "id")))
+              .where(F.col("rank") <= per_language).select("lang", "text", "pick", "id").toPandas().sort_values(["pick", "id", "text"]))
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
