@@ -161,6 +161,17 @@ def accuracy(scored: DataFrame, by, prediction: str = "prediction", label: str =
     )
 
 
+def recall_at_precision(scored: DataFrame, by, least: float, score: str = "score", label: str = "label") -> DataFrame:
+    """(by..., recall): the highest recall of any cut-off with a precision of ``least`` or more.
+
+    It is 0 where no cut-off is that precise, and NULL without a positive row."""
+    cum = cumulative_label_counts(scored, by, score, label, every_row=True)
+    tp = F.col("n_pos") - F.col("pos_le") + F.col("pos")
+    fp = F.col("n_neg") - F.col("neg_le") + F.col("neg")
+    found = cum.groupBy(*by).agg(F.max(F.when(_ratio(tp, tp + fp) >= least, tp)).alias("tp"), F.max("n_pos").alias("n_pos"))
+    return found.select(*by, _ratio(F.coalesce("tp", F.lit(0)), F.col("n_pos")).alias("recall"))
+
+
 def precision_recall_f1(scored: DataFrame, by, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """(by..., precision, recall, f1) of the positive class."""
     cm = confusion_matrix(scored, by, prediction, label)

@@ -62,17 +62,24 @@ def check_two_classes(train: DataFrame, label: str = LABEL) -> None:
         )
 
 
-def fitting_rows(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """Only what a fit reads, the features vector and the label, spread over the cluster and cached."""
-    rows = training_table(train, features).select("features", label)
+def fitting_rows(train: DataFrame, features=FEATURES, label: str = LABEL, weight: str | None = None) -> DataFrame:
+    """Only what a fit reads, the features vector, the label and any weight, spread over the cluster and cached."""
+    rows = training_table(train, features).select("features", label, *([weight] if weight else []))
     return spread_for_fitting(rows).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def fit(learner: str, train: DataFrame, features=FEATURES, **params) -> Model:
-    """Fit one learner on prepared training rows (features assembled here)."""
-    estimator = make_learner(learner, **params)
+def with_class_weights(train: DataFrame, label: str = LABEL, out: str = "weight") -> DataFrame:
+    """Adds a weight under which both classes weigh the same and a row weighs one on average."""
+    n = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count("*").alias("n")).first()
+    rest = n["n"] - n["p"]
+    return train.withColumn(out, F.when(F.col(label) == 1, n["n"] / (2 * max(1, n["p"]))).otherwise(n["n"] / (2 * max(1, rest))))
+
+
+def fit(learner: str, train: DataFrame, features=FEATURES, weight: str | None = None, **params) -> Model:
+    """Fit one learner on prepared training rows (features assembled here), by the column ``weight`` if given."""
+    estimator = make_learner(learner, **params, **({"weightCol": weight} if weight else {}))
     check_two_classes(train)
-    table = fitting_rows(train, features)
+    table = fitting_rows(train, features, weight=weight)
     try:
         return estimator.fit(table)
     finally:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tripml.functions.pickup import pickup_hour, wall_clock_time, week_start
 from tripml.functions.scores import curve_score, margin, probability
-from tripml.operators import compare, metrics
+from tripml.operators import compare, metrics, uncertainty
 from tripml.operators.joins import join_null_safe
 from tripml.plans.sqlparts import CURVE_SCORE, MARGIN, PICKUP_TIME, PROB, exact_auc
+from tripml.schema import TRIP_KEY
 from tripml.sources.sinks import write_csv
 from tripml.sources.tables import read_table
 from tripml.storage import new_run_dir
@@ -355,10 +356,21 @@ def export_results(preds: DataFrame, run_table: DataFrame, out_dir: str, mode: s
     return results_path
 
 
-def model_results_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export each experiment's comparison as CSV and return the rows as read back."""
+def auc_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How certain each run's AUC is, and how surely the best run of its experiment is better."""
+    preds = predictions(spark, tables_dir)
+    scored = preds.select("run_id", "label", margin(preds).alias("score"), *TRIP_KEY)
+    return uncertainty.auc_intervals(scored, runs(spark, tables_dir), TRIP_KEY)
+
+
+def model_results_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         mode: str = "errorifexists") -> DataFrame:
+    """Export each experiment's comparison as CSV and return the rows as read back.
+
+    With ``mode='overwrite'`` a rerun replaces what an earlier one left in ``out_dir``; without
+    ``out_dir`` each run has its own folder."""
     path = export_results(predictions(spark, tables_dir), runs(spark, tables_dir),
-                          new_run_dir(spark, "model_results_export"))
+                          out_dir or new_run_dir(spark, "model_results_export"), mode)
     back = spark.read.option("header", True).schema(RESULTS_CSV_DDL).csv(path)
     return back.select("experiment", "model", "auc", "accuracy", "training_time")
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tripml.functions.pickup import wall_clock_time
 from tripml.functions.scores import class_one
-from tripml.operators import models, zones
+from tripml.operators import models, routes, segments, zones
+from tripml.operators.metrics import auc_roc
 from tripml.operators.prepare import prepare_trips
 from tripml.operators.split import hash_split
 from tripml.schema import TRIP_KEY
@@ -91,3 +92,50 @@ def daily_batch_scoring(spark: SparkSession, tables_dir: str, first_day: str = "
     path = os.path.join(out_dir, "scores")
     score_days(prepared.where(later), model, path)
     return scored_days(spark, path)
+
+
+def zone_route_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest fare between any two squares of the map that trips join, with changes on the way."""
+    trips = prepare_trips(read_trips(spark, tables_dir), keys=[*zones.PICKUP, *zones.DROPOFF], keep_fare=True)
+    legs = routes.grid_legs(trips).checkpoint()
+    return routes.cheapest_routes(legs).join(legs.withColumnRenamed("cost", "direct_fare"), ["start", "stop"], "left").select(
+        *routes.x_and_y("start", "from"), *routes.x_and_y("stop", "to"), "direct_fare", F.col("cost").alias("route_fare"))
+
+
+def driver_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every driver's trips, mean fare and share of night trips, and which of four segments they are in."""
+    trips = prepare_trips(read_trips(spark, tables_dir), keys=["hack_license"], keep_fare=True)
+    return segments.with_segment(segments.driver_profiles(trips)).select("hack_license", *segments.PROFILE, "segment")
+
+
+def promoted_model(spark: SparkSession, out_dir: str) -> LogisticRegressionModel:
+    """The model that the newest run of :func:`retrain_and_promote` in ``out_dir`` chose for scoring."""
+    newest = spark.read.schema("run long, path string").parquet(os.path.join(out_dir, "promotions")).orderBy(F.desc("run")).first()
+    return LogisticRegressionModel.load(newest.path)
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, known_until: str = "2013-02-01", now: str = "2013-03-01",
+                        out_dir: str | None = None) -> DataFrame:
+    """Train on the trips before ``known_until`` and again on those before ``now``; promote the better model.
+
+    Both are saved, loaded again and compared by exact AUC on the trips from ``now`` on. The retrained one
+    needs the higher AUC. A later run in the same ``out_dir`` takes the place of an earlier promotion."""
+    out_dir = out_dir or new_run_dir(spark, "retrain_and_promote")
+    checkpoint_dir(spark)
+    run = time.time_ns()
+    trips = prepare_trips(read_trips(spark, tables_dir)).withColumn("picked_up", wall_clock_time("pickup_datetime")).checkpoint()
+    later = trips.where(F.col("picked_up") >= F.lit(now).cast("timestamp_ntz"))
+    paths, scored, sizes = {}, [], []
+    for name, end in (("champion", known_until), ("challenger", now)):
+        earlier = trips.where(F.col("picked_up") < F.lit(end).cast("timestamp_ntz"))
+        paths[name] = os.path.join(out_dir, "models", f"run={run}", name)
+        models.fit_logistic_regression(earlier).save(paths[name])
+        predicted = models.predict(LogisticRegressionModel.load(paths[name]), later)
+        scored.append(models.with_scores(predicted).select(F.lit(name).alias("model"), "label", F.col("margin").alias("score")))
+        sizes.append((name, earlier.count(), later.count()))
+    aucs = {r.model: r.auc for r in auc_roc(scored[0].unionByName(scored[1]), ["model"]).collect()}
+    champion, challenger = aucs.get("champion"), aucs.get("challenger")
+    better = "challenger" if None not in (champion, challenger) and challenger > champion else "champion"
+    spark.createDataFrame([(run, paths[better])], "run long, path string").write.mode("append").parquet(os.path.join(out_dir, "promotions"))
+    return spark.createDataFrame([(*size, aucs.get(size[0]), size[0] == better) for size in sizes],
+                                 "model string, n_train long, n_eval long, auc double, promoted boolean")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripml.functions.scores import class_one
 from tripml.operators import models
-from tripml.operators.metrics import auc_roc
+from tripml.operators.metrics import auc_roc, precision_recall_f1, recall_at_precision
 from tripml.operators.split import hash_split
 from tripml.plans.experiment import run_experiment
 from tripml.plans.trips import prepared_trips
@@ -94,6 +94,25 @@ def fare_classifier_comparison(spark: SparkSession, tables_dir: str, out_dir: st
     return exp.results
 
 
+def class_weighted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logistic regression with and without weights against the rarity of high fares.
+
+    One row per weighting: exact AUC, precision and recall where positive margins predict a high fare,
+    and the highest recall of any cut-off that is right nine times in ten."""
+    train, test = train_test(spark, tables_dir)
+    scored = None
+    for name, weight in (("plain", None), ("balanced", "weight")):
+        rows = models.with_class_weights(train) if weight else train
+        found = models.with_scores(models.predict(models.fit("logistic_regression", rows, weight=weight), test)).select(
+            F.lit(name).alias("weighting"), LABEL, F.col("margin").alias("score"), F.when(F.col("margin") > 0, 1).otherwise(0).alias("prediction"))
+        scored = found if scored is None else scored.unionByName(found)
+    by = ["weighting"]
+    return (scored.groupBy(by).agg(F.count("*").alias("n_test")).join(auc_roc(scored, by).select("weighting", "auc"), by)
+            .join(precision_recall_f1(scored, by).drop("f1"), by)
+            .join(recall_at_precision(scored, by, 0.9).withColumnRenamed("recall", "recall_at_90"), by)
+            .select("weighting", "n_test", "auc", "precision", "recall", "recall_at_90"))
+
+
 def gbt_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feature's share of the boosted trees' total impurity reduction."""
     train, _ = train_test(spark, tables_dir)
