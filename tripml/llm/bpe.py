@@ -203,7 +203,7 @@ def with_token_ids(docs: DataFrame, tokenizer: str, text_col: str = "text", out_
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         bpe = byte_bpe(shared.value)
-        return pd.Series([ids for batch in batches_of(texts.fillna("").tolist()) for ids in bpe.encode(batch)], dtype=object)
+        return pd.Series([ids for batch in batches_of(texts.fillna("").tolist(), 1_000_000) for ids in bpe.encode(batch)], dtype=object)
 
     return docs.withColumn(out_col, encode(F.col(text_col)))
 
@@ -236,7 +236,7 @@ def encoding_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
         bpe = byte_bpe(shared.value)
         for batch in batches:
             rows = []
-            for texts in batches_of(batch["text"].fillna("").tolist()):
+            for texts in batches_of(batch["text"].fillna("").tolist(), 1_000_000):
                 for ids in bpe.encode(texts):
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
                                  hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
