@@ -172,23 +172,21 @@ def is_held_out(id_col: str = "doc_id"):
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       per_language: int = 600) -> LanguageModel | None:
+                       per_language: int = 600, slots: int = 20) -> LanguageModel | None:
     """Fit on up to ``per_language`` labelled documents of each language outside the held-out fifth.
 
-    A hash of the id picks them. Of a long text the model sees four pieces of 250 characters, one
-    from a hashed place in each quarter."""
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~is_held_out(id_col)).select(
-        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-        (F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(1 << 40)) / float(1 << 40)).alias("pick"))
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    # Twice as many as wanted pass by chance alone, so that ranking them is little work for any language.
-    few = labelled.join(counts, "lang").where(F.col("pick") * F.col("n") < 2 * per_language)
-    spare = F.greatest(F.length("text") - PIECE * PIECES, F.lit(0))
-    pieces = [F.substring("text", 1 + PIECE * k + F.floor(spare * (k + F.pmod(F.xxhash64("id", F.lit(k)), F.lit(1000)) / 1000) / PIECES).cast("int"), F.lit(PIECE))
-              for k in range(PIECES)]
-    sample = (few.select("lang", "pick", "id", F.concat(*pieces).alias("text"))
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "id")))
-              .where(F.col("rank") <= per_language).select("lang", "text", "pick", "id").toPandas().sort_values(["pick", "id", "text"]))
+    A hash of the id deals a language out over ``slots`` and picks as many documents from each. Of a
+    long text the model sees four pieces of 250 characters, one from a hashed place in each quarter."""
+    text, pick = F.col(text_col), F.xxhash64(F.col(id_col), F.lit(1))
+    spare = F.greatest(F.length(text) - PIECE * PIECES, F.lit(0))
+    pieces = [F.substring(text, 1 + PIECE * k + F.floor(spare * (k + F.pmod(F.xxhash64(F.col(id_col), F.lit(2 + k)), F.lit(1000)) / 1000)
+                                                        / PIECES).cast("int"), F.lit(PIECE)) for k in range(PIECES)]
+    each = Window.partitionBy("lang", "slot").orderBy("pick", "id")
+    sample = (docs.where(F.col(lang_col).isNotNull() & text.isNotNull() & ~is_held_out(id_col))
+              .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), pick.alias("pick"), F.pmod(pick, F.lit(slots)).alias("slot"),
+                      F.concat(*pieces).alias("text"))
+              .withColumn("rank", F.row_number().over(each)).where(F.col("rank") <= -(-per_language // slots))
+              .select("lang", "text", "pick", "id").toPandas().sort_values(["pick", "id", "text"]))
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
