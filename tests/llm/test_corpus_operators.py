@@ -169,6 +169,21 @@ def test_mix_of_thousands_of_sources(spark):
     assert all(abs(r.taken - r.target) <= 1.5 for r in found)
 
 
+def test_targets_on_two_columns_hold_together(spark):
+    rows = [(f"s{i % 3}" if i % 3 else None, f"l{i % 4}", 10 + i) for i in range(60)]
+    docs = spark.createDataFrame(rows, "source string, lang string, words long")
+    total = float(sum(n for *_, n in rows))
+    goals = {"source": {None: 0.2 * total, "s1": 0.7 * total, "s2": 0.6 * total},
+             "lang": {"l0": 0.0, "l1": 0.3 * total, "l2": 0.4 * total, "l3": 0.8 * total}}
+    tables = {c: spark.createDataFrame(list(g.items()), f"{c} string, target double") for c, g in goals.items()}
+    rate = {(r.source, r.lang): r.rate for r in mixing.balanced_rates(docs, tables).collect()}
+    for at, goal in enumerate(goals.values()):
+        for value, target in goal.items():
+            assert sum(n * rate[s, l] for s, l, n in rows if (s, l)[at] == value) == pytest.approx(target, abs=1e-5)
+    # Balanced rates are products of one factor per source and one per language.
+    assert rate[None, "l1"] * rate["s1", "l2"] == pytest.approx(rate[None, "l2"] * rate["s1", "l1"])
+
+
 def test_page_text_without_its_surroundings():
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use cookies, many, many.</div>
     <ul class="menu"><li><a href="/">Home</a><li><a href="/b">B</a></ul><div class="post"><h2>Title &amp; more</h2>

@@ -3,16 +3,15 @@
 Every word of a source may be taken a fractional number of times. Of all rates that meet the
 word targets, the balanced ones stay closest to the natural corpus in relative entropy, and
 so have the form ``exp(sum of the multipliers of the constraints a document is under)``. The
-multipliers minimise a convex dual. Under targets on one column each follows from the words of
-its value alone; otherwise each Newton step sums gradient and curvature over the documents on
-Spark. The rates are then rounded into whole copies of documents.
+multipliers minimise a convex dual by Newton steps, for which Spark sums slope and curvature.
+Sources, targets and multipliers are tables, however many there are. The rates are then rounded
+into whole copies of documents.
 """
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tripml.llm.tables import read_table, saved
 
@@ -25,66 +24,63 @@ def word_count(text: Column) -> Column:
     return F.when(blank == "", 0).otherwise(F.size(F.split(blank, " +"))).cast("long")
 
 
-def capped_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
-    """Shares of ``total`` by weight, none above ``most`` times its size.
-
-    What a capped source leaves over goes to the others by weight, until none is above."""
-    targets, open_ = [0.0] * len(sizes), [i for i, s in enumerate(sizes) if s > 0]
-    while open_:
-        left = total - sum(targets)
-        share = left / sum(weights[i] for i in open_)
-        above = [i for i in open_ if weights[i] * share >= most * sizes[i]]
-        for i in above or open_:
-            targets[i] = most * sizes[i] if above else weights[i] * share
-        capped = set(above)
-        open_ = [i for i in open_ if i not in capped] if above else []
-        if total <= sum(targets):
+def in_order(groups: DataFrame, column: str) -> DataFrame:
+    """``groups``, one row per value of a column, with ``place``: their place from 0 in code point order, NULL last.
+
+    Rows are sorted in ranges, so that no task sees all of them."""
+    last = F.col(column).asc_nulls_last()
+    rows = saved(groups.repartitionByRange(last).sortWithinPartitions(last).withColumn("at", F.monotonically_increasing_id()))
+    part = F.shiftright("at", 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return rows.withColumn("part", part).join(offsets, "part").withColumn(
+        "place", F.col("before") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).drop("at", "part", "before")
+
+
+def capped_targets(groups: DataFrame, share: float, most: float) -> DataFrame:
+    """``groups``, which have ``size`` and ``weight``, with ``target``: their part of ``share`` times all sizes by weight.
+
+    No target is above ``most`` times the group's size; the others get what is left over by
+    weight. The words for each unit of weight rise until no further group reaches its limit."""
+    limit, level = F.col("size") * float(most), 0.0
+    total = share * (groups.agg(F.sum("size")).first()[0] or 0)
+    while True:
+        full = limit <= F.col("weight") * level
+        found = groups.where("size > 0").agg(F.sum(F.when(full, limit)).alias("full"), F.sum(F.when(~full, F.col("weight"))).alias("open")).first()
+        if not found["open"] or (higher := (total - (found["full"] or 0.0)) / found["open"]) <= level * (1 + 1e-12):
             break
-    return targets
-
-
-def with_numbers(rows: DataFrame, column: str, numbers: dict, name: str) -> DataFrame:
-    """``rows`` with the number that belongs to the value of a column, NULL being a value too."""
-    schema = StructType([StructField("of_value", rows.schema[column].dataType), StructField(name, DoubleType())])
-    table = rows.sparkSession.createDataFrame([(v, float(n)) for v, n in numbers.items()], schema)
-    return rows.join(F.broadcast(table), F.col(column).eqNullSafe(F.col("of_value")), "left").drop("of_value").fillna(0.0, [name])
-
-
-def with_rates(rows: DataFrame, targets: dict[str, dict], tilt: dict[str, dict]) -> DataFrame:
-    """``rows`` with ``rate``: exp of the sum of a row's multipliers, and 0 where a target is 0."""
-    total, names = F.lit(0.0), [f"tilt_{i}" for i in range(len(targets))]
-    for name, (column, goal) in zip(names, targets.items(), strict=True):
-        rows = with_numbers(rows, column, {v: tilt[column][v] if t > 0 else -np.inf for v, t in goal.items()}, name)
-        total = total + F.col(name)
-    return rows.withColumn("rate", F.exp(total)).drop(*names)
-
-
-def balance(docs: DataFrame, targets: dict[str, dict], steps: int = 50, precision: float = 1e-9) -> dict[str, dict]:
-    """The multipliers under which the tilted words of ``docs`` meet the targets.
-
-    ``docs`` has the columns of ``targets`` and ``words``; ``targets[column][value]`` is the
-    number of words wanted. Targets on several columns hold together where that is possible."""
-    if len(targets) == 1:
-        (column, goal), = targets.items()
-        words = {r[column]: r["words"] for r in docs.groupBy(column).agg(F.sum("words").alias("words")).collect()}
-        return {column: {v: float(np.log(t / words[v])) if t > 0 and words.get(v) else 0.0 for v, t in goal.items()}}
-    names = [(c, v) for c, goal in targets.items() for v in goal]
-    place = {name: i for i, name in enumerate(names)}
-    goal = np.array([targets[c][v] for c, v in names], float)
-    tilt = {c: dict.fromkeys(g, 0.0) for c, g in targets.items()}
-    for _ in range(steps):
-        sums = with_rates(docs, targets, tilt).groupBy(*targets).agg(F.sum(F.col("words") * F.col("rate")).alias("words")).collect()
-        slope, curve = -goal, np.zeros((len(names), len(names)))
-        for row in sums:  # one row per combination of the values under constraint
-            at = [place[c, row[c]] for c in targets]
-            slope[at] += row["words"]
-            curve[np.ix_(at, at)] += row["words"]
-        if np.abs(slope).max(initial=0) <= precision * max(1.0, goal.max(initial=0)):
+        level = higher
+    return groups.withColumn("target", F.least(limit, F.col("weight") * level).cast("double"))
+
+
+def balanced_rates(docs: DataFrame, targets: dict[str, DataFrame], steps: int = 200, precision: float = 1e-9) -> DataFrame:
+    """The rates under which the words of ``docs`` meet the targets: one row per combination of the columns, with ``rate``.
+
+    ``docs`` has ``words`` and the columns of ``targets``; ``targets[column]`` has that column and
+    ``target``, the words wanted of each value. NULL is a value too, and one without a target is
+    free. A Newton step moves the multipliers of one column, among which the dual's curvature is
+    diagonal: every value's slope and curvature are sums over the words as they are now tilted.
+    Columns take turns until all targets hold; if they contradict each other, ``steps`` ends it."""
+    rates = saved(docs.groupBy(*targets).agg(F.sum("words").alias("words")).withColumn("tilt", F.lit(0.0)))
+    tilted = F.col("words") * F.exp("tilt")
+    met = 0
+    for step in range(steps):
+        column = list(targets)[step % len(targets)]
+        now = rates.groupBy(F.col(column).alias("value")).agg(F.sum(tilted).alias("now"))
+        goal = targets[column].select(F.col(column).alias("of"), "target")
+        # Far from the solution, full steps overshoot.
+        by = F.when(F.col("target") <= 0, F.lit(float("-inf"))).when(
+            F.col("now") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (F.col("target") - F.col("now")) / F.col("now"))))
+        moves = saved(now.join(goal, F.col("value").eqNullSafe(F.col("of"))).select(
+            "value", F.coalesce(by, F.lit(0.0)).alias("by"), F.when(F.col("now") > 0, F.abs(F.col("now") - F.col("target"))).alias("gap"), "target"))
+        worst = moves.agg(F.max("gap").alias("gap"), F.max("target").alias("target")).first()
+        met = met + 1 if (worst["gap"] or 0.0) <= precision * max(1.0, worst["target"] or 0.0) else 0
+        if met == len(targets):
             break
-        step = np.clip(np.linalg.lstsq(curve, -slope, rcond=None)[0], -1, 1)  # far from the solution, full steps overshoot
-        for (c, v), by in zip(names, step, strict=True):
-            tilt[c][v] += float(by)
-    return tilt
+        rates = saved(rates.join(moves.select("value", "by"), F.col(column).eqNullSafe(F.col("value")), "left").withColumn(
+            "tilt", F.col("tilt") + F.coalesce("by", F.lit(0.0))).drop("value", "by"))
+    return rates.select(*targets, F.exp("tilt").alias("rate"))
 
 
 def whole_copies(rows: DataFrame, rates: Column, most: float) -> DataFrame:
@@ -131,18 +127,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = saved(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
         F.to_json(F.struct(F.col(source_col).alias("source"))).alias("group"), (F.xxhash64(F.col(id_col)) if pick is None else pick).alias("pick")))
-    sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(),  # one row per source
-                     key=lambda r: (r["source"] is None, r["source"]))
-    names, sizes = [r["source"] for r in sources], [r["size"] for r in sources]
-    goal = dict(zip(names, capped_targets(sizes, [weights[i % len(weights)] for i in range(len(names))],
-                                          share * sum(sizes), most), strict=True))
-    words = saved(rows.groupBy("source", "size").agg(F.sum("size").alias("words")))
-    rated = with_rates(rows, {"source": goal}, balance(words, {"source": goal}))
-    facts = with_numbers(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "source", goal, "target")
-    taken = whole_copies(rated, F.col("rate"), most).alias("t")
-    return taken.join(facts.alias("f"), F.col("t.source").eqNullSafe(F.col("f.source"))).select(
-        F.col("t.id").alias(id_col), "size", "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).alias("taken"))
+    cycle = F.array(*[F.lit(float(w)) for w in weights])
+    sources = in_order(rows.groupBy("source").agg(F.sum("size").alias("size")), "source").withColumn(
+        "weight", F.get(cycle, (F.col("place") % len(weights)).cast("int")))
+    facts = saved(capped_targets(sources, share, most).select("source", F.col("size").alias("source_size"), "target"))
+    rates = balanced_rates(rows.withColumnRenamed("size", "words"), {"source": facts})
+    rates = rates.join(facts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rated = rows.join(rates.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
+    return whole_copies(rated, F.col("rate"), most).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
