@@ -1,11 +1,11 @@
 """Token ids of a corpus in compressed, searchable files.
 
-Documents are range partitioned by id, tokenized and written as shards, one file per task
-and one wavelet matrix (:mod:`tripml.llm.wavelet`) for some millions of ids. Spark's own
-writer commits the files, so a lost task leaves nothing half written and any store that Spark
-can reach will do. A shard is ``TOKENS``, the length of its index and of its data, the index
-(ids and token counts of its documents) and the data; a line feed follows each shard. No
-document is without tokens, so a negative count marks one whose id is NULL.
+Documents are range partitioned by id, tokenized and written as shards: files with one wavelet
+matrix (:mod:`tripml.llm.wavelet`) for some millions of ids each, whatever a task's share of the
+corpus. Spark's own writer commits the files, so a lost task leaves nothing half written and any
+store that Spark can reach will do. A shard is ``TOKENS``, the length of its index and of its data,
+the index (ids and token counts of its documents), the data and a line feed. No document is
+without tokens, so a negative count marks one whose id is NULL.
 """
 
 import json
@@ -15,6 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +31,7 @@ from tripml.storage import new_run_dir
 
 MAGIC = b"TOKENS"
 HEADER = struct.Struct("<6sQQ")
-MEMO = 500_000
+MEMO = 800_000
 END_OF_PART = 2**32 - 1  # no id of any vocabulary
 
 
@@ -90,14 +92,22 @@ class WordTokenizer:
             self.memo[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*parts)
-        new = list(words.difference(self.memo))
-        if len(self.memo) + len(new) > MEMO:  # start anew with what this batch needs
-            self.memo.clear()
-            new = list(words)
+        blanks = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        parts = pc.split_pattern(blanks, " ")
+        coded = parts.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        new = [w for w in words if w not in self.memo]
+        if len(self.memo) + len(new) > MEMO:  # words that this batch shares with earlier ones are worth keeping
+            self.memo = {w: self.memo[w] for w in words if w in self.memo}
         self._learn(new)
-        return [np.frombuffer(b"".join(map(self.memo.__getitem__, p)), "<u4") for p in parts]
+        # Each word's ids lie once in ``known``; the texts take them from there.
+        found = [self.memo[w] for w in words]
+        known = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, taken = np.cumsum(sizes) - sizes, sizes[codes]
+        ends = np.cumsum(taken)
+        ids = known[np.arange(taken.sum()) + np.repeat(starts[codes] - ends + taken, taken)]
+        return np.split(ids, np.r_[0, ends][parts.offsets.to_numpy()[1:-1]])
 
 
 @lru_cache(maxsize=2)
@@ -115,27 +125,24 @@ def pack_shard(doc_ids: list[int | None], tokens: list[np.ndarray], digits: int)
     return HEADER.pack(MAGIC, len(index), len(data)) + index + data
 
 
-def unpack_shards(content: bytes):
-    """Every shard of a file as (document ids, which may be missing, token counts, wavelet matrix)."""
-    at = 0
-    while at < len(content):
-        magic, n_index, n_data = HEADER.unpack_from(content, at)
-        if magic != MAGIC:
-            raise ValueError("not a token file")
-        at += HEADER.size
-        index = np.frombuffer(zstandard.ZstdDecompressor().decompress(content[at: at + n_index]), "<i8").reshape(2, -1)
-        ids = pd.arrays.IntegerArray(index[0].astype(np.int64), index[1] < 0)
-        yield ids, np.abs(index[1]), WaveletMatrix.from_bytes(content[at + n_index: at + n_index + n_data])
-        at += n_index + n_data + 1
+def unpack_shard(content: bytes) -> tuple[pd.arrays.IntegerArray, np.ndarray, WaveletMatrix]:
+    """A shard's document ids, which may be missing, their token counts and the wavelet matrix."""
+    magic, n_index, n_data = HEADER.unpack_from(content)
+    if magic != MAGIC:
+        raise ValueError("not a token file")
+    data = HEADER.size + n_index
+    index = np.frombuffer(zstandard.ZstdDecompressor().decompress(content[HEADER.size: data]), "<i8").reshape(2, -1)
+    ids = pd.arrays.IntegerArray(index[0].astype(np.int64), index[1] < 0)
+    return ids, np.abs(index[1]), WaveletMatrix.from_bytes(content[data: data + n_data])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text", shard_tokens: int = 2_000_000) -> None:
+                      text_col: str = "text", shard_tokens: int = 4_000_000) -> None:
     """Tokenize whole texts and write them under ``path`` in ascending order of id.
 
     Each document ends with ``end_id``; a NULL text counts as empty and has that id alone. Rows
-    that repeat an id are written as they are, and those with a NULL id come first. ``path`` must
-    not exist yet."""
+    that repeat an id are written as they are, and those with a NULL id come first. A shard ends
+    with the document that brings it to ``shard_tokens``. ``path`` must not exist yet."""
     with open(tokenizer, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -160,7 +167,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
      .repartitionByRange("id").sortWithinPartitions("id")
      # pandas would turn a column of integers with NULL into floats.
      .select(F.coalesce("id", F.lit(0)).alias("id"), F.isnull("id").alias("missing"), "text")
-     .mapInPandas(shards, "shard binary").select(F.col("shard").cast("string")).write.text(path))
+     .mapInPandas(shards, "shard binary").select(F.col("shard").cast("string"))
+     .write.option("maxRecordsPerFile", 1).text(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -171,21 +179,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches):
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"], strict=True):
-                for number, (ids, counts, matrix) in enumerate(unpack_shards(content)):
-                    tokens, ends = matrix.to_array().astype("<u4"), np.cumsum(counts)
-                    yield pd.DataFrame({
-                        "first": -2**63 if ids[0] is pd.NA else int(ids[0]), "file": file, "number": number, "doc_id": ids, "start": ends - counts,
-                        "n_tokens": counts,
-                        "ids_crc32": [zlib.crc32(tokens[e - n: e].tobytes()) for e, n in zip(ends, counts, strict=True)]})
-
-    rows = saved(spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(
-        documents, "first long, file string, number int, doc_id long, start long, n_tokens long, ids_crc32 long"))
+                ids, counts, matrix = unpack_shard(content)
+                tokens, ends = matrix.to_array().astype("<u4"), np.cumsum(counts)
+                yield pd.DataFrame({
+                    "first": -2**63 if ids[0] is pd.NA else int(ids[0]), "file": file, "doc_id": ids, "start": ends - counts,
+                    "n_tokens": counts,
+                    "ids_crc32": [zlib.crc32(tokens[e - n: e].tobytes()) for e, n in zip(ends, counts, strict=True)]})
+
+    rows = saved(spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content").mapInPandas(
+        documents, "first long, file string, doc_id long, start long, n_tokens long, ids_crc32 long"))
     # One row per shard of millions of tokens.
-    before = Window.orderBy("first", "file", "number").rowsBetween(Window.unboundedPreceding, -1)
-    shard = ["first", "file", "number"]
-    offsets = rows.groupBy(shard).agg(F.sum("n_tokens").alias("size")).select(
-        *shard, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return rows.join(offsets, shard).select(
+    before = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("first", "file").agg(F.sum("n_tokens").alias("size")).select(
+        "file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    return rows.join(offsets, "file").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 
