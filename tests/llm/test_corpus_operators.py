@@ -57,7 +57,9 @@ def test_exact_duplicates_by_brute_force(docs):
         assert got[i] == (keep, len(same), hashlib.sha256(p.encode()).hexdigest())
 
 
-def test_near_duplicates_by_brute_force(spark):
+@pytest.mark.parametrize("tile", [512, 1])
+def test_near_duplicates_by_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(minhash_dedup, "TILE", tile)
     rng = np.random.default_rng(3)
     base = [[f"w{x}" for x in rng.integers(0, 5000, 120)] for _ in range(6)]
     texts = []
@@ -77,8 +79,10 @@ def test_near_duplicates_by_brute_force(spark):
         i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
-def test_documents_that_are_only_alike_make_no_square_of_rows(spark, monkeypatch):
-    shared, n, rows = " ".join(f"w{i}" for i in range(400)), 200, []
+@pytest.mark.parametrize(("n", "tile"), [(200, 512), (200, 16), (800, 16)])
+def test_documents_that_are_only_alike_make_no_square_of_rows(spark, monkeypatch, n, tile):
+    monkeypatch.setattr(minhash_dedup, "TILE", tile)
+    shared, rows = " ".join(f"w{i}" for i in range(400)), []
     texts = [f"{shared} " + " ".join(f"d{i // 2 if i < 20 else i}x{j}" for j in range(90)) + f" end{i}" for i in range(n)]
 
     def counted(df, saved=minhash_dedup.saved):
@@ -89,7 +93,7 @@ def test_documents_that_are_only_alike_make_no_square_of_rows(spark, monkeypatch
     monkeypatch.setattr(minhash_dedup, "saved", counted)
     found = minhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 20 else i for i in range(n)}
-    assert max(rows) <= 2 * minhash_dedup.BANDS * n
+    assert max(rows) <= 2 * minhash_dedup.BANDS * n, rows
 
 
 def test_bpe_equals_the_library_and_decodes_to_the_text(docs):

@@ -17,7 +17,7 @@ than connect its components, so many documents that are alike but not near copie
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripml.llm.bpe import batches_of
@@ -103,35 +103,71 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side[0], "a").join(side[1], "b").mapInPandas(check, "a long, b long")
 
 
-def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, percent: int) -> DataFrame:
+def leading_shingles(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Groups ``(band, id, lone)`` of documents that share one of their rarest shingles.
+
+    Two sets of this similarity share one of the first few shingles of each, in any common order,
+    and it comes still earlier in the smaller set, where it is marked ``lone``. With the rarest
+    first, documents that have only a frame in common do not meet."""
+    def spread(batches):
+        for batch in batches:
+            n = batch["set"].str.len().to_numpy() // 8
+            yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), n), "shingle": np.frombuffer(b"".join(batch["set"]), "<i8"),
+                                "larger": np.repeat(n - -(-percent * n // 100) + 1, n),
+                                "smaller": np.repeat(n - -(-2 * percent * n // (100 + percent)) + 1, n)})
+
+    rows = docs.join(sets.select("id", "set"), "id").mapInPandas(spread, "id long, shingle long, larger long, smaller long")
+    often = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("id").orderBy("n", "shingle")
+    return rows.join(often, "shingle").withColumn("place", F.row_number().over(order)).where("place <= larger AND n > 1").groupBy(
+        numbered(F.xxhash64("shingle"), F.lit(0)).alias("band"), "id").agg(F.expr("bool_or(place <= smaller)").alias("lone"))
+
+
+def open_buckets(known: DataFrame, compared: int) -> DataFrame:
+    """Buckets of more than ``compared`` documents in several components, ``(band, main, columns, lines)``.
+
+    All documents of a bucket fill so many columns of tiles. Those to compare with them fill so
+    many lines: the ones marked ``lone`` or, if fewer, the ones outside the largest component,
+    which is then given as ``main``."""
+    parts = known.groupBy("band", "label").agg(F.count("*").alias("n"), F.count_if("lone").alias("lone"))
+    apart = F.col("n") - F.col("top.n")
+    return parts.groupBy("band").agg(
+        F.count("*").alias("labels"), F.sum("n").alias("n"), F.sum("lone").alias("lone"), F.max(F.struct("n", "label")).alias("top")
+    ).where((F.col("labels") > 1) & (F.col("n") > compared) & (F.col("lone") > 0)).select(
+        "band", F.when(apart <= F.col("lone"), F.col("top.label")).alias("main"), F.ceil(F.col("n") / TILE).cast("int").alias("columns"),
+        F.ceil(F.least(apart, "lone") / TILE).cast("int").alias("lines"))
+
+
+def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Documents still to compare on full sets, ``(tile, id, label, apart, other)``.
 
-    In each tile those marked ``apart``, which are outside the largest component of a bucket, may
+    In each tile those marked ``apart``, mostly outside the largest component of a bucket, may
     be linked to some of those marked ``other``, by their sketches. ``members`` has ``band, id``.
     A bucket's pairs are split into tiles of bounded size, and tiles are dealt evenly. A pair
-    counts only in the first band that it shares."""
-    known = members.join(labels, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("label"))
-    parts = known.groupBy("band", "label").agg(F.count("*").alias("n"))
-    # A bucket of two has been compared; one of a single component has nothing to add.
-    open_ = parts.groupBy("band").agg(F.count("*").alias("labels"), F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("top")
-                                      ).where("labels > 1 AND n > 2").select(
-        "band", F.col("top.label").alias("main"), F.ceil(F.col("n") / TILE).cast("int").alias("columns"),
-        F.ceil((F.col("n") - F.col("top.n")) / TILE).cast("int").alias("lines"))
-    rows = known.join(open_, "band")
+    counts only in the first band that it shares. A bucket with more documents apart than one
+    tile holds is first split anew, by rare shingles."""
+    known = members.join(labels, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("label"),
+                                                       F.lit(True).alias("lone"))
+    buckets = saved(open_buckets(known, compared=2))  # a bucket of two has been compared
+    rows = known.join(buckets.where("lines = 1"), "band")
+    crowd = saved(known.join(buckets.where("lines > 1").select("band"), "band").select("id", "label").distinct())
+    if not crowd.isEmpty():
+        split = saved(leading_shingles(crowd.select("id"), sets, percent).join(crowd, "id").select("band", "id", "label", "lone"))
+        rows = rows.unionByName(split.join(open_buckets(split, compared=1), "band"))
+    rows = rows.withColumn("lone", F.coalesce(F.col("label") != F.col("main"), "lone"))
     pick = F.xxhash64("id")
     column, line = F.pmod(pick, F.col("columns")).cast("int"), F.pmod(pick, F.col("lines")).cast("int")
     everyone = rows.withColumn("column", column).withColumn("line", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
-    apart = rows.where("label <> main").withColumn("line", line).withColumn(
+    apart = rows.where("lone").withColumn("line", line).withColumn(
         "column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
     tiles = saved(everyone.withColumn("apart", F.lit(False)).unionByName(apart.withColumn("apart", F.lit(True))).select(
-        numbered(F.xxhash64("band", "line", "column"), F.col("band").bitwiseAND(63)).alias("tile"), "id", "label", "apart",
-        (F.col("label") == F.col("main")).alias("main")))
+        numbered(F.xxhash64("band", "line", "column"), F.col("band").bitwiseAND(63)).alias("tile"), "id", "label", "apart", "lone"))
     groups = max(1, tiles.count() // 20_000)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("tile", kind="stable").reset_index(drop=True)
         registers = np.frombuffer(b"".join(group["sketch"]), "<u2").reshape(-1, REGISTERS)
-        ids, label, n, apart, main, tile = (group[c].to_numpy() for c in ("id", "label", "n_shingles", "apart", "main", "tile"))
+        ids, label, n, apart, lone, tile = (group[c].to_numpy() for c in ("id", "label", "n_shingles", "apart", "lone", "tile"))
         ends = np.flatnonzero(np.diff(tile, append=tile[-1] + 1)) + 1
         open_ = np.zeros(len(group), bool)
         for start, end in zip([0, *ends[:-1]], ends, strict=True):
@@ -139,7 +175,7 @@ def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, percent
             others = here[~apart[here]]
             for i in here[apart[here]]:
                 # Two documents that are both apart meet twice, once from either side.
-                with_ = others[(label[others] != label[i]) & (main[others] | (ids[others] > ids[i]))]
+                with_ = others[(label[others] != label[i]) & (~lone[others] | (ids[others] > ids[i]))]
                 before = (registers[with_, :number * ROWS] == registers[i, :number * ROWS]).reshape(len(with_), number, ROWS)
                 with_ = with_[~before.all(axis=2).any(axis=1)]
                 if len(with_):
@@ -233,7 +269,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .join(distinct.select("id", "sketch"), "id"))
     links = saved(confirmed(pairs, sets, percent))
     labels = saved(component_labels(links))
-    tiles = stragglers(placed.select("band", "id"), labels, distinct, percent)
+    tiles = stragglers(placed.select("band", "id"), labels, distinct, sets, percent)
     labels = component_labels(links.unionByName(tile_links(tiles, sets, percent)))
     classes = distinct.select("digest", F.col("id").alias("first")).join(
         labels.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component_id", "first").alias("of"))
