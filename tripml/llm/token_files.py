@@ -9,6 +9,7 @@ without tokens, so a negative count marks one whose id is NULL.
 """
 
 import json
+import re
 import struct
 import zlib
 from functools import lru_cache
@@ -32,6 +33,8 @@ from tripml.storage import new_run_dir
 MAGIC = b"TOKENS"
 HEADER = struct.Struct("<6sQQ")
 MEMO = 800_000
+#: From the first character on that may need normalizing or is part of a mark; below U+0300 nothing combines.
+ODD = re.compile("[^\n!-;=-~\xa1-\xac\xae-\u02ff][^\n]*")
 END_OF_PART = 2**32 - 1  # no id of any vocabulary
 
 
@@ -74,11 +77,12 @@ class WordTokenizer:
         self.piece_memo.update(zip(pieces, cut_bytes(np.array(found.ids, "<u4"), np.cumsum(sizes)), strict=True))
 
     def _learn(self, parts: list[str]) -> None:
-        # Below U+0300 nothing combines, so normalization has nothing to do.
-        plain = [p for p in parts if self.pieces and p.isprintable() and "<" not in p
-                 and (p.isascii() or max(p) < "\u0300")]
+        joined, odd = "\n".join(parts) + "\n", set(parts)
+        if self.pieces:
+            odd = {joined[joined.rfind("\n", 0, m.start()) + 1: m.end()] for m in ODD.finditer(joined)}
+        plain = [p for p in parts if p not in odd]
         if plain:
-            pieces = self.pieces.findall("\n".join(plain).lower() + "\n")
+            pieces = self.pieces.findall("\n".join(plain).lower() + "\n" if odd else joined.lower())
             wanted = set(pieces)
             if len(self.piece_memo) + len(wanted) > MEMO:
                 self.piece_memo.clear()
@@ -87,12 +91,14 @@ class WordTokenizer:
             ids = np.frombuffer(b"".join(map(self.piece_memo.__getitem__, pieces)), "<u4")
             ends = np.flatnonzero(ids == END_OF_PART)
             self.memo.update(zip(plain, cut_bytes(np.delete(ids, ends), ends - np.arange(len(ends))), strict=True))
-        hard = [p for p in parts if p not in self.memo]
+        hard = list(odd)
         for part, found in zip(hard, self.whole.encode_batch(hard, add_special_tokens=False), strict=True):
             self.memo[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         blanks = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        if self.pieces:  # the tokenizer lower-cases all but its own marks, which hold a "<"
+            blanks = pc.if_else(pc.match_substring(blanks, "<"), blanks, pc.ascii_lower(blanks))
         parts = pc.split_pattern(blanks, " ")
         coded = parts.flatten().dictionary_encode()
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -151,7 +157,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         ids, tokens, size = [], [], 0
         for batch in batches:
             texts, at = batch["text"].fillna("").tolist(), 0
-            for part in batches_of(texts):
+            for part in batches_of(texts, 6_000_000):
                 for found in words.encode(part):
                     ids.append(None if batch["missing"].iloc[at] else int(batch["id"].iloc[at]))
                     tokens.append(np.append(found, np.uint32(end_id)))
