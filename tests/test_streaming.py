@@ -55,6 +55,31 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf001, feed_parts, resume
     assert set(got) == brute_force_kept(feed, ok_ids)
 
 
+def test_redelivery_out_of_order_is_dropped(spark, sf001, tmp_path):
+    """Invented arrivals of one line: a copy of the first delivery comes after a later delivery was kept."""
+    line = next(r.line for r in split_well_formed(spark.read.parquet(os.path.join(sf001, "trip_feed.parquet")))[0]
+                .select("msg_id").join(spark.read.parquet(os.path.join(sf001, "trip_feed.parquet")), "msg_id").take(1))
+    folder, base = tmp_path / "feed", str(tmp_path / "ingest")
+    folder.mkdir()
+    for part, minutes in enumerate([[0, 10], [120], [30, 90, 181], [190]]):
+        pd.DataFrame({"msg_id": [part * 1000 + m for m in minutes], "source": "a", "line": line,
+                      "received_at": pd.to_datetime([f"2013-03-01 {m // 60:02}:{m % 60:02}:00" for m in minutes]).astype("datetime64[us]"),
+                      }).to_parquet(folder / f"part-{part}.parquet", index=False)
+        trips_path, _ = ingest_feed_stream(spark, str(folder), base)
+    assert sorted(r.msg_id for r in read_ingested(spark, trips_path).collect()) == [0, 1120, 2181]
+
+
+def test_high_fare_windows_add_up_over_restarts(spark, sf001, feed_parts, tmp_path):
+    _, parts, _ = feed_parts
+    folder, base = tmp_path / "feed", str(tmp_path / "base")
+    folder.mkdir()
+    for i, part in enumerate(parts):
+        part.to_parquet(folder / f"part-{i}.parquet", index=False)
+        trips_path, _ = ingest_feed_stream(spark, str(folder), base)
+        streamed = aggregates.stream_high_fare_windows(spark, trips_path, base, snapshot_every=1)
+    assert norm_rows(streamed.collect()) == norm_rows(aggregates.high_fare_windows(read_ingested(spark, trips_path)).collect())
+
+
 def test_ingested_rows_are_the_parsed_lines(spark, sf001, resumed_ingest):
     _, trips_path, _ = resumed_ingest
     ingested = read_ingested(spark, trips_path)

@@ -1,13 +1,12 @@
 """Running aggregates over streams.
 
 * feed cleaning counts: one global running count, updated per micro-batch;
-* hourly high-fare windows over ingested trips: one count per clock hour, open to
-  late trips for good, so no pickup time can close another hour;
+* hourly high-fare windows over ingested trips: counts per clock hour and batch, summed
+  when read, so that the stream keeps no hours and no pickup time can close another hour;
 * accuracy per run and pickup day over a stream of stored predictions.
 
-Each writes updated rows per micro-batch (update mode) through
-:class:`~tripml.streaming.runner.BatchVersions`; the current result is the
-latest version per key.
+Each writes rows per micro-batch through :class:`~tripml.streaming.runner.BatchVersions`;
+the current result is the latest version per key, or the sum of its counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from tripml.functions.pickup import as_instant, as_wall_clock, pickup_date, wall
 from tripml.functions.trips import valid_trip
 from tripml.operators.feed import micros_between, parse_feed_lines
 from tripml.streaming.feed import INGESTED_SCHEMA
-from tripml.streaming.runner import BatchVersions, latest_versions, run_available, stream_paths
+from tripml.streaming.runner import BatchVersions, latest_versions, run_available, stream_paths, summed_counts
 
 CLEANING_COUNTS_DDL = "n_input bigint, n_clean bigint, n_removed bigint"
 WINDOWS_DDL = "window_start timestamp_ntz, window_end timestamp_ntz, n_trips bigint, n_high_fare bigint"
@@ -69,9 +68,11 @@ def high_fare_windows(trips: DataFrame, max_delay_seconds: int = 86400) -> DataF
 
 def stream_high_fare_windows(spark: SparkSession, trips_path: str, base: str, snapshot_every: int = 100) -> DataFrame:
     trips = spark.readStream.schema(INGESTED_SCHEMA).parquet(trips_path)
-    path = _run_versions(high_fare_windows(trips), base, "high_fare_windows", ["window_start"], WINDOWS_DDL,
-                         snapshot_every)
-    return latest_versions(spark, path, ["window_start"], WINDOWS_DDL)
+    keys = ["window_start", "window_end"]
+    path, ckpt = stream_paths(base, "high_fare_windows")
+    sink = BatchVersions(path, keys, WINDOWS_DDL, snapshot_every, current=summed_counts, of=high_fare_windows)
+    run_available(trips.writeStream.option("checkpointLocation", ckpt).foreachBatch(sink))
+    return summed_counts(spark, path, keys, WINDOWS_DDL)
 
 
 def accuracy_by_pickup_day(preds: DataFrame) -> DataFrame:

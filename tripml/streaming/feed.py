@@ -4,7 +4,7 @@ Lines are checked and parsed exactly as the batch ingest does. A well-formed
 line is a redelivery, and dropped, when a line with the same text was kept at
 most ``window`` earlier. The rule is sequential per text, so it runs as state in
 ``applyInPandasWithState``: texts fall into a fixed number of hash buckets, and
-each bucket's state holds its texts kept within the last window and when. Each
+each bucket's state holds its texts kept lately and every time at which one was kept. Each
 call handles one bucket's rows of a micro-batch with numpy. The state knows a text
 by its digest and forgets it once a line of the bucket is newer by the window and an
 allowance for slow channels. No line is ever dropped for being late: a copy later than
@@ -50,65 +50,65 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-_STATE_DDL = "digests array<string>, last_kept_us array<long>, newest_us long"
+_STATE_DDL = "digests array<string>, kept_us array<long>, newest_us long"
 
 
 def _keep_first_per_window(window_us: int, lag_us: int):
     """The per-bucket state function. It is self-contained (numpy and pandas
     only) so that Python workers can run it without this package installed."""
 
-    def chain(times, last):
+    def chain(times):
         """Indexes kept from sorted delivery times: each kept copy is the first one
-        more than the window after the previous kept copy. Nothing within the window
-        of ``last``, a copy kept in an earlier batch, is kept."""
-        kept = []
-        i = 0
+        more than the window after the previous kept copy."""
+        kept, i = [], 0
         while i < len(times):
-            if last is not None and abs(times[i] - last) <= window_us:
-                i = int(np.searchsorted(times, last + window_us, side="right"))
-                last = None
-                continue
             kept.append(i)
             i = int(np.searchsorted(times, times[i] + window_us, side="right"))
         return np.array(kept, dtype=np.int64)
 
+    def near_kept(lines, times, old_lines, old_times):
+        """Whether a copy of each line was kept in an earlier batch, at most the window before or after it."""
+        codes = pd.factorize(np.concatenate([old_lines, lines]))[0]
+        all_times, n_old = np.concatenate([old_times, times]), len(old_lines)
+        order = np.lexsort((all_times, codes))
+        codes, at, old = codes[order], all_times[order], order < n_old
+        place = np.arange(len(order))
+        near = np.zeros(len(order), dtype=bool)
+        before = np.maximum.accumulate(np.where(old, place, -1))
+        after = np.minimum.accumulate(np.where(old, place, len(order))[::-1])[::-1]
+        for other, known in ((before, before >= 0), (after, after < len(order))):
+            other = np.where(known, other, 0)
+            near |= known & (codes[other] == codes) & (np.abs(at - at[other]) <= window_us)
+        found = np.empty(len(order), dtype=bool)
+        found[order] = near
+        return found[n_old:]
+
     def keep(key, frames, state):
-        newest = 0
-        if state.exists:
-            digests, lasts, newest = state.get
-            prior = pd.Series(np.asarray(lasts, dtype=np.int64), index=pd.Index(digests, dtype=object))
-        else:
-            prior = pd.Series([], dtype=np.int64, index=pd.Index([], dtype=object))
+        digests, kept_us, newest = state.get if state.exists else ([], [], 0)
+        digests, kept_us = np.array(digests, dtype=object), np.array(kept_us, dtype=np.int64)
         frames = [f for f in frames if len(f)]
         out = None
         if frames:
             rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
             times = rows["received_at"].values.astype("datetime64[us]").astype(np.int64)
-            lines = rows["_digest"].values
+            lines = rows["_digest"].to_numpy(dtype=object)
             newest = max(newest, int(times.max()))
-            order = np.lexsort((rows["msg_id"].values, times, lines))
+            fresh = np.flatnonzero(~near_kept(lines, times, digests, kept_us))
+            order = fresh[np.lexsort((rows["msg_id"].values[fresh], times[fresh], lines[fresh]))]
             rows, times, lines = rows.iloc[order], times[order], lines[order]
-            starts = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]])
-            ends = np.r_[starts[1:], len(lines)]
-            before = prior.reindex(lines[starts]).values
+            starts = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]]) if len(lines) else np.array([], dtype=np.int64)
+            ends = np.r_[starts[1:], len(lines)] if len(lines) else starts
             kept = np.zeros(len(rows), dtype=bool)
-            single = (ends - starts) == 1
-            # One delivery of a text in this batch: kept unless a copy was kept within the window.
-            lone = starts[single]
-            lone_before = before[single]
-            kept[lone] = np.isnan(lone_before) | (np.abs(times[lone] - np.nan_to_num(lone_before)) > window_us)
+            kept[starts] = True
             # Several deliveries: walk the chain of kept copies.
-            for s_, e_, b_ in zip(starts[~single], ends[~single], before[~single]):
-                idx = chain(times[s_:e_], None if np.isnan(b_) else int(b_))
-                kept[s_ + idx] = True
-            kept_rows = rows[kept]
-            if len(kept_rows):
-                latest = pd.Series(times[kept], index=pd.Index(lines[kept], dtype=object))
-                latest = latest.groupby(level=0).max()
-                prior = pd.concat([prior[~prior.index.isin(latest.index)], latest])
-                out = kept_rows[["msg_id", "source", "received_at", "line"]]
-        prior = prior[prior.values + window_us + lag_us >= newest]
-        state.update((list(prior.index), [int(v) for v in prior.values], newest))
+            several = ends - starts > 1
+            for s_, e_ in zip(starts[several], ends[several]):
+                kept[s_ + chain(times[s_:e_])] = True
+            if kept.any():
+                digests, kept_us = np.concatenate([digests, lines[kept]]), np.concatenate([kept_us, times[kept]])
+                out = rows.loc[kept, ["msg_id", "source", "received_at", "line"]]
+        recent = kept_us + window_us + lag_us >= newest
+        state.update((digests[recent].tolist(), kept_us[recent].tolist(), newest))
         if out is not None:
             yield out
 
