@@ -60,6 +60,7 @@ def test_exact_duplicates_by_brute_force(docs):
 @pytest.mark.parametrize("tile", [512, 1])
 def test_near_duplicates_by_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(minhash_dedup, "TILE", tile)
+    monkeypatch.setattr(minhash_dedup, "LINES", 1)
     rng = np.random.default_rng(3)
     base = [[f"w{x}" for x in rng.integers(0, 5000, 120)] for _ in range(6)]
     texts = []
@@ -82,6 +83,7 @@ def test_near_duplicates_by_brute_force(spark, monkeypatch, tile):
 @pytest.mark.parametrize(("n", "tile"), [(200, 512), (200, 16), (800, 16)])
 def test_documents_that_are_only_alike_make_no_square_of_rows(spark, monkeypatch, n, tile):
     monkeypatch.setattr(minhash_dedup, "TILE", tile)
+    monkeypatch.setattr(minhash_dedup, "LINES", 1)
     shared, rows = " ".join(f"w{i}" for i in range(400)), []
     texts = [f"{shared} " + " ".join(f"d{i // 2 if i < 20 else i}x{j}" for j in range(90)) + f" end{i}" for i in range(n)]
 

@@ -29,6 +29,7 @@ REGISTERS = BANDS * ROWS
 BASE, TOP = 1.02, 1500       # factor between steps, and the highest register value
 DOUBT = 12.5                 # log-likelihood by which a pair may fall short: five standard deviations
 TILE = 512                   # documents on each side of a tile
+LINES = 8                    # lines of tiles up to which a bucket's rows, repeated in each, stay in proportion
 FACTORS = np.random.default_rng(11).integers(0, 1 << 31, (2, REGISTERS), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -144,13 +145,13 @@ def stragglers(members: DataFrame, labels: DataFrame, sketch: DataFrame, sets: D
     In each tile those marked ``apart``, mostly outside the largest component of a bucket, may
     be linked to some of those marked ``other``, by their sketches. ``members`` has ``band, id``.
     A bucket's pairs are split into tiles of bounded size, and tiles are dealt evenly. A pair
-    counts only in the first band that it shares. A bucket with more documents apart than one
-    tile holds is first split anew, by rare shingles."""
+    counts only in the first band that it shares. A bucket with more documents apart than
+    ``LINES`` tiles hold is first split anew, by rare shingles."""
     known = members.join(labels, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("label"),
                                                        F.lit(True).alias("lone"))
     buckets = saved(open_buckets(known, compared=2))  # a bucket of two has been compared
-    rows = known.join(buckets.where("lines = 1"), "band")
-    crowd = saved(known.join(buckets.where("lines > 1").select("band"), "band").select("id", "label").distinct())
+    rows = known.join(buckets.where(F.col("lines") <= LINES), "band")
+    crowd = saved(known.join(buckets.where(F.col("lines") > LINES).select("band"), "band").select("id", "label").distinct())
     if not crowd.isEmpty():
         split = saved(leading_shingles(crowd.select("id"), sets, percent).join(crowd, "id").select("band", "id", "label", "lone"))
         rows = rows.unionByName(split.join(open_buckets(split, compared=1), "band"))
