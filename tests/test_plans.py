@@ -1,8 +1,12 @@
 """Physical-plan checks: pushdown, pruning, no Python in batch jobs, no global windows."""
 
+import re
+
 import pytest
 
+from tripml.operators.fleet import with_recent_traffic
 from tripml.plans import evaluation, feed, splits, trips
+from tripml.sources.tables import read_trips
 
 
 def physical(df):
@@ -46,3 +50,9 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf001, job):
 @pytest.mark.parametrize("job", [evaluation.auc_roc, evaluation.roc_curve_thinned, splits.stratified_split])
 def test_running_sums_have_no_single_partition_exchange(spark, sf001, job):
     assert "SinglePartition" not in physical(job(spark, sf001))
+
+
+def test_looking_back_over_traffic_reads_every_second_once(spark, sf0001):
+    rows = with_recent_traffic(read_trips(spark, sf0001))
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", rows._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}

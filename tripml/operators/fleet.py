@@ -117,24 +117,36 @@ def _seconds(ts) -> Column:
 def with_recent_traffic(trips: DataFrame, window: int = 3600, longest: int = 10_800) -> DataFrame:
     """The feature table with the trips that ended in the ``window`` seconds up to each pickup.
 
-    Ended trips are summed per second first. Each second counts in its own stretch of time and the
-    next, so that every look back stays inside one stretch, of at most two windows' seconds."""
+    Trips are summed per second of their end, and time is cut into stretches of one window. What a
+    pickup looks back on is the start of its own stretch and the rest of the one before: two running
+    sums, so that a second costs the same however many seconds of the window are busy."""
     rows = prepare_trips(trips, keys=[*TRIP_KEY, "trip_time_in_secs"]).withColumn(
         "at", _seconds(wall_clock_time("pickup_datetime")))
-    secs = F.col("trip_time_in_secs")
-    ended = (
-        rows.where(secs.between(1, longest)).groupBy((F.col("at") + secs).alias("at"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("trip_distance").alias("miles"), F.sum(secs).alias("secs"))
+    secs = F.when(F.col("trip_time_in_secs").between(1, longest), F.col("trip_time_in_secs"))
+    pickup = F.struct("at", F.lit(True).alias("pickup"), F.lit(None).cast("double").alias("miles"), F.lit(None).cast("int").alias("secs"))
+    end = F.struct((F.col("at") + secs).alias("at"), F.lit(False).alias("pickup"), F.col("trip_distance").alias("miles"), secs.alias("secs"))
+    seconds = (
+        rows.select(F.inline(F.array(pickup, end))).where(F.col("at").isNotNull())
+        .groupBy("at").agg(F.max("pickup").alias("pickup"), F.count("secs").alias("n"), F.sum("miles").alias("miles"), F.sum("secs").alias("secs"))
     )
-    stretch = F.floor(F.col("at") / F.lit(window))
-    ended = ended.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).withColumn("pickup", F.lit(False))
-    pickups = rows.select("at").distinct().withColumn("stretch", stretch).withColumn("pickup", F.lit(True))
-    back = Window.partitionBy("stretch").orderBy("at").rangeBetween(1 - window, 0)
+    stretch, offset = F.floor(F.col("at") / F.lit(window)), F.pmod("at", F.lit(window))
+    own = F.struct(stretch.alias("stretch"), F.lit(True).alias("own"))
+    following = F.struct((stretch + 1).alias("stretch"), F.lit(False).alias("own"))
+    placed = seconds.withColumn("offset", offset).select(
+        "*", F.inline(F.when(F.col("n") > 0, F.array(own, following)).otherwise(F.array(own))))
+    by_offset = Window.partitionBy("stretch")
+    started = by_offset.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
+    rest = by_offset.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def recent(column: str) -> Column:
+        value = F.col(column)
+        return (F.coalesce(F.sum(F.when(F.col("own"), value)).over(started), F.lit(0))
+                + F.coalesce(F.sum(F.when(~F.col("own"), value)).over(rest), F.lit(0)))
+
     traffic = (
-        ended.unionByName(pickups, allowMissingColumns=True)
-        .select("at", "pickup", F.coalesce(F.sum("n").over(back), F.lit(0)).alias("n_recent"),
-                (F.sum("miles").over(back) / (F.sum("secs").over(back) / 3600)).alias("recent_mph"))
-        .where("pickup").drop("pickup")
+        placed.select("at", "own", "pickup", *[recent(c).alias(c) for c in ("n", "miles", "secs")])
+        .where(F.col("own") & F.col("pickup"))
+        .select("at", F.col("n").alias("n_recent"), F.when(F.col("n") > 0, F.col("miles") / (F.col("secs") / 3600)).alias("recent_mph"))
     )
     return rows.join(traffic, "at").select(*PREPARED_COLUMNS, "n_recent", "recent_mph")
 
