@@ -104,3 +104,10 @@ def test_one_class_training_rows_fail_clearly(spark):
                                "trip_distance double, passenger_count int, pickup_hour int, pickup_dayofweek int, label int")
     with pytest.raises(ValueError, match="both classes"):
         models.train_and_evaluate("x", models.make_learner("linear_svm"), df, df)
+
+
+def test_equal_rows_are_fitted_once_and_weigh_as_many(spark):
+    df = spark.createDataFrame([(1.0, 0)] * 300 + [(1.0, 1)] * 100 + [(2.0, 1)] * 50, "x double, label int")
+    rows = models.weighted_rows(df, features=["x"])
+    assert sorted((r.features[0], r.label, r.weight) for r in rows.collect()) == [(1.0, 0, 300), (1.0, 1, 100), (2.0, 1, 50)]
+    rows.unpersist()

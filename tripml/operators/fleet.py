@@ -119,12 +119,13 @@ def with_recent_traffic(trips: DataFrame, window: int = 3600, longest: int = 10_
 
     Trips are summed per second of their end, and time is cut into stretches of one window. What a
     pickup looks back on is the start of its own stretch and the rest of the one before: two running
-    sums, so that a second costs the same however many seconds of the window are busy."""
+    sums, so that a second costs the same however many seconds of the window are busy. Miles are
+    summed as decimals, which gives the same sum in any order."""
     rows = prepare_trips(trips, keys=[*TRIP_KEY, "trip_time_in_secs"]).withColumn(
         "at", _seconds(wall_clock_time("pickup_datetime")))
     secs = F.when(F.col("trip_time_in_secs").between(1, longest), F.col("trip_time_in_secs"))
-    pickup = F.struct("at", F.lit(True).alias("pickup"), F.lit(None).cast("double").alias("miles"), F.lit(None).cast("int").alias("secs"))
-    end = F.struct((F.col("at") + secs).alias("at"), F.lit(False).alias("pickup"), F.col("trip_distance").alias("miles"), secs.alias("secs"))
+    pickup = F.struct("at", F.lit(True).alias("pickup"), F.lit(None).cast("decimal(17,15)").alias("miles"), F.lit(None).cast("int").alias("secs"))
+    end = F.struct((F.col("at") + secs).alias("at"), F.lit(False).alias("pickup"), F.col("trip_distance").cast("decimal(17,15)").alias("miles"), secs.alias("secs"))
     seconds = (
         rows.select(F.inline(F.array(pickup, end))).where(F.col("at").isNotNull())
         .groupBy("at").agg(F.max("pickup").alias("pickup"), F.count("secs").alias("n"), F.sum("miles").alias("miles"), F.sum("secs").alias("secs"))
@@ -146,7 +147,7 @@ def with_recent_traffic(trips: DataFrame, window: int = 3600, longest: int = 10_
     traffic = (
         placed.select("at", "own", "pickup", *[recent(c).alias(c) for c in ("n", "miles", "secs")])
         .where(F.col("own") & F.col("pickup"))
-        .select("at", F.col("n").alias("n_recent"), F.when(F.col("n") > 0, F.col("miles") / (F.col("secs") / 3600)).alias("recent_mph"))
+        .select("at", F.col("n").alias("n_recent"), F.when(F.col("n") > 0, F.col("miles").cast("double") / (F.col("secs") / 3600)).alias("recent_mph"))
     )
     return rows.join(traffic, "at").select(*PREPARED_COLUMNS, "n_recent", "recent_mph")
 

@@ -46,14 +46,15 @@ def auc_from_cumulative(cum: DataFrame, by) -> DataFrame:
 
 
 def auc_roc(scored: DataFrame, by, score: str = "score", label: str = "label",
-            n_ranges: int = None, cuts=None) -> DataFrame:
+            n_ranges: int = None, cuts=None, weight: str = None) -> DataFrame:
     """Exact area under the ROC curve per group: (by..., n_pos, n_neg, auc).
 
     Every group has a row; its AUC is NULL when it lacks a class.
 
     ``cuts`` are precomputed range cut points (any sorted list gives the same
-    exact result; good ones keep ranges even)."""
-    cum = cumulative_label_counts(scored, by, score, label, n_ranges, cuts, every_row=True)
+    exact result; good ones keep ranges even). ``weight`` names a column that says for
+    how many rows each one stands."""
+    cum = cumulative_label_counts(scored, by, score, label, n_ranges, cuts, every_row=True, weight=weight)
     return auc_from_cumulative(cum, by)
 
 

@@ -68,6 +68,22 @@ def fitting_rows(train: DataFrame, features=FEATURES, label: str = LABEL, weight
     return spread_for_fitting(rows).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def weighted_rows(train: DataFrame, features=FEATURES, label: str = LABEL, by=(), rows_each: int = 100_000) -> DataFrame:
+    """Cached (by..., features, label, weight): rows that agree in all else are one, which weighs as many.
+
+    Hours, weekdays and distances in hundredths of a mile agree often, so many fits cost far less on
+    these rows. Small partitions would make their passes wait for the start of tasks."""
+    groups = training_table(train.groupBy(*by, *features, label).agg(F.count(F.lit(1)).alias("weight")), features)
+    groups = groups.select(*by, "features", label, "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    most = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        rows = groups.repartition(min(most, max(8, -(-groups.count() // rows_each)))).persist(StorageLevel.MEMORY_AND_DISK)
+        rows.count()
+        return rows
+    finally:
+        groups.unpersist()
+
+
 def with_class_weights(train: DataFrame, label: str = LABEL, out: str = "weight") -> DataFrame:
     """Adds a weight under which both classes weigh the same and a row weighs one on average."""
     n = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count("*").alias("n")).first()

@@ -35,8 +35,8 @@ def range_count(df: DataFrame) -> int:
 
 
 def label_counts_by_score(scored: DataFrame, by, score: str = "score", label: str = "label",
-                          every_row: bool = False) -> DataFrame:
-    """(by..., score, pos, neg) for rows with a score and a 0/1 label.
+                          every_row: bool = False, weight: str = None) -> DataFrame:
+    """(by..., score, pos, neg) for rows with a score and a 0/1 label, each counted ``weight`` times if given.
 
     With ``every_row`` the other rows count too, under a NULL score without positives or
     negatives, so no group is lost."""
@@ -47,8 +47,13 @@ def label_counts_by_score(scored: DataFrame, by, score: str = "score", label: st
         key = F.col("_key").alias(score)
     else:
         scored, key = scored.where(usable), F.col(score)
+    def count(condition):
+        if weight is None:
+            return F.count_if(condition)
+        return F.sum(F.when(condition, F.col(weight)).otherwise(0))
+
     return scored.groupBy(*by, key).agg(
-        F.count_if(usable & (lab == 1)).alias("pos"), F.count_if(usable & (lab == 0)).alias("neg"))
+        count(usable & (lab == 1)).alias("pos"), count(usable & (lab == 0)).alias("neg"))
 
 
 def score_cuts(scored: DataFrame, score: str = "score", n_ranges: int = None) -> list:
@@ -83,17 +88,17 @@ def with_score_range(df: DataFrame, cuts, score: str = "score", out: str = "_ran
 
 
 def cumulative_label_counts(scored: DataFrame, by, score: str = "score", label: str = "label",
-                            n_ranges: int = None, cuts=None, every_row: bool = False) -> DataFrame:
+                            n_ranges: int = None, cuts=None, every_row: bool = False, weight: str = None) -> DataFrame:
     """One row per (group, distinct score) with exact running counts.
 
     Columns: by..., score, pos, neg, pos_le and neg_le (counts at or below the
     score), n_pos and n_neg (group totals), prev_pos and prev_neg (counts at the
-    next lower distinct score; NULL for the lowest). ``every_row``
-    is as in :func:`label_counts_by_score`."""
+    next lower distinct score; NULL for the lowest). ``every_row`` and ``weight``
+    are as in :func:`label_counts_by_score`."""
     by = list(by)
     if cuts is None:
         cuts = score_cuts(scored, score, n_ranges)
-    counts = label_counts_by_score(scored, by, score, label, every_row)
+    counts = label_counts_by_score(scored, by, score, label, every_row, weight)
     counts = with_score_range(counts, cuts, score)
 
     totals = counts.groupBy(*by, "_range").agg(

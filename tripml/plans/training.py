@@ -7,6 +7,7 @@ split 'test'; features are the four trip features in model order.
 import itertools
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
@@ -123,34 +124,37 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, n_folds: int = 3,
                         parallelism: int = 3) -> DataFrame:
     """Exact AUC of each learner on each hash fold of the training rows.
 
-    Fold f is (hash bucket mod n_folds). Up to ``parallelism`` fits run
-    concurrently as separate Spark jobs; all held-out folds are then evaluated
-    in one grouped job."""
+    Fold f is (hash bucket mod n_folds)."""
     train, _ = train_test(spark, tables_dir)
-    folded = train.withColumn("fold", (F.col("bucket") % n_folds).cast("int"))
-    folded = models.spread_for_fitting(models.training_table(folded)).persist(StorageLevel.MEMORY_AND_DISK)
-    tasks = [(learner, f) for learner in learners for f in range(n_folds)]
+    rows = fold_rows(train, n_folds)
+    by = ["learner", "fold"]
+    try:
+        scored = scored_folds(rows, [(name, models.make_learner(name, weightCol="weight")) for name in learners], n_folds, parallelism, "learner")
+        sizes = scored.groupBy(*by).agg(F.sum("weight").alias("n_eval"))
+        return sizes.join(auc_roc(scored, by, weight="weight"), by, "left").select(*by, "n_eval", "auc").checkpoint()
+    finally:
+        rows.unpersist()
+
+
+def fold_rows(train: DataFrame, n_folds: int) -> DataFrame:
+    """The rows of :func:`models.weighted_rows` per hash fold of the training rows."""
+    return models.weighted_rows(train.withColumn("fold", (F.col("bucket") % n_folds).cast("int")), by=["fold"])
+
+
+def scored_folds(rows: DataFrame, estimators, n_folds: int, parallelism: int, name_col: str) -> DataFrame:
+    """(name_col, fold, label, score, weight): each fold scored by each (name, estimator) fitted on the others.
 
+    Up to ``parallelism`` fits run concurrently as separate Spark jobs."""
     def fit_fold(task):
-        learner, f = task
-        estimator = models.make_learner(learner)
-        model = estimator.fit(folded.where(F.col("fold") != f))
-        preds = model.transform(folded.where(F.col("fold") == f))
+        (name, estimator), f = task
+        preds = estimator.fit(rows.where(F.col("fold") != f)).transform(rows.where(F.col("fold") == f))
         margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)
-        return preds.select(F.lit(learner).alias("learner"), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),
-                            margin.alias("score"))
+        return preds.select(F.lit(name).alias(name_col), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),
+                            margin.alias("score"), "weight")
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            parts = list(pool.map(fit_fold, tasks))
-    finally:
-        folded.unpersist()
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    by = ["learner", "fold"]
-    sizes = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n_eval"))
-    return sizes.join(auc_roc(scored, by), by, "left").select(*by, "n_eval", "auc")
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(fit_fold, itertools.product(estimators, range(n_folds))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 DEFAULT_GRID = {
