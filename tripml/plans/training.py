@@ -9,7 +9,6 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,29 +184,14 @@ def grid_search(train: DataFrame, test: DataFrame, grid=None, n_folds: int = 3,
     grid = grid or DEFAULT_GRID
     spark = train.sparkSession
     candidates = _candidates(grid)
-    folded = models.spread_for_fitting(
-        models.training_table(train.withColumn("fold", (F.col("bucket") % n_folds).cast("int")))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit_fold(task):
-        c, f = task
-        learner, settings = candidates[c]
-        model = models.make_learner(learner, **settings).fit(folded.where(F.col("fold") != f))
-        preds = model.transform(folded.where(F.col("fold") == f))
-        margin = class_one("rawPrediction", preds.schema["rawPrediction"].dataType)
-        return preds.select(F.lit(c).alias("candidate"), F.lit(f).alias("fold"), F.col(LABEL).alias("label"),
-                            margin.alias("score"))
-
+    rows = fold_rows(train, n_folds)
+    estimators = [(c, models.make_learner(learner, weightCol="weight", **settings)) for c, (learner, settings) in enumerate(candidates)]
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            parts = list(pool.map(fit_fold, [(c, f) for c in range(len(candidates)) for f in range(n_folds)]))
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        means = {r.candidate: r.mean_auc for r in auc_roc(scored, ["candidate", "fold"])
+        scored = scored_folds(rows, estimators, n_folds, parallelism, "candidate")
+        means = {r.candidate: r.mean_auc for r in auc_roc(scored, ["candidate", "fold"], weight="weight")
                  .groupBy("candidate").agg(F.avg("auc").alias("mean_auc")).collect()}
     finally:
-        folded.unpersist()
+        rows.unpersist()
     best = max(range(len(candidates)), key=lambda c: (means.get(c) or float("-inf"), -c))
     learner, settings = candidates[best]
     best_model = models.fit(learner, train, **settings)
