@@ -35,6 +35,31 @@ def test_zones_hold_all_positions_around_their_centres(spark, sf001):
     assert sum(r.n_high for r in report) == rows.where("fare_amount > 30").count()
 
 
+def test_clustering_passes_over_squares_and_ends_at_the_means_of_all_positions(spark, monkeypatch):
+    fitted = []
+
+    class Counting(zones.KMeans):
+        def fit(self, dataset, params=None):
+            fitted.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(zones, "KMeans", Counting)
+    # Made-up pickups around twelve corners, no two at the same place.
+    corner = F.col("id") % 12
+    rows = spark.range(60_000).select(
+        (-74 + corner % 4 * 0.03 + F.rand(1) * 0.01).alias("pickup_longitude"),
+        (40.7 + F.floor(corner / 4) * 0.03 + F.rand(2) * 0.01).alias("pickup_latitude")).cache()
+    centres = zones.fit_zones(rows)
+    assert len(centres) == 10 and max(fitted) < 10_000
+    x, y = (F.col(c) for c in zones.PICKUP)
+    means = rows.groupBy(zones.zone_of(centres).alias("zone")).agg(F.avg(x).alias("x"), F.avg(y).alias("y")).collect()
+    assert len(means) == 10
+    assert all(centres[r.zone] == pytest.approx((r.x, r.y), abs=2e-4) for r in means)
+    nearest = F.least(*[(x - a) ** 2 + (y - b) ** 2 for a, b in centres])
+    ours, spread = rows.agg(F.sum(nearest), F.count("*") * (F.var_pop(x) + F.var_pop(y))).first()
+    assert ours <= 0.2 * spread
+
+
 def test_forecast_beats_the_mean_of_the_same_weekdays_and_ignores_later_trips(spark, sf001):
     trips = read_trips(spark, sf001)
     rows = fleet.revenue_forecast(trips).cache()

@@ -47,7 +47,11 @@ def trip_fare_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pickup_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten pickup zones with their centres, trips and high-fare trips."""
     rows = prepare_trips(read_trips(spark, tables_dir), keys=zones.PICKUP, keep_fare=True)
-    return zones.zone_report(rows, zones.fit_zones(rows))
+    rows = rows.select(*zones.PICKUP, "fare_amount").persist()
+    try:
+        return zones.zone_report(rows, zones.fit_zones(rows)).checkpoint()
+    finally:
+        rows.unpersist()
 
 
 def zone_fare_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
