@@ -84,6 +84,15 @@ def test_zone_models_rank_about_as_well_as_distance(spark, sf001):
     assert rows["trip_and_zones"].auc >= _auc(test, "trip_distance") - 0.03
 
 
+def test_zone_flags_read_zones_that_were_found_once(spark):
+    rows = spark.createDataFrame([(-74.0, 40.7, -73.9, 40.8), (-73.9, 40.8, 0.0, 0.0), (None, 40.7, -74.0, 40.7)],
+                                 ", ".join(f"{c} double" for c in (*zones.PICKUP, *zones.DROPOFF)))
+    flagged, flags = zones.with_zone_flags(rows, [(-74.0, 40.7), (-73.9, 40.8)])
+    assert flags == ["pickup_zone_0", "pickup_zone_1", "dropoff_zone_0", "dropoff_zone_1"]
+    assert sorted(map(tuple, flagged.select(*flags).collect())) == [(0, 0, 1, 0), (0, 1, 0, 0), (1, 0, 0, 1)]
+    assert "least" not in flagged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_rerun_of_one_day_replaces_that_day_only(spark, sf001, scratch):
     scores = pricing.daily_batch_scoring(spark, sf001, out_dir=scratch)
     others = scores.where("pickup_date <> '2013-03-05'").count()

@@ -65,8 +65,11 @@ def zone_report(rows: DataFrame, centres: list[Centre], high_fare: float = 30.0)
 
 
 def with_zone_flags(rows: DataFrame, centres: list[Centre]) -> tuple[DataFrame, list[str]]:
-    """Adds one 0/1 column per zone for pickup and dropoff; a position off the map has none set."""
-    zoned = rows.withColumns({"pickup_zone": zone_of(centres, PICKUP), "dropoff_zone": zone_of(centres, DROPOFF)})
+    """Adds one 0/1 column per zone for pickup and dropoff; a position off the map has none set.
+
+    The zones are checkpointed, so that they are found once and not for every flag and reader."""
+    checkpoint_dir(rows.sparkSession)
+    zoned = rows.withColumns({"pickup_zone": zone_of(centres, PICKUP), "dropoff_zone": zone_of(centres, DROPOFF)}).checkpoint()
     flags = {
         f"{end}_{zone}": F.coalesce((F.col(end) == zone).cast("int"), F.lit(0))
         for end in ("pickup_zone", "dropoff_zone") for zone in range(len(centres))

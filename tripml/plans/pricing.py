@@ -25,11 +25,11 @@ SCORES_DDL = (
 )
 
 
-def _split(spark: SparkSession, tables_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """(training rows, test rows) of the feature table, with the fare and further trip columns."""
+def _split(spark: SparkSession, tables_dir: str, *columns: str, drop=()) -> tuple[DataFrame, DataFrame]:
+    """(training rows, test rows) of the feature table, with the fare and further trip columns, without those in ``drop``."""
     checkpoint_dir(spark)
     prepared = prepare_trips(read_trips(spark, tables_dir), keys=[*TRIP_KEY, *columns], keep_fare=True)
-    rows = hash_split(prepared).checkpoint()
+    rows = hash_split(prepared).drop(*drop).checkpoint()
     return rows.where("split = 'train'"), rows.where("split = 'test'")
 
 
@@ -56,7 +56,7 @@ def pickup_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_fare_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The high-fare classifier with and without the zones of pickup and dropoff, on one split."""
-    train, test = _split(spark, tables_dir, *zones.PICKUP, *zones.DROPOFF)
+    train, test = _split(spark, tables_dir, *zones.PICKUP, *zones.DROPOFF, drop=[*TRIP_KEY, "fare_amount"])
     areas = zones.fit_zones(train)
     (train, flags), (test, _) = zones.with_zone_flags(train, areas), zones.with_zone_flags(test, areas)
     learner = models.make_learner("logistic_regression")
